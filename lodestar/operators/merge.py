@@ -1,0 +1,82 @@
+"""Current-state tables kept up to date by merging batches of changes.
+
+A batch is first reduced to one row per key with an aggregation that is
+commutative, associative and idempotent (maximum of a version struct,
+minimum of a first-seen time, ...).  The reduced batch is stored as one
+immutable delta named by its batch id and then marked committed, so:
+
+* a batch that is replayed after a failure overwrites its own delta;
+* merging the same changes in any order, in any batching, or twice, gives
+  the same current state, because the reduction does not care;
+* each merge writes only the size of its batch, never the whole table.
+
+Reading the current state applies the same reduction to the compacted base
+plus all committed deltas; ``compact`` folds deltas into a new base.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lodestar.session import list_dir, write_text_file
+from lodestar.sources.store import replace_table
+
+Reducer = Callable[[DataFrame], DataFrame]
+
+
+class CurrentStateTable:
+    """A keyed table at ``root`` maintained from batches by a reducing merge."""
+
+    def __init__(self, spark: SparkSession, root: str, prepare: Reducer, reduce: Reducer):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prepare = prepare
+        self.reduce = reduce
+
+    # layout: deltas/batch=000007 (data), _commits/000007 (marker), base/upto=000007 (compacted)
+    def _committed(self) -> list[int]:
+        return sorted(int(n) for n in list_dir(self.spark, f"{self.root}/_commits") if n.isdigit())
+
+    def _bases(self) -> list[int]:
+        names = list_dir(self.spark, f"{self.root}/base")
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith("upto=") and
+                      n.split("=")[1].isdigit() and
+                      f"upto={n.split('=')[1]}.done" in names)
+
+    def next_batch_id(self) -> int:
+        done = self._committed()
+        return (done[-1] + 1) if done else 0
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
+        """Reduce one batch of changes and commit it as delta ``batch_id`` (replayable)."""
+        if batch_id is None:
+            batch_id = self.next_batch_id()
+        reduced = self.reduce(self.prepare(batch))
+        replace_table(reduced, f"{self.root}/deltas/batch={batch_id:06d}")
+        write_text_file(self.spark, f"{self.root}/_commits/{batch_id:06d}", "")
+        return batch_id
+
+    def _sources(self) -> list[str]:
+        bases = self._bases()
+        upto = bases[-1] if bases else -1
+        paths = [f"{self.root}/base/upto={upto:06d}"] if bases else []
+        paths += [f"{self.root}/deltas/batch={b:06d}" for b in self._committed() if b > upto]
+        return paths
+
+    def current(self) -> DataFrame | None:
+        """The current state: the reduction over the base and every committed delta."""
+        paths = self._sources()
+        if not paths:
+            return None
+        return self.reduce(self.spark.read.parquet(*paths))
+
+    def compact(self) -> None:
+        """Fold all committed deltas into a new base (old files stay until removed by the owner)."""
+        done = self._committed()
+        if not done:
+            return
+        state = self.current()
+        replace_table(state, f"{self.root}/base/upto={done[-1]:06d}")
+        write_text_file(self.spark, f"{self.root}/base/upto={done[-1]:06d}.done", "")
