@@ -7,7 +7,6 @@ factories so that the closures ship by value and the Python workers do not
 need this package installed.
 """
 
-from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
