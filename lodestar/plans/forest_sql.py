@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the forest-game and match jobs return."""
+"""Reference SQL (DuckDB dialect) stating what the forest-game jobs return."""
 
 _PURCHASES = "pu AS (SELECT DISTINCT ON (transaction_id) * FROM forest_purchases)"
 
@@ -51,11 +51,3 @@ SELECT p.player_id, p.payer AS payer_flag, coalesce(s.paid_purchases, 0) AS paid
        coalesce(s.spend, 0) AS spend
 FROM forest_players p LEFT JOIN s USING (player_id)
 WHERE p.payer <> CASE WHEN coalesce(s.paid_purchases, 0) > 0 THEN 1 ELSE 0 END"""
-
-MATCH_STATS_SQL = """
-WITH pa AS (SELECT l.l_orderkey AS match_id, p.p_brand AS entity, bool_or(l.l_linestatus = 'F') AS won
-            FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey GROUP BY ALL),
-m AS (SELECT count(DISTINCT l.l_orderkey) AS n FROM lineitem l JOIN part p ON p.p_partkey = l.l_partkey)
-SELECT entity, count(*) AS appearances, count(*) FILTER (WHERE won) AS wins,
-       count(*) FILTER (WHERE won) / count(*) AS win_rate, count(*) / (SELECT n FROM m) AS match_share
-FROM pa GROUP BY entity"""

@@ -1,24 +1,15 @@
 """Match dashboard statistics per team or character.
 
-The participants table here is a stand-in built from order lines: an order
-is a match, the part's brand is the participating entity, and a line with
-status 'F' counts as a win.
+Input: one row per (match_id, entity, won) participation; an entity may
+appear more than once in a match (it counts once, and wins if any copy won).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.periods import with_scalars
-from lodestar.sources.tables import read_table
-
-
-def participants_from(lineitem: DataFrame, part: DataFrame) -> DataFrame:
-    """(match_id, entity, won) per order line whose part is known."""
-    return lineitem.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_brand"), "l_partkey").select(
-        F.col("l_orderkey").alias("match_id"), F.col("p_brand").alias("entity"),
-        (F.col("l_linestatus") == "F").alias("won"))
 
 
 def match_stats_from(participants: DataFrame) -> DataFrame:
@@ -30,9 +21,3 @@ def match_stats_from(participants: DataFrame) -> DataFrame:
     return with_scalars(per_entity, matches).select(
         "entity", "appearances", "wins", (F.col("wins") / F.col("appearances")).alias("win_rate"),
         (F.col("appearances") / F.col("matches")).alias("match_share"))
-
-
-def match_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Appearance and win statistics per entity for a match dashboard."""
-    return match_stats_from(participants_from(read_table(spark, tables, "lineitem"),
-                                              read_table(spark, tables, "part")))
