@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.joins import join_on_keys
+
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
@@ -34,7 +36,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     lasts = staged.groupBy(key, "_chunk").agg(F.max("_ord").alias("_last"))
     across = Window.partitionBy(key).orderBy("_chunk")
     carry = lasts.withColumn("_carry", F.lag("_last").over(across)).select(key, "_chunk", "_carry")
-    return (staged.join(carry, [key, "_chunk"])
+    return (join_on_keys(staged, carry, [key, "_chunk"])
             .withColumn(prev_name, F.coalesce(F.col("_prev_in"), F.col("_carry")))
             .drop("_chunk", "_ord", "_prev_in", "_carry"))
 
@@ -49,7 +51,7 @@ def running_max_carried(df: DataFrame, key: str, order: Sequence[str], chunk: Co
     maxes = staged.groupBy(key, "_chunk").agg(F.max("_val").alias("_cmax"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxes.withColumn("_carry", F.max("_cmax").over(before)).select(key, "_chunk", "_carry")
-    return (staged.join(carry, [key, "_chunk"])
+    return (join_on_keys(staged, carry, [key, "_chunk"])
             .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
             .drop("_chunk", "_val", "_run", "_carry"))
 
