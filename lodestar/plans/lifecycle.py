@@ -269,3 +269,22 @@ def rollout_blue_green(spark: SparkSession, tables: str) -> DataFrame:
     rows, blue, green = _rollout_rows(spark, tables)
     band = (F.floor(F.col("porosity") / 5) * 5).cast("double")
     return blue_green_from(rows, LABEL, blue, green, band)
+
+
+# Reference SQL (DuckDB dialect): fingerprint of the app purchase log, and the
+# version list after snapshotting it into an empty store.
+_ENCODED = """(CASE WHEN CAST(user_id AS VARCHAR) IS NULL THEN '-1:'
+           ELSE length(CAST(user_id AS VARCHAR)) || ':' || CAST(user_id AS VARCHAR) END
+      || CASE WHEN CAST(event_dt AS VARCHAR) IS NULL THEN '-1:'
+           ELSE length(CAST(event_dt AS VARCHAR)) || ':' || CAST(event_dt AS VARCHAR) END
+      || CASE WHEN CAST(revenue AS VARCHAR) IS NULL THEN '-1:'
+           ELSE length(CAST(revenue AS VARCHAR)) || ':' || CAST(revenue AS VARCHAR) END)"""
+
+DATA_FINGERPRINT_SQL = f"""
+SELECT count(*) AS rows,
+       CAST(coalesce(sum(CAST(('0x' || substr(md5({_ENCODED}), 1, 15)) AS BIGINT)), 0) AS DECIMAL(38,0)) AS checksum,
+       3 AS columns
+FROM app_orders"""
+
+DATA_SNAPSHOT_SQL = f"""
+SELECT 1 AS version, rows, checksum, true AS is_new FROM ({DATA_FINGERPRINT_SQL})"""
