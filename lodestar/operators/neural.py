@@ -129,11 +129,12 @@ def gradient_kernel(n_inputs: int, hidden: int, classes: int, dropout: float):
     def keep_mask(keys, epoch):
         # splitmix64 of (key, epoch, unit): a fixed pseudo-random number per row, epoch and unit
         units = np.arange(hidden, dtype=np.uint64)
-        z = (keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
-             + np.uint64(epoch) * np.uint64(0xBF58476D1CE4E5B9) + units[None, :])
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
+        with np.errstate(over="ignore"):
+            z = (keys.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+                 + np.uint64(epoch) * np.uint64(0xBF58476D1CE4E5B9) + units[None, :])
+            z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            z = z ^ (z >> np.uint64(31))
         u = (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
         return (u >= dropout).astype(np.float64) / (1.0 - dropout)
 
