@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import norm_key
 from lodestar.operators.joins import join_on_keys
-from lodestar.operators.periods import with_scalars
+from lodestar.operators.prep import dedupe_first, histogram, impute_by_group
 from lodestar.operators.profile import profile_columns
 from lodestar.operators.quantiles import exact_quantiles
 from lodestar.sources.tables import read_table
@@ -101,23 +101,8 @@ def estate_profile(spark: SparkSession, tables: str) -> DataFrame:
 def price_histogram_from(ads: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of price per m² per area, with empty bins (one bin for a constant area)."""
     rows = ads.filter(F.col("locality").isNotNull()).select(
-        area_of(F.col("locality")).alias("area"), (F.col("last_price") / F.col("total_area")).alias("x")).filter(
-        F.col("x").isNotNull())
-    bounds = rows.groupBy("area").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    n_bins = F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
-    spine = bounds.select("area", "lo", "hi", F.explode(F.sequence(F.lit(1), n_bins)).alias("bin"))
-    binned = (rows.join(bounds, "area")
-              .withColumn("bin", F.when(F.col("hi") > F.col("lo"),
-                                        F.least(F.floor((F.col("x") - F.col("lo")) / width) + 1, F.lit(bins)))
-                          .otherwise(F.lit(1)).cast("int"))
-              .groupBy("area", "bin").agg(F.count("*").alias("count")))
-    out = spine.join(binned, ["area", "bin"], "left")
-    return out.select(
-        "area", F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        F.when(F.col("hi") > F.col("lo"), F.col("lo") + F.col("bin") * width).otherwise(F.col("hi")).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"))
+        area_of(F.col("locality")).alias("area"), (F.col("last_price") / F.col("total_area")).alias("x"))
+    return histogram(rows, "x", bins, ["area"])
 
 
 def estate_price_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,14 +114,9 @@ def impute_ceiling_from(ads: DataFrame) -> DataFrame:
     """Missing or implausible ceiling heights filled with the median of buildings of the same height,
     else the overall median."""
     lo, hi = CEILING_RANGE
-    valid = F.when(F.col("ceiling_height").between(lo, hi), F.col("ceiling_height"))
-    rows = ads.select("ad_id", "floors_total", valid.alias("valid"))
-    by_height = exact_quantiles(rows, ["floors_total"], "valid", [0.5], ["group_median"])
-    overall = exact_quantiles(rows, [], "valid", [0.5], ["overall_median"])
-    filled = with_scalars(join_on_keys(rows, by_height, ["floors_total"], "left"), overall)
-    return filled.select(
-        "ad_id", F.coalesce("valid", "group_median", "overall_median").alias("ceiling_height"),
-        F.col("valid").isNull().alias("was_imputed"))
+    rows = ads.select("ad_id", "floors_total", "ceiling_height")
+    filled = impute_by_group(rows, "ceiling_height", ["floors_total"], "median", F.col("ceiling_height").between(lo, hi))
+    return filled.select("ad_id", "ceiling_height", "was_imputed")
 
 
 def estate_impute_ceiling(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,11 +127,12 @@ def estate_impute_ceiling(spark: SparkSession, tables: str) -> DataFrame:
 def listing_dedupe_from(ads: DataFrame) -> DataFrame:
     """One listing per (normalized locality, area, rooms, floor, floors total, publication time);
     the smallest ad id speaks for the group."""
-    key = F.struct(norm_key("locality").alias("l"), "total_area", "rooms", "floor", "floors_total",
-                   "first_day_exposition")
-    first = F.min(F.struct("ad_id", "last_price", "days_exposition"))
-    out = ads.groupBy(key.alias("_k")).agg(first.alias("f"), F.count("*").alias("copies"))
-    return out.select("f.ad_id", "f.last_price", "f.days_exposition", "copies")
+    key = [norm_key("locality"), F.col("total_area"), F.col("rooms"), F.col("floor"), F.col("floors_total"),
+           F.col("first_day_exposition")]
+    rows = ads.select("ad_id", "last_price", "days_exposition", *[c for c in ads.columns if c not in
+                                                                  ("ad_id", "last_price", "days_exposition")])
+    out = dedupe_first(rows, key, ["ad_id", "last_price", "days_exposition"], "copies")
+    return out.select("ad_id", "last_price", "days_exposition", "copies")
 
 
 def estate_listing_dedupe(spark: SparkSession, tables: str) -> DataFrame:

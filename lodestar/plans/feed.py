@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.hashing import assign_arm, hash_bucket
 from lodestar.functions.stats import Z_80, Z_975, chi2_p_1df, normal_p_two_sided, student_t_p_two_sided
 from lodestar.operators.periods import with_scalars
+from lodestar.operators.prep import period_conversion
 from lodestar.operators.ranking import top_n
 from lodestar.operators.sequences import sessionize
 from lodestar.sources.tables import read_table
@@ -237,3 +238,14 @@ def feed_ab_mean_readout(spark: SparkSession, tables: str) -> DataFrame:
     views = (events.filter((F.col("event") == "view") & (F.col("ts") >= F.lit(TEST_START)))
              .groupBy("user_id").agg(F.count("*").alias("y")))
     return mean_readout_from(test_units(events), views)
+
+
+def engagement_conversion_from(events: DataFrame, grain: str = "day") -> DataFrame:
+    """Per period and device: active users, users who liked, shared or commented, and their share."""
+    goal = F.col("event").isin("like", "share", "comment")
+    return period_conversion(events, "user_id", "ts", goal, grain, ["device"])
+
+
+def feed_engagement_conversion(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily share of active feed users who engaged with a post (like, share or comment), per device."""
+    return engagement_conversion_from(_events(spark, tables))

@@ -38,3 +38,10 @@ SELECT *, CAST(ceil(2 * n_per_group / new_per_day) AS BIGINT) AS days FROM n"""
 
 FEED_DAILY_USERS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS event_day, device, count(DISTINCT user_id) AS users FROM feed_events GROUP BY ALL"""
+
+FEED_ENGAGEMENT_CONVERSION_SQL = f"""
+WITH {_EVENTS}
+SELECT CAST(date_trunc('day', ts) AS DATE) AS period_start, device, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) FILTER (WHERE event IN ('like', 'share', 'comment')) AS converted,
+       count(DISTINCT user_id) FILTER (WHERE event IN ('like', 'share', 'comment')) / count(DISTINCT user_id) AS conversion
+FROM ev GROUP BY ALL"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.periods import with_scalars
-from lodestar.operators.quantiles import exact_median, exact_quantiles
+from lodestar.operators.prep import trim_outliers
+from lodestar.operators.quantiles import exact_median
 from lodestar.sources.tables import read_table
 
 
@@ -107,10 +108,8 @@ def forest_item_popularity(spark: SparkSession, tables: str) -> DataFrame:
 def amount_outliers_from(purchases: DataFrame, lo_q: float = 0.01, hi_q: float = 0.99) -> DataFrame:
     """Paid purchases inside the [1st, 99th] percentile of paid amounts, with the bounds."""
     paid = purchases.filter(F.col("amount") > 0)
-    bounds = exact_quantiles(paid, [], "amount", [lo_q, hi_q], ["lo", "hi"])
-    return (with_scalars(paid, bounds)
-            .filter(F.col("amount").between(F.col("lo"), F.col("hi")))
-            .select("transaction_id", "player_id", "amount", "lo", "hi"))
+    kept = trim_outliers(paid, ["amount"], lo_q, hi_q, bounds_as=("lo", "hi"))
+    return kept.select("transaction_id", "player_id", "amount", "lo", "hi")
 
 
 def forest_amount_outliers(spark: SparkSession, tables: str) -> DataFrame:
