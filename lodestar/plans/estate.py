@@ -10,7 +10,7 @@ from lodestar.functions.text import norm_key
 from lodestar.operators.joins import join_on_keys
 from lodestar.operators.prep import dedupe_first, histogram, impute_by_group
 from lodestar.operators.profile import profile_columns
-from lodestar.operators.quantiles import exact_quantiles
+from lodestar.operators.quantiles import exact_quantiles_many
 from lodestar.sources.tables import read_table
 
 MAIN_CITY = "Невоград"
@@ -80,9 +80,8 @@ def segment_attractiveness_from(ads: DataFrame) -> DataFrame:
     base = rows.groupBy(*keys).agg(
         F.count("*").alias("ads"), (F.count("days_exposition") / F.count("*")).alias("closed_share"),
         F.avg("rooms").alias("mean_rooms"))
-    days = exact_quantiles(rows, keys, "days_exposition", [0.5], ["median_days"])
-    ppm = exact_quantiles(rows, keys, "ppm", [0.5], ["median_ppm"])
-    out = join_on_keys(join_on_keys(base, days, keys, "left"), ppm, keys, "left")
+    medians = exact_quantiles_many(rows, keys, [("days_exposition", 0.5, "median_days"), ("ppm", 0.5, "median_ppm")])
+    out = join_on_keys(base, medians, keys, "left")
     w = Window.partitionBy("area").orderBy(F.col("closed_share").desc(), F.col("median_days").asc_nulls_last())
     return out.select("area", "band", "ads", "closed_share", "median_days", "median_ppm", "mean_rooms",
                       F.dense_rank().over(w).cast("int").alias("rank"))
