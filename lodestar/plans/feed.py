@@ -1,10 +1,13 @@
 """Infinite-feed app: sessions, top posts, approximate dashboards, and the
 design, validity check and readouts of the ``recsys_v2`` A/B test.
 
-Redelivered events repeat an ``event_id`` with an identical row, so every
-job starts from events made distinct by ``event_id``.  The unit of every
-test is the user, never the session or the event, because one user's
-events are not independent.
+Redelivered events repeat an ``event_id`` with an identical row.  Because
+the copies are identical, a row filter gives the same result before or
+after making events distinct, so the jobs filter first (the filter reaches
+the Parquet scan and the dedup shuffle carries only the rows needed), and
+measures that ignore repeats (first times, "at least once", distinct users)
+skip the dedup entirely.  The unit of every test is the user, never the
+session or the event, because one user's events are not independent.
 """
 
 from __future__ import annotations
@@ -39,8 +42,12 @@ def norm_group(c: str = "test_group") -> F.Column:
     return F.upper(F.trim(F.col(c)))
 
 
+def _raw(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "feed_events")
+
+
 def _events(spark: SparkSession, tables: str) -> DataFrame:
-    return distinct_events(read_table(spark, tables, "feed_events"))
+    return distinct_events(_raw(spark, tables))
 
 
 # ----------------------------------------------------------------- sessions
@@ -65,8 +72,8 @@ def feed_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_posts_from(events: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most viewed posts of each day with views and distinct viewers."""
-    views = (events.filter((F.col("event") == "view") & F.col("post_id").isNotNull())
+    """The ``n`` most viewed posts of each day with views and distinct viewers (redelivered copies count once)."""
+    views = (distinct_events(events.filter((F.col("event") == "view") & F.col("post_id").isNotNull()))
              .withColumn("event_day", F.to_date("ts"))
              .groupBy("event_day", "post_id")
              .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("viewers")))
@@ -76,7 +83,7 @@ def top_posts_from(events: DataFrame, n: int = 10) -> DataFrame:
 
 def feed_top_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Ten most viewed posts per day."""
-    return top_posts_from(_events(spark, tables))
+    return top_posts_from(_raw(spark, tables))
 
 
 def daily_users_approx_from(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -116,7 +123,9 @@ def ab_design_from(events: DataFrame, test_start: dt.datetime = TEST_START,
                    z_alpha: float = Z_975, z_power: float = Z_80) -> DataFrame:
     """Baseline of views per user before the test and the sample size per relative lift."""
     history = events.filter(F.col("ts") < F.lit(test_start))
-    per_user = history.groupBy("user_id").agg(F.count_if(F.col("event") == "view").alias("y"))
+    views = distinct_events(history.filter(F.col("event") == "view")).groupBy("user_id").agg(F.count("*").alias("y"))
+    per_user = history.select("user_id").distinct().join(views, "user_id", "left").select(
+        "user_id", F.coalesce(F.col("y"), F.lit(0)).alias("y"))
     days = (test_start.date() - history_start).days
     first = events.groupBy("user_id").agg(F.min("ts").alias("first_ts"))
     new_users = first.filter(F.col("first_ts") < F.lit(test_start)).agg(F.count("*").alias("new_users"))
@@ -134,7 +143,7 @@ def ab_design_from(events: DataFrame, test_start: dt.datetime = TEST_START,
 
 def feed_ab_design(spark: SparkSession, tables: str) -> DataFrame:
     """Baseline views per user and users/days needed per detectable lift."""
-    return ab_design_from(_events(spark, tables))
+    return ab_design_from(_raw(spark, tables))
 
 
 # --------------------------------------------------------- units and checks
@@ -170,8 +179,8 @@ def ab_validity_from(events: DataFrame, test_name: str = TEST_NAME, alpha_srm: f
 
 
 def feed_ab_validity(spark: SparkSession, tables: str) -> DataFrame:
-    """Sample ratio and cross-group contamination check of the recsys_v2 test."""
-    return ab_validity_from(_events(spark, tables))
+    """Sample ratio and cross-group contamination check of the recsys_v2 test (repeats cannot change it)."""
+    return ab_validity_from(_raw(spark, tables))
 
 
 def proportion_readout_from(units: DataFrame, outcome: DataFrame, z_alpha: float = Z_975) -> DataFrame:
@@ -201,7 +210,7 @@ def proportion_readout_from(units: DataFrame, outcome: DataFrame, z_alpha: float
 
 def feed_ab_proportion_readout(spark: SparkSession, tables: str) -> DataFrame:
     """Share of test users who liked or shared, B against A, with a pooled z-test."""
-    events = _events(spark, tables)
+    events = _raw(spark, tables)
     outcome = events.filter(F.col("event").isin("like", "share") & (F.col("ts") >= F.lit(TEST_START)))
     return proportion_readout_from(test_units(events), outcome)
 
@@ -234,8 +243,8 @@ def mean_readout_from(units: DataFrame, metric: DataFrame, segment: str = "devic
 
 def feed_ab_mean_readout(spark: SparkSession, tables: str) -> DataFrame:
     """Views per test user, B against A, by Welch's t-test overall and per device."""
-    events = _events(spark, tables)
-    views = (events.filter((F.col("event") == "view") & (F.col("ts") >= F.lit(TEST_START)))
+    events = _raw(spark, tables)
+    views = (distinct_events(events.filter((F.col("event") == "view") & (F.col("ts") >= F.lit(TEST_START))))
              .groupBy("user_id").agg(F.count("*").alias("y")))
     return mean_readout_from(test_units(events), views)
 
@@ -248,4 +257,4 @@ def engagement_conversion_from(events: DataFrame, grain: str = "day") -> DataFra
 
 def feed_engagement_conversion(spark: SparkSession, tables: str) -> DataFrame:
     """Daily share of active feed users who engaged with a post (like, share or comment), per device."""
-    return engagement_conversion_from(_events(spark, tables))
+    return engagement_conversion_from(_raw(spark, tables))
