@@ -75,7 +75,7 @@ def segment_attractiveness_from(ads: DataFrame) -> DataFrame:
     """Per (city or region, area band): ads, closed share, median days to close, median price per m², rank."""
     rows = (ads.filter(F.col("locality").isNotNull())
             .select(area_of(F.col("locality")).alias("area"), band_of(F.col("total_area")).alias("band"),
-                    "days_exposition", "rooms", (F.col("last_price") / F.col("total_area")).alias("ppm")))
+                    "days_exposition", "rooms", F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm")))
     keys = ["area", "band"]
     base = rows.groupBy(*keys).agg(
         F.count("*").alias("ads"), (F.count("days_exposition") / F.count("*")).alias("closed_share"),
@@ -100,7 +100,7 @@ def estate_profile(spark: SparkSession, tables: str) -> DataFrame:
 def price_histogram_from(ads: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histogram of price per m² per area, with empty bins (one bin for a constant area)."""
     rows = ads.filter(F.col("locality").isNotNull()).select(
-        area_of(F.col("locality")).alias("area"), (F.col("last_price") / F.col("total_area")).alias("x"))
+        area_of(F.col("locality")).alias("area"), F.try_divide(F.col("last_price"), F.col("total_area")).alias("x"))
     return histogram(rows, "x", bins, ["area"])
 
 

@@ -135,10 +135,10 @@ def ab_design_from(events: DataFrame, test_start: dt.datetime = TEST_START,
     lift_rows = base.sparkSession.createDataFrame([(float(x),) for x in lifts], "mde double")
     z2 = (z_alpha + z_power) ** 2
     d = F.col("mde") * F.col("mean")
-    n = F.ceil(F.lit(z2) * 2 * F.col("var") / (d * d))
+    n = F.ceil(F.try_divide(F.lit(z2) * 2 * F.col("var"), d * d))
     return (with_scalars(lift_rows, base)
             .select("mde", "n_hist", "mean", "var", "new_per_day", n.cast("long").alias("n_per_group"))
-            .withColumn("days", F.ceil(2 * F.col("n_per_group") / F.col("new_per_day")).cast("long")))
+            .withColumn("days", F.ceil(F.try_divide(2 * F.col("n_per_group"), F.col("new_per_day"))).cast("long")))
 
 
 def feed_ab_design(spark: SparkSession, tables: str) -> DataFrame:
