@@ -29,11 +29,13 @@ Reducer = Callable[[DataFrame], DataFrame]
 class CurrentStateTable:
     """A keyed table at ``root`` maintained from batches by a reducing merge."""
 
-    def __init__(self, spark: SparkSession, root: str, prepare: Reducer, reduce: Reducer):
+    def __init__(self, spark: SparkSession, root: str, prepare: Reducer, reduce: Reducer,
+                 compact_every: int | None = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prepare = prepare
         self.reduce = reduce
+        self.compact_every = compact_every
 
     # layout: deltas/batch=000007 (data), _commits/000007 (marker), base/upto=000007 (compacted)
     def _committed(self) -> list[int]:
@@ -56,6 +58,8 @@ class CurrentStateTable:
         reduced = self.reduce(self.prepare(batch))
         replace_table(reduced, f"{self.root}/deltas/batch={batch_id:06d}")
         write_text_file(self.spark, f"{self.root}/_commits/{batch_id:06d}", "")
+        if self.compact_every and len(self._sources()) > self.compact_every:
+            self.compact()
         return batch_id
 
     def _sources(self) -> list[str]:
@@ -73,7 +77,11 @@ class CurrentStateTable:
         return self.reduce(self.spark.read.parquet(*paths))
 
     def compact(self) -> None:
-        """Fold all committed deltas into a new base (old files stay until removed by the owner)."""
+        """Fold all committed deltas into a new base, so reads touch one base and few deltas.
+
+        Runs by itself every ``compact_every`` merges; the folded deltas stay
+        on storage until their owner removes them.
+        """
         done = self._committed()
         if not done:
             return

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.cohorts import fill_spine
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -27,19 +26,34 @@ def period_spine(groups: DataFrame, group_cols: Sequence[str], bounds: DataFrame
 
 
 def trend(totals: DataFrame, group_cols: Sequence[str], period: str, value: str,
-          bounds: DataFrame, step: Column, extra_sums: Sequence[str] = ()) -> DataFrame:
+          step: Column, extra_sums: Sequence[str] = ()) -> DataFrame:
     """Gap-free series per group with growth over the previous period and a trailing 3-period mean.
 
-    ``totals`` has one row per (group, period) with data; missing periods
-    inside ``bounds`` get 0.  growth = value / previous - 1 (NULL for the
-    first period or a previous 0); trailing_mean = mean of this and up to
-    two previous periods.
+    ``totals`` has one row per (group, period) with data; periods run from
+    the smallest to the largest period over all groups, and a missing
+    period counts 0.  growth = value / previous - 1 (NULL for the first
+    period or a previous 0); trailing_mean = mean of this and up to two
+    previous periods.
+
+    ``totals`` is read once: each group's (period, values) pairs, bounded by
+    the number of periods, are gathered into a map and the full period range
+    is exploded and looked up, so no branch re-derives the totals.
     """
-    spine = period_spine(totals, group_cols, bounds, step, period)
-    keys = [*group_cols, period]
-    filled = fill_spine(spine, totals, keys, [value, *extra_sums])
+    measures = [value, *extra_sums]
+    per_group = totals.groupBy(*group_cols).agg(
+        F.min(period).alias("_glo"), F.max(period).alias("_ghi"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(period), F.struct(*measures)))).alias("_m"))
+    # The global range is taken over one row per group, not over all group-period rows.
+    everything = Window.partitionBy()
+    per_group = (per_group.withColumn("_lo", F.min("_glo").over(everything))
+                 .withColumn("_hi", F.max("_ghi").over(everything)))
+    series = per_group.select(*group_cols, "_m", F.explode(F.sequence("_lo", "_hi", step)).alias(period))
+    filled = series.select(*group_cols, period, *[
+        F.coalesce(F.element_at("_m", F.col(period)).getField(m), F.lit(0).cast(totals.schema[m].dataType)).alias(m)
+        for m in measures])
     w = Window.partitionBy(*group_cols).orderBy(period)
     prev = F.lag(value).over(w)
+    keys = [*group_cols, period]
     return filled.select(
         *keys, value, *extra_sums,
         F.when(prev.isNotNull() & (prev != 0), F.col(value).cast("double") / prev.cast("double") - 1).alias("growth"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import join_on_keys
+from lodestar.session import materialize
 
 
 def _order_struct(order: Sequence[str]) -> Column:
@@ -63,7 +64,7 @@ def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds:
     chunk = chunk if chunk is not None else F.to_date(F.col(ts))
     with_prev = with_previous(events, key, [ts, tiebreak], chunk, "_p")
     gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("_p").getField(ts).cast("timestamp"))
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_p").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
+    starts = materialize(with_prev.withColumn(
+        "_start", F.when(F.col("_p").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts))).drop("_p"))
     out = running_max_carried(starts, key, [ts, tiebreak], chunk, F.col("_start"), "session_start")
-    return out.drop("_p", "_start")
+    return out.drop("_start")

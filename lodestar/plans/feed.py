@@ -24,6 +24,7 @@ from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import period_conversion
 from lodestar.operators.ranking import top_n
 from lodestar.operators.sequences import sessionize
+from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
 TEST_NAME = "recsys_v2"
@@ -54,8 +55,8 @@ def _events(spark: SparkSession, tables: str) -> DataFrame:
 
 def sessions_from(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user session: start, end, whole-second duration, depth and views."""
-    marked = sessionize(events.select("user_id", "event_id", "ts", "event"), "user_id", "ts", "event_id",
-                        gap_seconds)
+    marked = sessionize(materialize(events.select("user_id", "event_id", "ts", "event")), "user_id", "ts",
+                        "event_id", gap_seconds)
     out = marked.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"), F.count("*").alias("depth"),
         F.count_if(F.col("event") == "view").alias("views"))

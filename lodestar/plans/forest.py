@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import trim_outliers
 from lodestar.operators.quantiles import exact_median
+from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
 
@@ -36,8 +37,8 @@ def payer_share_from(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Players, payers, payer share and lift per race and class value, and for all players."""
     payers = (purchases.filter(_paid(purchases)).select("player_id").distinct()
               .withColumn("is_payer", F.lit(1)))
-    flagged = players.select("player_id", "race", "char_class").join(payers, "player_id", "left").withColumn(
-        "is_payer", F.coalesce(F.col("is_payer"), F.lit(0)))
+    flagged = materialize(players.select("player_id", "race", "char_class").join(payers, "player_id", "left")
+                          .withColumn("is_payer", F.coalesce(F.col("is_payer"), F.lit(0))))
     long = flagged.unpivot(["player_id", "is_payer"], ["race", "char_class"], "attribute", "value")
     per_value = long.groupBy("attribute", "value").agg(
         F.count("*").alias("players"), F.sum("is_payer").cast("long").alias("payers"))

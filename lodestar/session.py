@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: adaptive execution (partition
 # coalescing, skew-join splitting, broadcast switch at run time), UTC time,
@@ -110,3 +110,16 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where an expensive intermediate (current order state, user
+    profiles) feeds several branches of one job: Catalyst prunes each branch
+    differently, so without this the intermediate would be recomputed per
+    branch.  The checkpoint lives in ``spark.checkpoint.dir``, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
