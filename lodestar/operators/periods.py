@@ -43,7 +43,9 @@ def trend(totals: DataFrame, group_cols: Sequence[str], period: str, value: str,
     per_group = totals.groupBy(*group_cols).agg(
         F.min(period).alias("_glo"), F.max(period).alias("_ghi"),
         F.map_from_entries(F.collect_list(F.struct(F.col(period), F.struct(*measures)))).alias("_m"))
-    # The global range is taken over one row per group, not over all group-period rows.
+    # The global range is taken over one row per group, not over all group-period rows:
+    # the groups (cities, platforms) are few, and a one-row aggregate branch would be
+    # pruned differently and scan the source a second time.
     everything = Window.partitionBy()
     per_group = (per_group.withColumn("_lo", F.min("_glo").over(everything))
                  .withColumn("_hi", F.max("_ghi").over(everything)))

@@ -7,12 +7,13 @@ job first makes them distinct by that id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import trim_outliers
 from lodestar.operators.quantiles import exact_median
+from lodestar.operators.ranking import global_rank
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
@@ -94,11 +95,10 @@ def item_popularity_from(purchases: DataFrame) -> DataFrame:
     items = paid.groupBy("item_code").agg(F.count("*").alias("purchases"),
                                           F.count_distinct("player_id").alias("buyers"))
     totals = paid.agg(F.count("*").alias("all_purchases"), F.count_distinct("player_id").alias("all_payers"))
-    # One row per item: the catalogue bounds this ranking window.
-    rank = F.row_number().over(Window.orderBy(F.col("purchases").desc(), F.col("item_code").asc()))
-    return with_scalars(items, totals).select(
+    ranked = global_rank(items, "purchases", tiebreak=[F.col("item_code").asc()], method="row_number")
+    return with_scalars(ranked, totals).select(
         "item_code", "purchases", (F.col("purchases") / F.col("all_purchases")).alias("purchase_share"),
-        "buyers", (F.col("buyers") / F.col("all_payers")).alias("buyer_share"), rank.cast("int").alias("rank"))
+        "buyers", (F.col("buyers") / F.col("all_payers")).alias("buyer_share"), "rank")
 
 
 def forest_item_popularity(spark: SparkSession, tables: str) -> DataFrame:

@@ -177,6 +177,7 @@ def cross_validate_from(train: DataFrame, features: Sequence[str], label: str, l
     scored = train.join(F.broadcast(coefs), fold).withColumn("_err", F.col(label) - pred)
     per = scored.groupBy("lam", fold).agg(F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"))
     out = per.groupBy("lam").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
+    # One row per penalty of the grid, a size fixed by the parameters, so one window is enough.
     best = F.row_number().over(Window.orderBy(F.col("mean_rmse").asc(), F.col("lam").desc()))
     return out.withColumn("best", best == 1)
 
