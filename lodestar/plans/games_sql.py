@@ -64,3 +64,20 @@ g AS (SELECT platform, genre, rating, grouping(platform, genre, rating) AS gid,
       FROM clean GROUP BY ROLLUP (platform, genre, rating))
 SELECT platform, genre, rating, CAST(CASE gid WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
        titles, sales, sales / titles AS mean_sales FROM g"""
+
+GAME_REGION_SHARES_SQL = f"""
+WITH {_CLEAN},
+r AS (SELECT * FROM clean WHERE year BETWEEN 2012 AND 2016),
+cells AS (
+  SELECT 'na' AS market, 'platform' AS dimension, platform AS value, na_sales AS sales FROM r
+  UNION ALL SELECT 'na', 'genre', genre, na_sales FROM r
+  UNION ALL SELECT 'eu', 'platform', platform, eu_sales FROM r
+  UNION ALL SELECT 'eu', 'genre', genre, eu_sales FROM r
+  UNION ALL SELECT 'jp', 'platform', platform, jp_sales FROM r
+  UNION ALL SELECT 'jp', 'genre', genre, jp_sales FROM r),
+v AS (SELECT market, dimension, value, sum(sales) AS sales FROM cells GROUP BY ALL)
+SELECT market, dimension, value, CAST(sales AS DOUBLE) AS sales,
+       CASE WHEN sum(sales) OVER (PARTITION BY market, dimension) <> 0
+            THEN sales / sum(sales) OVER (PARTITION BY market, dimension) END AS share,
+       CAST(row_number() OVER (PARTITION BY market, dimension ORDER BY sales DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+FROM v"""
