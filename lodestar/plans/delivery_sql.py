@@ -119,3 +119,20 @@ SELECT city,
   CAST(coalesce(sum(amount) FILTER (WHERE mo = 6), 0) AS DECIMAL(18,2)) AS m2021_06,
   CAST(coalesce(sum(amount) FILTER (WHERE mo BETWEEN 1 AND 6), 0) AS DECIMAL(18,2)) AS total
 FROM m GROUP BY city"""
+
+DELIVERY_PARTNER_CHURN_SQL = f"""
+WITH {_CURRENT},
+m AS (SELECT partner_id, CAST(date_trunc('month', created_at) AS DATE) AS month, amount FROM dl
+      WHERE CAST(date_trunc('month', created_at) AS DATE) BETWEEN DATE '2021-04-01' AND DATE '2021-06-01'),
+p AS (SELECT partner_id,
+             count(*) FILTER (WHERE month = DATE '2021-04-01') AS orders_m2,
+             count(*) FILTER (WHERE month = DATE '2021-05-01') AS orders_m1,
+             count(*) FILTER (WHERE month = DATE '2021-06-01') AS orders_m0,
+             CAST(coalesce(sum(amount) FILTER (WHERE month = DATE '2021-04-01'), 0) AS DECIMAL(18,2)) AS revenue_m2,
+             CAST(coalesce(sum(amount) FILTER (WHERE month = DATE '2021-06-01'), 0) AS DECIMAL(18,2)) AS revenue_m0
+      FROM m GROUP BY 1)
+SELECT p.partner_id, e.name, e.category, orders_m2, orders_m1, orders_m0, revenue_m2, revenue_m0,
+       CAST(revenue_m2 - revenue_m0 AS DECIMAL(18,2)) AS revenue_drop,
+       CASE WHEN revenue_m2 <> 0 THEN CAST(revenue_m2 - revenue_m0 AS DOUBLE) / CAST(revenue_m2 AS DOUBLE) END AS drop_share
+FROM p LEFT JOIN eateries e ON e.venue_id = p.partner_id
+WHERE orders_m2 > orders_m1 AND orders_m1 > orders_m0"""
