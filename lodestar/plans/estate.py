@@ -92,6 +92,35 @@ def estate_segment_attractiveness(spark: SparkSession, tables: str) -> DataFrame
     return segment_attractiveness_from(_ads(spark, tables))
 
 
+def price_trend_from(ads: DataFrame) -> DataFrame:
+    """Monthly market price of new listings in the main city and in the rest of the region.
+
+    Per area ('city' or 'region') and month of first exposition: new
+    listings, the exact median price per square metre (distributed, see
+    ``exact_quantiles``) and its growth over the previous calendar month
+    (NULL when that month had no priced listing).  The growth window runs
+    over the aggregated (area, month) rows only.
+    """
+    rows = (ads.filter(F.col("locality").isNotNull() & F.col("first_day_exposition").isNotNull())
+            .select(area_of(F.col("locality")).alias("area"),
+                    F.trunc(F.to_date("first_day_exposition"), "month").alias("month"),
+                    F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm")))
+    keys = ["area", "month"]
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("listings"))
+    medians = exact_quantiles_many(rows, keys, [("ppm", 0.5, "median_ppm")])
+    out = join_on_keys(counts, medians, keys, "left")
+    w = Window.partitionBy("area").orderBy("month")
+    prev = F.lag(F.struct("month", "median_ppm")).over(w)
+    follows = prev.getField("month") == F.add_months(F.col("month"), -1)
+    growth = F.when(follows, F.try_divide(F.col("median_ppm"), prev.getField("median_ppm")) - 1)
+    return out.select("area", "month", "listings", "median_ppm", growth.alias("growth"))
+
+
+def estate_price_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly median price per square metre of new listings, city against region."""
+    return price_trend_from(_ads(spark, tables))
+
+
 def estate_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Profile of every listing column as stored."""
     return profile_columns(read_table(spark, tables, "estate_ads"))

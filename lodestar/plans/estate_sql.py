@@ -71,3 +71,14 @@ WITH k AS (SELECT *, replace(lower(regexp_replace(trim(locality), '\\s+', ' ', '
 r AS (SELECT *, row_number() OVER w AS rn, count(*) OVER w AS copies FROM k
       WINDOW w AS (PARTITION BY kl, total_area, rooms, floor, floors_total, first_day_exposition ORDER BY ad_id, last_price, days_exposition))
 SELECT ad_id, last_price, days_exposition, copies FROM r WHERE rn = 1"""
+
+ESTATE_PRICE_TREND_SQL = f"""
+WITH {_ADS},
+r AS (SELECT CASE WHEN locality = 'Невоград' THEN 'city' ELSE 'region' END AS area,
+             CAST(date_trunc('month', first_day_exposition) AS DATE) AS month,
+             CASE WHEN total_area <> 0 THEN last_price / total_area END AS ppm
+      FROM ads WHERE locality IS NOT NULL AND first_day_exposition IS NOT NULL),
+g AS (SELECT area, month, count(*) AS listings, quantile_cont(ppm, 0.5) AS median_ppm FROM r GROUP BY ALL)
+SELECT g.area, g.month, g.listings, g.median_ppm,
+       CASE WHEN p.median_ppm <> 0 THEN g.median_ppm / p.median_ppm - 1 END AS growth
+FROM g LEFT JOIN g p ON p.area = g.area AND p.month = g.month - INTERVAL 1 MONTH"""
