@@ -147,3 +147,16 @@ AD_COSTS_UPSERT_SQL = """
 SELECT dt, lower(trim(channel)) AS channel, arg_max(costs, loaded_at) AS costs, max(loaded_at) AS loaded_at,
        count(DISTINCT loaded_at) > 1 AS restated
 FROM ad_costs GROUP BY ALL"""
+
+APP_CAC_BY_CHANNEL_MONTH_SQL = f"""
+WITH {_PROFILES},
+u AS (SELECT cohort_month, channel, count(*) AS new_users FROM profiles
+      WHERE user_id <> 900000000000000001 AND channel IS NOT NULL AND channel <> 'organic' GROUP BY ALL),
+costs AS (SELECT dt, lower(trim(channel)) AS channel, arg_max(costs, loaded_at) AS costs
+          FROM ad_costs GROUP BY ALL),
+sp AS (SELECT CAST(date_trunc('month', dt) AS DATE) AS cohort_month, channel, sum(costs) AS spend
+       FROM costs WHERE channel IS NOT NULL AND channel <> 'organic' GROUP BY ALL)
+SELECT coalesce(u.cohort_month, sp.cohort_month) AS cohort_month, coalesce(u.channel, sp.channel) AS channel,
+       coalesce(sp.spend, 0.0) AS spend, coalesce(u.new_users, 0) AS new_users,
+       CASE WHEN coalesce(u.new_users, 0) > 0 THEN coalesce(sp.spend, 0.0) / u.new_users END AS cac
+FROM u FULL OUTER JOIN sp ON u.cohort_month = sp.cohort_month AND u.channel = sp.channel"""
