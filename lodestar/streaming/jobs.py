@@ -8,9 +8,12 @@ run was stopped.
 
 Deduplication keys include the event-time column and use a watermark, so
 the dedup state holds only recent keys instead of every id ever seen.
-Aggregates that must absorb arbitrarily late events keep their per-key
-state in Spark's state store and are upserted into a current-state table
-by micro-batch id, which makes a replayed batch harmless.
+Aggregates that must absorb arbitrarily late events are computed per
+micro-batch and committed as a delta under the batch id into a
+current-state table that sums the deltas: a replayed batch rewrites its own
+delta, a late event lands in its own period, and the streaming state stays
+limited to the watermarked dedup keys instead of growing with every
+(period, group, user) ever seen.
 """
 
 from __future__ import annotations
@@ -67,16 +70,13 @@ def feed_events_stream_ingest(spark: SparkSession, tables: str, state_dir: str |
 
 # ------------------------------------------------------- feed daily groups
 
-def _reduce_max(keys: list[str], measures: list[str]):
+def _reduce_sum(keys: list[str], measures: list[str]):
+    """Sum of per-batch counts per key: associative, so deltas and bases fold in any grouping."""
     def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
+        return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
     return reduce
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
-
-
 def _upsert_each_batch(table: CurrentStateTable):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
@@ -88,21 +88,25 @@ def feed_daily_group_stream(spark: SparkSession, tables: str, state_dir: str | N
                             redelivery_window: str = "1 day") -> DataFrame:
     """Per event day and test group: distinct events, users and views, including late events.
 
-    The streaming aggregate is kept per (day, group, user), which is what an
-    exact distinct-user count needs; its running values are upserted into
-    a current-state table, and the result is rolled up from it.
+    Each micro-batch of distinct events is counted per (day, group, user),
+    which is what an exact distinct-user count needs, and committed as a
+    delta; the current-state table sums the deltas, and the result is
+    rolled up from it.
     """
     state_dir = state_dir or work_path(spark, "feed_daily_group_stream")
     events = _source(spark, tables, "feed_events", source, max_files)
     received = F.col("received_at").cast("timestamp")
     deduped = (events.withColumn("_received", received).withWatermark("_received", redelivery_window)
                .dropDuplicates(["event_id", "_received"]))
-    per_user = deduped.groupBy(
-        F.to_date("ts").alias("event_day"), F.upper(F.trim("test_group")).alias("test_group"), "user_id").agg(
-        F.count("*").alias("events"), F.count_if(F.col("event") == "view").alias("views"))
     keys = ["event_day", "test_group", "user_id"]
-    table = CurrentStateTable(spark, f"{state_dir}/per_user", _identity, _reduce_max(keys, ["events", "views"]))
-    writer = per_user.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table))
+
+    def per_user(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
+            F.to_date("ts").alias("event_day"), F.upper(F.trim("test_group")).alias("test_group"), "user_id").agg(
+            F.count("*").alias("events"), F.count_if(F.col("event") == "view").alias("views"))
+
+    table = CurrentStateTable(spark, f"{state_dir}/per_user", per_user, _reduce_sum(keys, ["events", "views"]))
+    writer = deduped.writeStream.outputMode("append").foreachBatch(_upsert_each_batch(table))
     run_available(writer, f"{state_dir}/checkpoint")
     state = table.current()
     return state.groupBy("event_day", "test_group").agg(
@@ -125,12 +129,15 @@ def app_hourly_sessions_stream(spark: SparkSession, tables: str, state_dir: str
     deduped = (visits.filter(F.col("user_id") != F.lit(MONITORING_ACCOUNT))
                .withColumn("_start", start).withWatermark("_start", repeat_window)
                .dropDuplicates(["user_id", "region", "device", "channel", "session_start", "session_end", "_start"]))
-    per_user = deduped.groupBy(
-        F.date_trunc("hour", "_start").alias("hour"), lower_trim("channel").alias("channel"), "user_id").agg(
-        F.count("*").alias("sessions"))
     keys = ["hour", "channel", "user_id"]
-    table = CurrentStateTable(spark, f"{state_dir}/per_user", _identity, _reduce_max(keys, ["sessions"]))
-    writer = per_user.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table))
+
+    def per_user(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
+            F.date_trunc("hour", "_start").alias("hour"), lower_trim("channel").alias("channel"), "user_id").agg(
+            F.count("*").alias("sessions"))
+
+    table = CurrentStateTable(spark, f"{state_dir}/per_user", per_user, _reduce_sum(keys, ["sessions"]))
+    writer = deduped.writeStream.outputMode("append").foreachBatch(_upsert_each_batch(table))
     run_available(writer, f"{state_dir}/checkpoint")
     return table.current().groupBy("hour", "channel").agg(
         F.sum("sessions").alias("sessions"), F.count("*").alias("users"))
