@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import assign_arm, hash_bucket
 from lodestar.functions.stats import Z_80, Z_975, chi2_p_1df, normal_p_two_sided, student_t_p_two_sided
+from lodestar.operators.cohorts import age_spine, fill_spine
 from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import period_conversion
 from lodestar.operators.ranking import top_n
@@ -32,6 +33,9 @@ TEST_START = dt.datetime(2024, 3, 4)
 HISTORY_START = dt.date(2024, 2, 5)
 SESSION_GAP_SECONDS = 30 * 60
 DESIGN_LIFTS = (0.01, 0.02, 0.03, 0.05, 0.1)
+# Last day of the event log and the retention horizon of the test readout (days 0 to 6).
+LOG_END = dt.date(2024, 3, 31)
+RETENTION_DAYS = 7
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -250,6 +254,43 @@ def feed_ab_mean_readout(spark: SparkSession, tables: str) -> DataFrame:
     return mean_readout_from(test_units(events), views)
 
 
+def retention_by_group_from(events: DataFrame, horizon: int = RETENTION_DAYS, log_end: dt.date = LOG_END,
+                            test_name: str = TEST_NAME) -> DataFrame:
+    """Day-N return rate of test users per group, counted from each user's first test day.
+
+    Units are the users seen in exactly one group; day 0 is the calendar day
+    of a unit's first test event, and a unit counts as retained on day N if
+    it has any event N calendar days later.  Only units whose whole horizon
+    (days 0 to ``horizon`` - 1) lies on or before ``log_end`` are counted, so
+    late cohorts do not look less loyal.  Activity is reduced to distinct
+    (user, day) pairs before the join, so a heavy user adds at most one row
+    per day.  Output: grp, age, users, retained, retention.
+    """
+    grp = norm_group()
+    tagged = events.filter((F.col("test_name") == F.lit(test_name)) & grp.isNotNull())
+    per_user = tagged.groupBy("user_id").agg(
+        F.bool_or(grp == "A").alias("in_a"), F.bool_or(grp == "B").alias("in_b"),
+        F.min(F.to_date("ts")).alias("day0"))
+    units = (per_user.filter((F.col("in_a") != F.col("in_b"))
+                             & (F.date_add("day0", horizon - 1) <= F.lit(log_end)))
+             .select("user_id", F.when(F.col("in_a"), F.lit("A")).otherwise(F.lit("B")).alias("grp"), "day0"))
+    units = materialize(units)
+    days = events.select("user_id", F.to_date("ts").alias("day")).distinct()
+    retained = (days.join(units, "user_id")
+                .withColumn("age", F.datediff("day", "day0"))
+                .filter(F.col("age").between(0, horizon - 1))
+                .groupBy("grp", "age").agg(F.count("*").alias("retained")))
+    sizes = units.groupBy("grp").agg(F.count("*").alias("users"))
+    out = fill_spine(age_spine(sizes, horizon), retained, ["grp", "age"], ["retained"])
+    return out.select("grp", F.col("age").cast("int").alias("age"), "users", "retained",
+                      (F.col("retained") / F.col("users")).alias("retention"))
+
+
+def feed_retention_by_group(spark: SparkSession, tables: str) -> DataFrame:
+    """Day 0 to 6 return rates of recsys_v2 test users, group A against group B."""
+    return retention_by_group_from(_raw(spark, tables))
+
+
 def engagement_conversion_from(events: DataFrame, grain: str = "day") -> DataFrame:
     """Per period and device: active users, users who liked, shared or commented, and their share."""
     goal = F.col("event").isin("like", "share", "comment")

@@ -45,3 +45,18 @@ SELECT CAST(date_trunc('day', ts) AS DATE) AS period_start, device, count(DISTIN
        count(DISTINCT user_id) FILTER (WHERE event IN ('like', 'share', 'comment')) AS converted,
        count(DISTINCT user_id) FILTER (WHERE event IN ('like', 'share', 'comment')) / count(DISTINCT user_id) AS conversion
 FROM ev GROUP BY ALL"""
+
+FEED_RETENTION_BY_GROUP_SQL = """
+WITH t AS (SELECT user_id, upper(trim(test_group)) AS g, CAST(ts AS DATE) AS d FROM feed_events
+           WHERE test_name = 'recsys_v2' AND upper(trim(test_group)) IS NOT NULL),
+pu AS (SELECT user_id, bool_or(g = 'A') AS in_a, bool_or(g = 'B') AS in_b, min(d) AS day0 FROM t GROUP BY 1),
+u AS (SELECT user_id, CASE WHEN in_a THEN 'A' ELSE 'B' END AS grp, day0 FROM pu
+      WHERE in_a <> in_b AND day0 + INTERVAL 6 DAY <= DATE '2024-03-31'),
+act AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM feed_events),
+r AS (SELECT u.grp, date_diff('day', u.day0, act.day) AS age, count(*) AS retained
+      FROM act JOIN u USING (user_id) WHERE date_diff('day', u.day0, act.day) BETWEEN 0 AND 6 GROUP BY ALL),
+s AS (SELECT grp, count(*) AS users FROM u GROUP BY 1),
+spine AS (SELECT s.grp, CAST(a.age AS INTEGER) AS age, s.users FROM s, range(7) a(age))
+SELECT spine.grp, spine.age, spine.users, coalesce(r.retained, 0) AS retained,
+       coalesce(r.retained, 0) / spine.users AS retention
+FROM spine LEFT JOIN r ON r.grp = spine.grp AND r.age = spine.age"""
