@@ -61,7 +61,9 @@ def forest_payer_share(spark: SparkSession, tables: str) -> DataFrame:
 
 def purchase_activity_from(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per race: payers, paid purchases and spend (per payer), mean and median paid amount, zero purchases."""
-    known = purchases.join(players.select("player_id", "race"), "player_id")
+    # Feeds the per-race aggregate and both passes of the exact median: joined once.
+    known = materialize(purchases.join(players.select("player_id", "race"), "player_id")
+                        .select("race", "player_id", "amount"))
     paid = known.filter(F.col("amount") > 0)
     per_race = known.groupBy("race").agg(
         F.count_distinct(F.when(F.col("amount") > 0, F.col("player_id"))).alias("payers"),
