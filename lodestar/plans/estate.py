@@ -11,6 +11,7 @@ from lodestar.operators.joins import join_on_keys
 from lodestar.operators.prep import dedupe_first, histogram, impute_by_group
 from lodestar.operators.profile import profile_columns
 from lodestar.operators.quantiles import exact_quantiles_many
+from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
 MAIN_CITY = "Невоград"
@@ -76,6 +77,8 @@ def segment_attractiveness_from(ads: DataFrame) -> DataFrame:
     rows = (ads.filter(F.col("locality").isNotNull())
             .select(area_of(F.col("locality")).alias("area"), band_of(F.col("total_area")).alias("band"),
                     "days_exposition", "rooms", F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm")))
+    # Feeds the counts and both passes of the medians: the whole-row dedup below it runs once.
+    rows = materialize(rows)
     keys = ["area", "band"]
     base = rows.groupBy(*keys).agg(
         F.count("*").alias("ads"), (F.count("days_exposition") / F.count("*")).alias("closed_share"),
@@ -105,6 +108,8 @@ def price_trend_from(ads: DataFrame) -> DataFrame:
             .select(area_of(F.col("locality")).alias("area"),
                     F.trunc(F.to_date("first_day_exposition"), "month").alias("month"),
                     F.try_divide(F.col("last_price"), F.col("total_area")).alias("ppm")))
+    # Feeds the counts and both passes of the median: the whole-row dedup below it runs once.
+    rows = materialize(rows)
     keys = ["area", "month"]
     counts = rows.groupBy(*keys).agg(F.count("*").alias("listings"))
     medians = exact_quantiles_many(rows, keys, [("ppm", 0.5, "median_ppm")])
