@@ -74,6 +74,9 @@ class CurrentStateTable:
         paths = self._sources()
         if not paths:
             return None
+        if len(paths) == 1:
+            # A base or a delta is stored already reduced (one row per key).
+            return self.spark.read.parquet(paths[0])
         return self.reduce(self.spark.read.parquet(*paths))
 
     def compact(self) -> None:
