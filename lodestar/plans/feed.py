@@ -227,16 +227,16 @@ def mean_readout_from(units: DataFrame, metric: DataFrame, segment: str = "devic
     unit without a metric row has y = 0.
     """
     y = units.join(metric, "user_id", "left").withColumn("y", F.coalesce(F.col("y").cast("double"), F.lit(0.0)))
-    per = y.groupingSets([[segment, "grp"], ["grp"]], segment, "grp").agg(
-        F.count("*").alias("n"), F.avg("y").alias("m"), F.var_samp("y").alias("v"))
-    per = per.withColumn("segment", F.coalesce(F.col(segment), F.lit("all")))
-    a = per.filter(F.col("grp") == "A").select("segment", F.col("n").alias("n_a"), F.col("m").alias("mean_a"),
-                                               F.col("v").alias("var_a"))
-    b = per.filter(F.col("grp") == "B").select("segment", F.col("n").alias("n_b"), F.col("m").alias("mean_b"),
-                                               F.col("v").alias("var_b"))
-    both = a.join(b, "segment", "full").select(
-        "segment", F.coalesce("n_a", F.lit(0)).alias("n_a"), F.coalesce("n_b", F.lit(0)).alias("n_b"),
-        "mean_a", "mean_b", "var_a", "var_b")
+    # Both arms in one aggregation (conditional aggregates), so the units and the metric are
+    # computed once, not once per arm; the grouping id tells the 'all' row from a NULL segment.
+    arm_aggs = []
+    for arm in ("a", "b"):
+        value = F.when(F.col("grp") == F.lit(arm.upper()), F.col("y"))
+        arm_aggs += [F.count(value).alias(f"n_{arm}"), F.avg(value).alias(f"mean_{arm}"),
+                     F.var_samp(value).alias(f"var_{arm}")]
+    per = y.groupingSets([[segment], []], segment).agg(F.grouping_id().alias("_gid"), *arm_aggs)
+    both = per.select(F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col(segment)).alias("segment"),
+                      "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b")
     sa, sb = F.col("var_a") / F.col("n_a"), F.col("var_b") / F.col("n_b")
     valid = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ~((F.col("var_a") == 0) & (F.col("var_b") == 0))
     diff = F.col("mean_b") - F.col("mean_a")
