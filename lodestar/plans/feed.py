@@ -126,17 +126,19 @@ def ab_assign(spark: SparkSession, tables: str, salt: str = "exp1",
 def ab_design_from(events: DataFrame, test_start: dt.datetime = TEST_START,
                    history_start: dt.date = HISTORY_START, lifts: Sequence[float] = DESIGN_LIFTS,
                    z_alpha: float = Z_975, z_power: float = Z_80) -> DataFrame:
-    """Baseline of views per user before the test and the sample size per relative lift."""
+    """Baseline of views per user before the test and the sample size per relative lift.
+
+    One pass over the history: per user, the distinct view event ids (so
+    redelivered copies count once and a user without views gets 0).  The
+    users first seen before the test are exactly the users of the history,
+    so their count also gives the daily inflow of new users.
+    """
     history = events.filter(F.col("ts") < F.lit(test_start))
-    views = distinct_events(history.filter(F.col("event") == "view")).groupBy("user_id").agg(F.count("*").alias("y"))
-    per_user = history.select("user_id").distinct().join(views, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("y"), F.lit(0)).alias("y"))
+    per_user = history.groupBy("user_id").agg(
+        F.count_distinct(F.when(F.col("event") == "view", F.col("event_id"))).alias("y"))
     days = (test_start.date() - history_start).days
-    first = events.groupBy("user_id").agg(F.min("ts").alias("first_ts"))
-    new_users = first.filter(F.col("first_ts") < F.lit(test_start)).agg(F.count("*").alias("new_users"))
-    base = with_scalars(
-        per_user.agg(F.count("*").alias("n_hist"), F.avg("y").alias("mean"), F.var_samp("y").alias("var")),
-        new_users).withColumn("new_per_day", F.col("new_users") / F.lit(float(days)))
+    base = (per_user.agg(F.count("*").alias("n_hist"), F.avg("y").alias("mean"), F.var_samp("y").alias("var"))
+            .withColumn("new_per_day", F.col("n_hist") / F.lit(float(days))))
     lift_rows = base.sparkSession.createDataFrame([(float(x),) for x in lifts], "mde double")
     z2 = (z_alpha + z_power) ** 2
     d = F.col("mde") * F.col("mean")
