@@ -135,7 +135,8 @@ def price_histogram_from(ads: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     """Equal-width histogram of price per m² per area, with empty bins (one bin for a constant area)."""
     rows = ads.filter(F.col("locality").isNotNull()).select(
         area_of(F.col("locality")).alias("area"), F.try_divide(F.col("last_price"), F.col("total_area")).alias("x"))
-    return histogram(rows, "x", bins, ["area"])
+    # The bounds and the counts both read the rows: the whole-row dedup below them runs once.
+    return histogram(materialize(rows), "x", bins, ["area"])
 
 
 def estate_price_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,7 +148,8 @@ def impute_ceiling_from(ads: DataFrame) -> DataFrame:
     """Missing or implausible ceiling heights filled with the median of buildings of the same height,
     else the overall median."""
     lo, hi = CEILING_RANGE
-    rows = ads.select("ad_id", "floors_total", "ceiling_height")
+    # The medians and the fill all read the rows: the whole-row dedup below them runs once.
+    rows = materialize(ads.select("ad_id", "floors_total", "ceiling_height"))
     filled = impute_by_group(rows, "ceiling_height", ["floors_total"], "median", F.col("ceiling_height").between(lo, hi))
     return filled.select("ad_id", "ceiling_height", "was_imputed")
 
