@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.functions.hashing import hash_bucket
 from lodestar.operators.periods import with_scalars
@@ -78,9 +79,12 @@ def _vectors_kernel():
     return vectors
 
 
-def batch_score(df: DataFrame, key: str, features: str, layers: Sequence[Dense]) -> DataFrame:
-    """Forward pass over every row: ``key``, ``probs`` (last layer outputs) and ``prediction``
-    (index of the largest output, ties to the lower index).  NULL or short vectors give NULLs."""
+def batch_score(df: DataFrame, key: str, features: str, layers: Sequence[Dense],
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Forward pass over every row: ``key``, the ``keep`` columns unchanged, ``probs`` (last layer
+    outputs) and ``prediction`` (index of the largest output, ties to the lower index).  NULL or
+    short vectors give NULLs.  Passing columns through (such as a label) spares a join back."""
+    keep = [c for c in keep if c not in (key, features)]
     n_inputs = layers[0].weights.shape[0]
     bc = df.sparkSession.sparkContext.broadcast(
         [(np.asarray(l.weights, dtype="float64"), np.asarray(l.bias, dtype="float64"), l.activation) for l in layers])
@@ -101,9 +105,14 @@ def batch_score(df: DataFrame, key: str, features: str, layers: Sequence[Dense])
                 for j, i in enumerate(idx):
                     probs[i] = out[j].tolist()
                     pred[i] = int(top[j])
-            yield pd.DataFrame({key: pdf[key], "probs": probs, "prediction": pd.array(pred, dtype="Int32")})
-
-    return df.select(key, features).mapInPandas(score, f"{key} bigint, probs array<double>, prediction int")
+            cols = {key: pdf[key], **{c: pdf[c] for c in keep}}
+            cols.update(probs=probs, prediction=pd.array(pred, dtype="Int32"))
+            yield pd.DataFrame(cols)
+
+    schema = T.StructType([T.StructField(key, T.LongType()), *[df.schema[c] for c in keep],
+                           T.StructField("probs", T.ArrayType(T.DoubleType())),
+                           T.StructField("prediction", T.IntegerType())])
+    return df.select(key, features, *keep).mapInPandas(score, schema)
 
 
 # ------------------------------------------------------------------ training

@@ -43,5 +43,5 @@ def embedding_classifier_quality(spark: SparkSession, tables: str, test_share: f
     _, (w1, b1, w2, b2) = train_classifier(train, "vec_id", "features", "label", classes=len(CLASSES),
                                            lr=0.5, epochs=epochs, dropout=0.1, patience=5)
     layers = [Dense(w1, b1, "relu"), Dense(w2, b2, "softmax")]
-    scored = batch_score(test, "vec_id", "features", layers).join(test.select("vec_id", "label"), "vec_id")
+    scored = batch_score(test, "vec_id", "features", layers, keep=["label"])
     return classification_metrics(scored, "label", "prediction", CLASSES)

@@ -95,6 +95,15 @@ def test_batch_score_matches_numpy(spark):
     assert got[20]["probs"] is None and got[21]["prediction"] is None
 
 
+def test_batch_score_passes_columns_through(spark):
+    layers = [Dense(np.eye(2), np.zeros(2), "softmax")]
+    df = spark.createDataFrame([(1, [0.0, 3.0], 1, "x"), (2, [2.0, 0.0], None, None), (3, None, 0, "z")],
+                               "id long, f array<double>, label int, tag string")
+    got = {r["id"]: r for r in batch_score(df, "id", "f", layers, keep=["label", "tag"]).collect()}
+    assert [(got[i]["label"], got[i]["tag"], got[i]["prediction"]) for i in (1, 2, 3)] == \
+        [(1, "x", 1), (None, None, 0), (0, "z", None)]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
     n_in, hidden, classes = 5, 4, 3
