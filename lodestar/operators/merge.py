@@ -1,13 +1,15 @@
 """Current-state tables kept up to date by merging batches of changes.
 
 A batch is first reduced to one row per key with an aggregation that is
-commutative, associative and idempotent (maximum of a version struct,
-minimum of a first-seen time, ...).  The reduced batch is stored as one
+commutative and associative (maximum of a version struct, minimum of a
+first-seen time, a sum of counts, ...).  The reduced batch is stored as one
 immutable delta named by its batch id and then marked committed, so:
 
 * a batch that is replayed after a failure overwrites its own delta;
-* merging the same changes in any order, in any batching, or twice, gives
-  the same current state, because the reduction does not care;
+* merging the same changes in any order or batching gives the same current
+  state; when the reduction is also idempotent (maximum, minimum), merging
+  them twice under different ids does too, while a sum needs each batch
+  under one id, as a stream's micro-batch ids provide;
 * each merge writes only the size of its batch, never the whole table.
 
 Reading the current state applies the same reduction to the compacted base
