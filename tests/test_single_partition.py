@@ -1,9 +1,11 @@
-"""No job sends raw table rows to a single partition.
+"""No job sends raw table rows to a single partition or runs row-at-a-time Python.
 
 Whole-table steps (global totals, ranks over aggregates, top-k) are fine when
 what reaches the one partition has been aggregated first; a scan feeding a
 single-partition exchange through row-preserving operators only would put a
-whole table into one task.  Every job of the plan modules is checked.
+whole table into one task.  Python runs only Arrow-batched (pandas UDFs,
+``mapInPandas``), never one row at a time.  Every job of the plan modules is
+checked.
 """
 
 import inspect
@@ -55,6 +57,21 @@ def raw_rows_in_one_partition(plan) -> list[str]:
     return found
 
 
+def node_names(plan) -> set[str]:
+    """Names of all operators of a physical plan, looking inside adaptive plans."""
+    names = set()
+
+    def walk(node):
+        names.add(node.nodeName())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            walk(node.initialPlan())
+        for child in _children(node):
+            walk(child)
+
+    walk(plan)
+    return names
+
+
 def _jobs():
     out = []
     for module in (app, books, costs, delivery, embeddings, estate, feed, forest, games, lifecycle, venues, wells,
@@ -66,14 +83,17 @@ def _jobs():
     return out
 
 
-def test_the_check_sees_a_whole_table_window(spark, sf0001):
+def test_the_checks_see_bad_plans(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/wells.parquet")
     bad = raw.withColumn("r", F.row_number().over(Window.orderBy("well_id")))
     assert raw_rows_in_one_partition(bad._jdf.queryExecution().executedPlan())
     assert not raw_rows_in_one_partition(raw.agg(F.sum("porosity"))._jdf.queryExecution().executedPlan())
+    per_row = raw.select(F.udf(lambda x: x, "double")(F.col("porosity")).alias("p"))
+    assert "BatchEvalPython" in node_names(per_row._jdf.queryExecution().executedPlan())
 
 
 @pytest.mark.parametrize("job", _jobs(), ids=lambda fn: fn.__name__)
 def test_job_keeps_raw_rows_distributed(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan()
     assert raw_rows_in_one_partition(plan) == []
+    assert "BatchEvalPython" not in node_names(plan)
