@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: adaptive execution (partition
 # coalescing, skew-join splitting, broadcast switch at run time), UTC time,
-# Arrow transfer for the few pandas UDFs.
+# Arrow transfer for the few pandas UDFs, and removal of checkpoint files
+# by Spark's cleaner once no DataFrame refers to them any more.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
