@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.links import TILE, connected_components, near_fingerprints, runs, tiled
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import similar, window_hashes
+from lodestar.llm.words import simhashes, similar, window_hashes
 from lodestar.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -28,16 +28,6 @@ def normal_words(line: bytes) -> list[bytes]:
     return line.translate(_NORMAL).split()
 
 
-def _fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """SimHash of each line's words."""
-    if not lines:
-        return np.zeros(0, np.int64)
-    bits = np.unpackbits(window_hashes([w for line in lines for w in line], 1), axis=1)
-    sizes = np.array([len(line) for line in lines])
-    ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
-
-
 def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     import xxhash
 
@@ -50,10 +40,11 @@ def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
                     rows.append(row)
                     places.append(place)
                     words.append(normal)
+        hashes = window_hashes([w for line in words for w in line], 1)
         digests = [xxhash.xxh3_128_digest(b" ".join(w)) for w in words]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(rows, pa.int32())) for c in ("doc_id", "key")),
-             pa.array(places, pa.int32()), pa.array(digests, pa.binary()), pa.array(_fingerprints(words))],
+             pa.array(places, pa.int32()), pa.array(digests, pa.binary()), pa.array(simhashes(hashes, list(map(len, words))))],
             ["doc_id", "key", "line", "digest", "fingerprint"])
 
 

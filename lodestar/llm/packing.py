@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.rows import slices, utf8
+from lodestar.llm.rows import slices, stored, utf8
 from lodestar.llm.tokens import TextEncoder, encoder
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
@@ -113,7 +113,8 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
 
     before = Window.partitionBy("per_sequence").orderBy("part")
     counts = pieces.groupBy("per_sequence", "part").agg(F.count("*").alias("n"))
-    shifts = counts.select("per_sequence", "part", (F.sum("n").over(before) - F.col("n")).alias("shift"))
+    shifts = stored(counts.select("per_sequence", "part", (F.sum("n").over(before) - F.col("n")).alias("shift")),
+                    "class-shifts")
     # One row per class: a number that depends on the capacity alone.
     classes = counts.groupBy("per_sequence").agg(F.expr("sum(n) div per_sequence").alias("full"))
     classes = classes.select("per_sequence", "full", (F.sum("full").over(Window.orderBy("per_sequence")) -
@@ -126,7 +127,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
     full = ranked.where("in_full").withColumn("sequence_id", F.expr("first + rank div per_sequence"))
     earlier = Window.partitionBy("sequence_id").orderBy("rank")
     full = full.select(*columns, (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
-    left = ranked.where("not in_full").withColumn("sequence_id", F.col("all_full")).select(*columns).coalesce(1)
+    left = ranked.where("not in_full").withColumn("sequence_id", F.col("all_full")).select(*columns).repartition(1)
     left = left.mapInArrow(lambda b: _fill(b, capacity), full.schema)
     return full.union(left)
 

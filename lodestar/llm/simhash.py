@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.links import near_fingerprints
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import window_hashes
+from lodestar.llm.words import simhashes, window_hashes
 from lodestar.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -25,11 +24,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     with fewer words than a shingle is one shingle; one without words is 0.
     """
     words = text.lower().split()
-    hashes = window_hashes(words, min(shingle_words, len(words))) if words else np.zeros(0, np.uint8)
-    ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 65_536):
-        ones += np.unpackbits(hashes[at:at + 65_536], axis=1).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
+    if not words:
+        return 0
+    hashes = window_hashes(words, min(shingle_words, len(words)))
+    return int(simhashes(hashes, [len(hashes)])[0])
 
 
 def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -17,12 +17,33 @@ def window_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.frombuffer(hashes, np.uint8).reshape(-1, 8)
 
 
+# The bits of a byte, each in a byte of its own, so that one addition counts eight bits.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
+
+def simhashes(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """SimHash of consecutive groups of hashes: a bit is 1 if it is set in over half of the group."""
+    if not len(sizes):
+        return np.zeros(0, np.int64)
+    sizes = np.asarray(sizes)
+    parts = -(-sizes // 255)  # a byte counts so far
+    first = np.cumsum(parts) - parts
+    starts = np.repeat(np.cumsum(sizes) - sizes, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
+    ones = np.concatenate([np.add.reduceat(_SPREAD[hashes[:, byte]], starts).view(np.uint8).reshape(-1, 8)
+                           for byte in range(8)], axis=1)
+    ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether 1 - edits / longer length is at least ``least``, for two different texts."""
     longer = max(len(a), len(b))
     most = int((1 - least) * longer + 1e-9)
     if abs(len(a) - len(b)) > most:
         return False
+    left, right = a.split(" "), b.split(" ")
+    if len(left) == len(right) and sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y) <= most:
+        return True
     start = _shared(a, b)
     a, b = a[start:], b[start:]
     end = _shared(a[::-1], b[::-1])
