@@ -21,9 +21,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c: str | Column) -> Column:
+    """Text without white space of any kind at both ends."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def squish(c: str | Column) -> Column:
     """Trim and collapse every run of white space to one space."""
-    return F.regexp_replace(F.trim(col_of(c)), r"\s+", " ")
+    return F.regexp_replace(strip_space(c), r"\s+", " ")
 
 
 def norm_key(c: str | Column) -> Column:
@@ -32,7 +37,7 @@ def norm_key(c: str | Column) -> Column:
 
 
 def lower_trim(c: str | Column) -> Column:
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(strip_space(c))
 
 
 def canonical(c: str | Column, spellings: Sequence[str]) -> Column:
@@ -40,12 +45,12 @@ def canonical(c: str | Column, spellings: Sequence[str]) -> Column:
 
     Values outside the list are returned trimmed; NULL stays NULL.
     """
-    key = F.lower(F.trim(col_of(c)))
+    key = lower_trim(c)
     expr = None
     for spelling in spellings:
         cond = key == F.lit(spelling.lower())
         expr = F.when(cond, F.lit(spelling)) if expr is None else expr.when(cond, F.lit(spelling))
-    return expr.otherwise(F.trim(col_of(c)))
+    return expr.otherwise(strip_space(c))
 
 
 def app_region(c: str | Column = "region") -> Column:

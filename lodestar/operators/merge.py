@@ -12,8 +12,10 @@ immutable delta named by its batch id and then marked committed, so:
   under one id, as a stream's micro-batch ids provide;
 * each merge writes only the size of its batch, never the whole table.
 
-Reading the current state applies the same reduction to the compacted base
-plus all committed deltas; ``compact`` folds deltas into a new base.
+Stored batches are segments.  As soon as ``fan_in`` segments of about the
+same size lie side by side they are folded into one, so a row is rewritten
+a logarithmic number of times however long the table lives.  Reading the
+current state applies the reduction to the segments that are left.
 """
 
 from __future__ import annotations
@@ -22,74 +24,94 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.session import list_dir, write_text_file
+from lodestar.session import delete_path, list_dir, write_text_file
 from lodestar.sources.store import replace_table
 
 Reducer = Callable[[DataFrame], DataFrame]
+Segment = tuple[int, int]  # first and last batch id
 
 
 class CurrentStateTable:
-    """A keyed table at ``root`` maintained from batches by a reducing merge."""
+    """A keyed table at ``root`` maintained from batches by a reducing merge.
 
-    def __init__(self, spark: SparkSession, root: str, prepare: Reducer, reduce: Reducer,
-                 compact_every: int | None = 32):
+    Folded segments are removed one fold later, so that readers which began
+    before it can end.  Only segments written by this object are removed;
+    those that an earlier run left behind are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prepare: Reducer, reduce: Reducer, fan_in: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prepare = prepare
         self.reduce = reduce
-        self.compact_every = compact_every
-
-    # layout: deltas/batch=000007 (data), _commits/000007 (marker), base/upto=000007 (compacted)
-    def _committed(self) -> list[int]:
-        return sorted(int(n) for n in list_dir(self.spark, f"{self.root}/_commits") if n.isdigit())
-
-    def _bases(self) -> list[int]:
-        names = list_dir(self.spark, f"{self.root}/base")
-        return sorted(int(n.split("=")[1]) for n in names if n.startswith("upto=") and
-                      n.split("=")[1].isdigit() and
-                      f"upto={n.split('=')[1]}.done" in names)
+        self.fan_in = fan_in
+        self._own: set[Segment] = set()
+        self._folded: set[Segment] = set()
+
+    # layout: segments/000000-000007 (data), _commits/000000-000007 (marker)
+    def _path(self, segment: Segment) -> str:
+        return f"{self.root}/segments/{segment[0]:06d}-{segment[1]:06d}"
+
+    def _segments(self) -> list[Segment]:
+        """Committed segments that no longer one contains, oldest first."""
+        names = [n.split("-") for n in list_dir(self.spark, f"{self.root}/_commits") if n[0].isdigit()]
+        live: list[Segment] = []
+        for first, last in sorted(((int(a), int(b)) for a, b in names), key=lambda s: (s[0], -s[1])):
+            if not live or first > live[-1][1]:
+                live.append((first, last))
+        return live
 
     def next_batch_id(self) -> int:
-        done = self._committed()
-        return (done[-1] + 1) if done else 0
+        live = self._segments()
+        return live[-1][1] + 1 if live else 0
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
-        """Reduce one batch of changes and commit it as delta ``batch_id`` (replayable)."""
+        """Reduce one batch of changes and commit it as ``batch_id``; a replayed batch changes nothing."""
+        live = self._segments()
         if batch_id is None:
-            batch_id = self.next_batch_id()
-        reduced = self.reduce(self.prepare(batch))
-        replace_table(reduced, f"{self.root}/deltas/batch={batch_id:06d}")
-        write_text_file(self.spark, f"{self.root}/_commits/{batch_id:06d}", "")
-        if self.compact_every and len(self._sources()) > self.compact_every:
-            self.compact()
+            batch_id = live[-1][1] + 1 if live else 0
+        if any(first <= batch_id <= last and first < last for first, last in live):
+            return batch_id  # already folded into a longer segment
+        self._commit((batch_id, batch_id), self.reduce(self.prepare(batch)))
+        while len(even := self._even_tail()) >= self.fan_in:
+            self._fold(even)
         return batch_id
 
-    def _sources(self) -> list[str]:
-        bases = self._bases()
-        upto = bases[-1] if bases else -1
-        paths = [f"{self.root}/base/upto={upto:06d}"] if bases else []
-        paths += [f"{self.root}/deltas/batch={b:06d}" for b in self._committed() if b > upto]
-        return paths
+    def _even_tail(self) -> list[Segment]:
+        """The newest segments that stand on the same level of folding."""
+        def level(segment: Segment) -> int:
+            size, level = segment[1] - segment[0] + 1, 0
+            while size >= self.fan_in:
+                size, level = size // self.fan_in, level + 1
+            return level
+
+        live = self._segments()
+        return [s for i, s in enumerate(live) if all(level(later) == level(live[-1]) for later in live[i:])]
+
+    def _commit(self, segment: Segment, rows: DataFrame) -> None:
+        replace_table(rows, self._path(segment))
+        write_text_file(self.spark, self._path(segment).replace("/segments/", "/_commits/"), "")
+        self._own.add(segment)
+
+    def _fold(self, segments: list[Segment]) -> None:
+        self._commit((segments[0][0], segments[-1][1]), self._read(segments))
+        for old in self._folded:
+            delete_path(self.spark, self._path(old).replace("/segments/", "/_commits/"))
+            delete_path(self.spark, self._path(old))
+        self._own -= self._folded
+        self._folded = self._own & set(segments)
+
+    def _read(self, segments: list[Segment]) -> DataFrame:
+        rows = self.spark.read.parquet(*map(self._path, segments))
+        return rows if len(segments) == 1 else self.reduce(rows)  # a segment is stored reduced
 
     def current(self) -> DataFrame | None:
-        """The current state: the reduction over the base and every committed delta."""
-        paths = self._sources()
-        if not paths:
-            return None
-        if len(paths) == 1:
-            # A base or a delta is stored already reduced (one row per key).
-            return self.spark.read.parquet(paths[0])
-        return self.reduce(self.spark.read.parquet(*paths))
+        """The current state: the reduction over all segments."""
+        segments = self._segments()
+        return self._read(segments) if segments else None
 
     def compact(self) -> None:
-        """Fold all committed deltas into a new base, so reads touch one base and few deltas.
-
-        Runs by itself every ``compact_every`` merges; the folded deltas stay
-        on storage until their owner removes them.
-        """
-        done = self._committed()
-        if not done:
-            return
-        state = self.current()
-        replace_table(state, f"{self.root}/base/upto={done[-1]:06d}")
-        write_text_file(self.spark, f"{self.root}/base/upto={done[-1]:06d}.done", "")
+        """Fold everything into one segment, for fast repeated reads."""
+        segments = self._segments()
+        if len(segments) > 1:
+            self._fold(segments)

@@ -68,12 +68,12 @@ def _vectors_kernel():
     import numpy as np
 
     def vectors(series, n_inputs):
-        """Stack array cells into a matrix; rows that are NULL or of the wrong length are marked invalid."""
-        ok = np.array([v is not None and len(v) == n_inputs and not any(x is None for x in v) for v in series],
-                      dtype=bool)
+        """Stack array cells into a matrix; rows that are NULL, hold one or have another length are invalid."""
+        ok = np.array([v is not None and len(v) == n_inputs for v in series], dtype=bool)
         x = np.zeros((len(series), n_inputs))
         if ok.any():
-            x[ok] = np.stack([np.asarray(v, dtype="float64") for v, good in zip(series, ok) if good])
+            x[ok] = np.concatenate(series[ok].to_list()).astype("float64").reshape(-1, n_inputs)
+            ok &= ~np.isnan(x).any(axis=1)  # a NULL element arrives as NaN
         return x, ok
 
     return vectors
@@ -180,9 +180,12 @@ def train_classifier(df: DataFrame, key: str, features: str, label: str, hidden:
     validation rows (a salted hash share of the keys) get no dropout.
     """
     spark = df.sparkSession
-    n_inputs = len(df.select(features).filter(F.col(features).isNotNull()).first()[features])
+    # The most frequent length, the shorter one of a tie; vectors of another length cannot be used.
+    lengths = df.filter(F.col(features).isNotNull()).groupBy(F.size(features).alias("n")).count()
+    n_inputs = lengths.orderBy(F.desc("count"), "n").first()["n"]
     data = (df.select(key, features, label)
-            .filter(F.col(features).isNotNull() & (F.size(features) == n_inputs) & F.col(label).isNotNull())
+            .filter((F.size(features) == n_inputs) & ~F.exists(features, lambda x: x.isNull() | F.isnan(x))
+                    & F.col(label).isNotNull())
             .withColumn("_val", hash_bucket(key, val_salt) < F.lit(int(round(val_share * 10_000))))
             .persist())
     rng = np.random.default_rng(seed)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.text import norm_key
+from lodestar.functions.text import lower_trim
 from lodestar.operators.joins import join_on_keys
 from lodestar.operators.prep import dedupe_first, histogram, impute_by_group
 from lodestar.operators.profile import profile_columns
@@ -162,7 +162,7 @@ def estate_impute_ceiling(spark: SparkSession, tables: str) -> DataFrame:
 def listing_dedupe_from(ads: DataFrame) -> DataFrame:
     """One listing per (normalized locality, area, rooms, floor, floors total, publication time);
     the smallest ad id speaks for the group."""
-    key = [norm_key("locality"), F.col("total_area"), F.col("rooms"), F.col("floor"), F.col("floors_total"),
+    key = [F.translate(lower_trim("locality"), "ё", "е"), F.col("total_area"), F.col("rooms"), F.col("floor"), F.col("floors_total"),
            F.col("first_day_exposition")]
     rows = ads.select("ad_id", "last_price", "days_exposition", *[c for c in ads.columns if c not in
                                                                   ("ad_id", "last_price", "days_exposition")])

@@ -93,9 +93,9 @@ def wells_standardize(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def poly_features(df: DataFrame, features: Sequence[str], degree: int = 2) -> list[F.Column]:
-    """All monomials of total degree ``degree`` named 'a__b__...' in feature order."""
+    """All monomials of total degree 2 to ``degree`` named 'a__b__...' in feature order."""
     cols = []
-    for combo in itertools.combinations_with_replacement(features, degree):
+    for combo in itertools.chain(*(itertools.combinations_with_replacement(features, d) for d in range(2, degree + 1))):
         expr = F.col(combo[0]).cast("double")
         for name in combo[1:]:
             expr = expr * F.col(name).cast("double")

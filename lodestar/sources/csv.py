@@ -16,5 +16,6 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, sep:
     """
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("columnPruning", False)  # else lines are checked only as far as columns are read
             .option("sep", sep).option("nullValue", "").option("encoding", "UTF-8")
             .csv(path))

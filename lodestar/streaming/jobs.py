@@ -6,14 +6,11 @@ under ``state_dir``.  Calling a job again with the same ``state_dir``
 resumes from the checkpoint; the final tables do not depend on where a
 run was stopped.
 
-Deduplication keys include the event-time column and use a watermark, so
-the dedup state holds only recent keys instead of every id ever seen.
-Aggregates that must absorb arbitrarily late events are computed per
-micro-batch and committed as a delta under the batch id into a
-current-state table that sums the deltas: a replayed batch rewrites its own
-delta, a late event lands in its own period, and the streaming state stays
-limited to the watermarked dedup keys instead of growing with every
-(period, group, user) ever seen.
+No job forgets: repeated rows are recognized against everything stored so
+far, not within a time window, so rows may arrive in any order and however
+late.  Each micro-batch is reduced to distinct rows and committed under its
+id to a current-state table, whose reduction is idempotent; a replayed batch
+or a repeated row changes nothing.  Counts are taken from that table.
 """
 
 from __future__ import annotations
@@ -40,14 +37,29 @@ FEED_COLUMNS = ["event_id", "user_id", "ts", "received_at", "event", "post_id",
                 "device", "event_day", "is_late", "clock_skew"]
 
 
-def feed_ingest_stream(events: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
-    """Distinct events with normalized test group and lateness flags (streaming plan)."""
+def _distinct(keys: list[str] | None = None):
+    """Keeps one row per key (the whole row by default)."""
+    return lambda rows: rows.dropDuplicates(keys)
+
+
+def _same(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _store_stream(stream: DataFrame, table: CurrentStateTable, state_dir: str) -> DataFrame:
+    """Merge everything available into ``table`` and return its rows."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
+    return table.current()
+
+
+def with_feed_flags(events: DataFrame) -> DataFrame:
+    """Events with normalized test group, event day and lateness flags."""
     received = F.col("received_at").cast("timestamp")
-    deduped = (events.withColumn("_received", received)
-               .withWatermark("_received", redelivery_window)
-               .dropDuplicates(["event_id", "_received"]))
     late_us = F.unix_micros(received) - F.unix_micros(F.col("ts").cast("timestamp"))
-    return deduped.select(
+    return events.select(
         "event_id", "user_id", F.col("ts").cast("timestamp").alias("ts"), received.alias("received_at"),
         "event", "post_id", "test_name", F.upper(F.trim("test_group")).alias("test_group"), "device",
         F.to_date("ts").alias("event_day"), (late_us > F.lit(3_600_000_000)).alias("is_late"),
@@ -56,90 +68,48 @@ def feed_ingest_stream(events: DataFrame, redelivery_window: str = "1 day") -> D
 
 def feed_events_stream_ingest(spark: SparkSession, tables: str, state_dir: str | None = None,
                               source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Append distinct feed events to an event table that survives restarts, and return the table.
+    """Add feed events to an event table that survives restarts, and return the table.
 
-    The Parquet file sink records every committed batch in its own log, so
-    a restart neither loses nor duplicates events.
+    An event id is stored once, in whatever order and however often it arrives.
     """
     state_dir = state_dir or work_path(spark, "feed_events_stream")
-    stream = feed_ingest_stream(_source(spark, tables, "feed_events", source, max_files))
-    writer = stream.writeStream.format("parquet").option("path", f"{state_dir}/events").outputMode("append")
-    run_available(writer, f"{state_dir}/checkpoint")
-    return spark.read.parquet(f"{state_dir}/events").select(*FEED_COLUMNS)
+    events = _source(spark, tables, "feed_events", source, max_files)
+    table = CurrentStateTable(spark, f"{state_dir}/events", with_feed_flags, _distinct(["event_id"]))
+    return _store_stream(events, table, state_dir).select(*FEED_COLUMNS)
 
 
 # ------------------------------------------------------- feed daily groups
 
-def _reduce_sum(keys: list[str], measures: list[str]):
-    """Sum of per-batch counts per key: associative, so deltas and bases fold in any grouping."""
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    return reduce
-
-
-def _upsert_each_batch(table: CurrentStateTable):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-    return upsert
-
-
 def feed_daily_group_stream(spark: SparkSession, tables: str, state_dir: str | None = None,
-                            source: str | None = None, max_files: int | None = None,
-                            redelivery_window: str = "1 day") -> DataFrame:
-    """Per event day and test group: distinct events, users and views, including late events.
-
-    Each micro-batch of distinct events is counted per (day, group, user),
-    which is what an exact distinct-user count needs, and committed as a
-    delta; the current-state table sums the deltas, and the result is
-    rolled up from it.
-    """
+                            source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per event day and test group: distinct events, users and views, including late events."""
     state_dir = state_dir or work_path(spark, "feed_daily_group_stream")
-    events = _source(spark, tables, "feed_events", source, max_files)
-    received = F.col("received_at").cast("timestamp")
-    deduped = (events.withColumn("_received", received).withWatermark("_received", redelivery_window)
-               .dropDuplicates(["event_id", "_received"]))
-    keys = ["event_day", "test_group", "user_id"]
-
-    def per_user(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
-            F.to_date("ts").alias("event_day"), F.upper(F.trim("test_group")).alias("test_group"), "user_id").agg(
-            F.count("*").alias("events"), F.count_if(F.col("event") == "view").alias("views"))
-
-    table = CurrentStateTable(spark, f"{state_dir}/per_user", per_user, _reduce_sum(keys, ["events", "views"]))
-    writer = deduped.writeStream.outputMode("append").foreachBatch(_upsert_each_batch(table))
-    run_available(writer, f"{state_dir}/checkpoint")
-    state = table.current()
-    return state.groupBy("event_day", "test_group").agg(
+    events = _source(spark, tables, "feed_events", source, max_files).select(
+        "event_id", F.to_date("ts").alias("event_day"), F.upper(F.trim("test_group")).alias("test_group"), "user_id",
+        (F.col("event") == "view").alias("is_view"))
+    table = CurrentStateTable(spark, f"{state_dir}/events", _same, _distinct(["event_id"]))
+    per_user = _store_stream(events, table, state_dir).groupBy("event_day", "test_group", "user_id").agg(
+        F.count("*").alias("events"), F.count_if("is_view").alias("views"))
+    return per_user.groupBy("event_day", "test_group").agg(
         F.sum("events").alias("events"), F.count("*").alias("users"), F.sum("views").alias("views"))
 
 
 # --------------------------------------------------------- app hourly sessions
 
 def app_hourly_sessions_stream(spark: SparkSession, tables: str, state_dir: str | None = None,
-                               source: str | None = None, max_files: int | None = None,
-                               repeat_window: str = "7 days") -> DataFrame:
+                               source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Sessions and distinct users per hour and channel, counted as sessions arrive.
 
-    Exact repeated rows are dropped within ``repeat_window`` of event time;
-    the monitoring account is left out.
+    Exact repeated rows count once; the monitoring account is left out.
     """
     state_dir = state_dir or work_path(spark, "app_hourly_sessions_stream")
-    visits = _source(spark, tables, "app_visits", source, max_files)
-    start = F.col("session_start").cast("timestamp")
-    deduped = (visits.filter(F.col("user_id") != F.lit(MONITORING_ACCOUNT))
-               .withColumn("_start", start).withWatermark("_start", repeat_window)
-               .dropDuplicates(["user_id", "region", "device", "channel", "session_start", "session_end", "_start"]))
-    keys = ["hour", "channel", "user_id"]
-
-    def per_user(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
-            F.date_trunc("hour", "_start").alias("hour"), lower_trim("channel").alias("channel"), "user_id").agg(
-            F.count("*").alias("sessions"))
-
-    table = CurrentStateTable(spark, f"{state_dir}/per_user", per_user, _reduce_sum(keys, ["sessions"]))
-    writer = deduped.writeStream.outputMode("append").foreachBatch(_upsert_each_batch(table))
-    run_available(writer, f"{state_dir}/checkpoint")
-    return table.current().groupBy("hour", "channel").agg(
+    visits = _source(spark, tables, "app_visits", source, max_files).filter(
+        F.col("user_id") != F.lit(MONITORING_ACCOUNT))
+    table = CurrentStateTable(spark, f"{state_dir}/sessions", _same, _distinct())
+    per_user = _store_stream(visits, table, state_dir).groupBy(
+        F.date_trunc("hour", F.col("session_start").cast("timestamp")).alias("hour"),
+        lower_trim("channel").alias("channel"), "user_id").agg(F.count("*").alias("sessions"))
+    return per_user.groupBy("hour", "channel").agg(
         F.sum("sessions").alias("sessions"), F.count("*").alias("users"))
 
 
@@ -156,6 +126,4 @@ def delivery_orders_stream_merge(spark: SparkSession, tables: str, state_dir: st
     state_dir = state_dir or work_path(spark, "delivery_orders_stream")
     feed = _source(spark, tables, "delivery_orders", source, max_files)
     table = order_state_table(spark, f"{state_dir}/orders")
-    writer = feed.writeStream.foreachBatch(_upsert_each_batch(table))
-    run_available(writer, f"{state_dir}/checkpoint")
-    return finish_state(table.current())
+    return finish_state(_store_stream(feed, table, state_dir))

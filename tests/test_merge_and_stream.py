@@ -2,13 +2,17 @@
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lodestar.plans.costs import cost_table
 from lodestar.plans.delivery import current_orders_from, finish_state, order_state_table
 from lodestar.sources.tables import read_table, table_path
-from lodestar.streaming.jobs import delivery_orders_stream_merge, feed_daily_group_stream, feed_events_stream_ingest
+from lodestar.operators.merge import CurrentStateTable
+from lodestar.streaming.jobs import (app_hourly_sessions_stream, delivery_orders_stream_merge, feed_daily_group_stream,
+                                     feed_events_stream_ingest)
 from tests.oracle import duck
 
 
@@ -113,3 +117,31 @@ def test_order_stream_equals_batch_merge(spark, sf0001, scratch):
     _land_in_chunks(spark, sf0001, "delivery_orders", landing, 5, "updated_at")
     out = delivery_orders_stream_merge(spark, sf0001, state_dir=os.path.join(scratch, "s"), source=landing, max_files=2)
     assert _rows(out) == _rows(current_orders_from(read_table(spark, sf0001, "delivery_orders")))
+
+
+@pytest.mark.parametrize("order", ["stored", "reversed", "shuffled"])
+@pytest.mark.parametrize("job,name", [(app_hourly_sessions_stream, "app_visits"),
+                                      (feed_daily_group_stream, "feed_events"),
+                                      (feed_events_stream_ingest, "feed_events")])
+def test_streams_keep_every_row_in_any_order(spark, sf0001, scratch, job, name, order):
+    """Three files, one per batch, with a restart after the first two."""
+    whole = pq.read_table(table_path(sf0001, name))
+    rows = np.arange(whole.num_rows)
+    rows = {"stored": rows, "reversed": rows[::-1], "shuffled": np.random.default_rng(1).permutation(rows)}[order]
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    for i, part in enumerate(np.array_split(rows, 3)):
+        pq.write_table(whole.take(part), os.path.join(landing, f"part-{i}.parquet"))
+        if i:
+            out = job(spark, sf0001, state_dir=state, source=landing, max_files=1)
+    assert _rows(out) == _rows(job(spark, sf0001))
+
+
+def test_storage_stays_bounded_and_replays_change_nothing(spark, scratch):
+    root = os.path.join(scratch, "counts")
+    table = CurrentStateTable(spark, root, lambda r: r, lambda r: r.groupBy("k").agg(F.max("v").alias("v")), fan_in=4)
+    for i in range(40):
+        table.merge(spark.createDataFrame([(i % 5, i)], "k long, v long").coalesce(1), i)
+    table.merge(spark.createDataFrame([(0, 1)], "k long, v long"), 3)
+    assert sorted(map(tuple, table.current().collect())) == [(k, 35 + k) for k in range(5)]
+    assert len(os.listdir(os.path.join(root, "segments"))) <= 14
