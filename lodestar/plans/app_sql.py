@@ -160,3 +160,21 @@ SELECT coalesce(u.cohort_month, sp.cohort_month) AS cohort_month, coalesce(u.cha
        coalesce(sp.spend, 0.0) AS spend, coalesce(u.new_users, 0) AS new_users,
        CASE WHEN coalesce(u.new_users, 0) > 0 THEN coalesce(sp.spend, 0.0) / u.new_users END AS cac
 FROM u FULL OUTER JOIN sp ON u.cohort_month = sp.cohort_month AND u.channel = sp.channel"""
+
+APP_CHANNEL_ROI_BY_MONTH_SQL = f"""
+WITH {_PROFILES}, {_COHORT_USERS},
+pur AS (SELECT DISTINCT * FROM app_orders WHERE revenue > 0),
+u AS (SELECT channel, cohort_month, count(*) AS users FROM cu GROUP BY ALL),
+r AS (SELECT channel, cohort_month, sum(revenue) AS revenue FROM cu JOIN pur USING (user_id)
+      WHERE CAST(event_dt AS DATE) <= cohort_day + INTERVAL 27 DAY GROUP BY ALL),
+costs AS (SELECT dt, lower(trim(channel)) AS channel, arg_max(costs, loaded_at) AS costs FROM ad_costs GROUP BY ALL),
+c AS (SELECT channel, CAST(date_trunc('month', dt) AS DATE) AS cohort_month, sum(costs) AS costs
+      FROM costs WHERE dt <= DATE '2024-10-04' GROUP BY ALL),
+t AS (SELECT channel, cohort_month, coalesce(users, 0) AS users, coalesce(costs, 0.0) AS costs,
+             CAST(coalesce(revenue, 0) AS DECIMAL(18, 2)) AS revenue
+      FROM u LEFT JOIN r USING (channel, cohort_month) FULL JOIN c USING (channel, cohort_month)
+      WHERE channel <> 'organic'),
+v AS (SELECT *, CAST(revenue AS DOUBLE) / nullif(users, 0) AS ltv, costs / nullif(users, 0) AS cac FROM t),
+w AS (SELECT *, ltv / nullif(cac, 0) - 1 AS roi FROM v)
+SELECT w.*, w.roi - b.roi AS roi_change
+FROM w LEFT JOIN w b ON b.channel = w.channel AND b.cohort_month + INTERVAL 1 MONTH = w.cohort_month"""

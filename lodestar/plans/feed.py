@@ -153,6 +153,29 @@ def feed_ab_design(spark: SparkSession, tables: str) -> DataFrame:
     return ab_design_from(_raw(spark, tables))
 
 
+def ab_design_rate_from(events: DataFrame, test_start: dt.datetime = TEST_START,
+                        history_start: dt.date = HISTORY_START, lifts: Sequence[float] = DESIGN_LIFTS,
+                        z_alpha: float = Z_975, z_power: float = Z_80) -> DataFrame:
+    """Share of users who like or share before the test, and the sample size per relative lift of it."""
+    per_user = events.filter(F.col("ts") < F.lit(test_start)).groupBy("user_id").agg(
+        F.coalesce(F.bool_or(F.col("event").isin("like", "share")), F.lit(False)).alias("goal"))
+    days = (test_start.date() - history_start).days
+    base = per_user.agg(F.count("*").alias("n_hist"), F.avg(F.col("goal").cast("int")).alias("rate"))
+    lift_rows = base.sparkSession.createDataFrame([(float(x),) for x in lifts], "mde double")
+    rate, target, d = F.col("rate"), F.col("target"), F.col("mde") * F.col("rate")
+    spread = rate * (1 - rate) + target * (1 - target)
+    n = F.when(target <= 1, F.ceil(F.try_divide(F.lit((z_alpha + z_power) ** 2) * spread, d * d)))
+    return (with_scalars(lift_rows, base).withColumn("target", rate + d)
+            .select("mde", "n_hist", "rate", "target", (F.col("n_hist") / F.lit(float(days))).alias("new_per_day"),
+                    n.cast("long").alias("n_per_group"))
+            .withColumn("days", F.ceil(F.try_divide(2 * F.col("n_per_group"), F.col("new_per_day"))).cast("long")))
+
+
+def feed_ab_design_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Users and days needed to detect a lift in the share of users who like or share."""
+    return ab_design_rate_from(_raw(spark, tables))
+
+
 # --------------------------------------------------------- units and checks
 
 def test_exposure(events: DataFrame, test_name: str = TEST_NAME) -> DataFrame:

@@ -36,6 +36,16 @@ n AS (SELECT CAST(mde AS DOUBLE) AS mde, n_hist, mean, var, new_per_day,
       FROM l, b)
 SELECT *, CAST(ceil(2 * n_per_group / new_per_day) AS BIGINT) AS days FROM n"""
 
+FEED_AB_DESIGN_RATE_SQL = """
+WITH h AS (SELECT user_id, bool_or(event IN ('like', 'share')) AS goal FROM feed_events
+           WHERE ts < TIMESTAMP '2024-03-04' GROUP BY 1),
+b AS (SELECT count(*) AS n_hist, count(*) FILTER (WHERE goal) / count(*) AS rate, count(*) / 28.0 AS new_per_day FROM h),
+l AS (SELECT CAST(unnest([0.01, 0.02, 0.03, 0.05, 0.1]) AS DOUBLE) AS mde),
+t AS (SELECT mde, n_hist, rate, rate + mde * rate AS target, new_per_day FROM l, b),
+n AS (SELECT *, CASE WHEN rate > 0 AND target <= 1 THEN CAST(ceil(power(1.959964 + 0.841621, 2)
+                 * (rate * (1 - rate) + target * (1 - target)) / power(mde * rate, 2)) AS BIGINT) END AS n_per_group FROM t)
+SELECT *, CAST(ceil(2 * n_per_group / new_per_day) AS BIGINT) AS days FROM n"""
+
 FEED_DAILY_USERS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS event_day, device, count(DISTINCT user_id) AS users FROM feed_events GROUP BY ALL"""
 

@@ -7,7 +7,7 @@ job first makes them distinct by that id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.periods import with_scalars
@@ -59,6 +59,36 @@ def forest_payer_share(spark: SparkSession, tables: str) -> DataFrame:
                             distinct_purchases(read_table(spark, tables, "forest_purchases")))
 
 
+def payer_race_class_from(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Payer share per race and class together, and its surplus over what both traits alone suggest.
+
+    Players are counted per combination first; all further sums run over
+    these few rows.
+    """
+    payers = purchases.filter(_paid(purchases)).select("player_id").distinct().withColumn("is_payer", F.lit(1))
+    counts = materialize(players.select("player_id", "race", "char_class").join(payers, "player_id", "left")
+                         .groupBy("race", "char_class")
+                         .agg(F.count("*").alias("players"), F.count("is_payer").alias("payers")))
+
+    def share_over(*keys: str) -> Column:
+        over = Window.partitionBy(*keys)
+        return F.sum("payers").over(over) / F.sum("players").over(over)
+
+    total = counts.agg((F.sum("payers") / F.sum("players")).alias("total"))
+    rows = with_scalars(counts.withColumns({"of_race": share_over("race"), "of_class": share_over("char_class"),
+                                            "payer_share": F.col("payers") / F.col("players")}), total)
+    expected = F.when(F.col("total") != 0, F.col("of_race") * F.col("of_class") / F.col("total"))
+    return rows.select("race", "char_class", "players", "payers", "payer_share",
+                       F.when(F.col("total") != 0, F.col("payer_share") / F.col("total")).alias("lift"),
+                       expected.alias("expected"), (F.col("payer_share") - expected).alias("surplus"))
+
+
+def forest_payer_race_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Payer share of every combination of race and character class."""
+    return payer_race_class_from(read_table(spark, tables, "forest_players"),
+                                 read_table(spark, tables, "forest_purchases"))
+
+
 def purchase_activity_from(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per race: payers, paid purchases and spend (per payer), mean and median paid amount, zero purchases."""
     # Feeds the per-race aggregate and both passes of the exact median: joined once.

@@ -14,6 +14,18 @@ SELECT attribute, value, count(*) AS players, count(*) FILTER (WHERE is_payer) A
        CASE WHEN (SELECT s FROM o) <> 0 THEN (count(*) FILTER (WHERE is_payer) / count(*)) / (SELECT s FROM o) END AS lift
 FROM l GROUP BY ALL"""
 
+FOREST_PAYER_RACE_CLASS_SQL = """
+WITH f AS (SELECT race, char_class, player_id IN (SELECT player_id FROM forest_purchases WHERE amount > 0) AS pays
+           FROM forest_players),
+s AS (SELECT (SELECT count(*) FILTER (WHERE pays) / count(*) FROM f) AS total),
+r AS (SELECT race, count(*) FILTER (WHERE pays) / count(*) AS share FROM f GROUP BY 1),
+c AS (SELECT char_class, count(*) FILTER (WHERE pays) / count(*) AS share FROM f GROUP BY 1),
+b AS (SELECT race, char_class, count(*) AS players, count(*) FILTER (WHERE pays) AS payers FROM f GROUP BY ALL)
+SELECT b.*, payers / players AS payer_share, payers / players / nullif(total, 0) AS lift,
+       r.share * c.share / nullif(total, 0) AS expected,
+       payers / players - r.share * c.share / nullif(total, 0) AS surplus
+FROM b JOIN r ON b.race IS NOT DISTINCT FROM r.race JOIN c ON b.char_class IS NOT DISTINCT FROM c.char_class, s"""
+
 FOREST_PURCHASE_ACTIVITY_SQL = f"""
 WITH {_PURCHASES},
 k AS (SELECT pu.*, p.race FROM pu JOIN forest_players p USING (player_id)),
