@@ -13,7 +13,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, filterfalse
 
@@ -26,9 +26,16 @@ _UNICODE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa
 # A space between two other characters starts a new token in byte-level vocabularies.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 _SPECIAL = b"<|"  # begins the special tokens, whose letter case and punctuation count
-# Punctuation ends the token of the letters before it.
-_BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-zA-Z])(?=[.,!?;:|%$&*#])"
-                                 rb"|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])(?=[.,!?;:|%$&*#])")
+_MARKS = b".,!?;:|%$&*#"
+
+
+def _without_marks(word: bytes) -> tuple[bytes, bytes]:
+    """Cuts punctuation off the end where a letter stands before it: there a token ends."""
+    stem = word.rstrip(_MARKS)
+    if len(stem) < len(word) and _SPECIAL not in word and (
+            stem[-1:].isalpha() or stem[-2:-1] == b"\xc3" and stem[-1:] not in b"\x97\xb7"):
+        return stem, word[len(stem):]
+    return word, b""
 
 
 class Memory:
@@ -37,8 +44,8 @@ class Memory:
     def __init__(self, find: Callable[[list[bytes]], list[bytes]]):
         self._find, self._new, self._old = find, {}, {}
 
-    def get(self, wanted: list[list[bytes]]) -> list[bytes]:
-        """For each list of keys, their values joined; unknown keys are found together."""
+    def know(self, wanted: list[Sequence[bytes]]) -> dict[bytes, bytes]:
+        """A dictionary with all these keys; unknown ones are found together."""
         missing = set(filterfalse(self._new.__contains__, chain.from_iterable(wanted)))
         if len(self._new) + len(missing) > MAX_WORDS // 2:
             self._old, self._new = self._new, {}
@@ -48,7 +55,7 @@ class Memory:
             self._new.update((key, old[key]) for key in missing if key in old)
             unknown = [key for key in missing if key not in old]
             self._new.update(zip(unknown, self._find(unknown)))
-        return [b"".join(map(self._new.__getitem__, keys)) for keys in wanted]
+        return self._new
 
 
 class TextEncoder:
@@ -72,14 +79,20 @@ class TextEncoder:
         for text in texts:
             part.append(self._cut(text))
             size += len(text)
-            if size > 1_000_000:
-                yield from self._words.get(part)
+            if size > 2_000_000:
+                yield from self._join(part)
                 part, size = [], 0
-        yield from self._words.get(part)
+        yield from self._join(part)
+
+    def _join(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        ids = self._words.know(texts).__getitem__
+        return (b"".join(map(ids, words)) for words in texts)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of words, joined from those of their letters and of the punctuation after them."""
-        return self._stems.get([[w] if _SPECIAL in w else _BEFORE_PUNCTUATION.split(w) for w in words])
+        """Ids of words, joined from those of a word's beginning and of the punctuation at its end."""
+        parts = list(map(_without_marks, words))
+        ids = self._stems.know(parts)
+        return [ids[stem] + ids[marks] for stem, marks in parts]
 
     def _encode_stems(self, stems: list[bytes]) -> list[bytes]:
         found = self._library.encode_batch_fast([s.decode("utf-8", "replace") for s in stems],
