@@ -18,6 +18,8 @@ WORD_BITS = 18
 PAIR_BITS = 21
 # Counts that the next shorter context weighs as much as.
 PRIOR = 20.0
+# Up to so many labelled ids are broadcast (some 50 MB); more are joined by a shuffle.
+MOST_BROADCAST_IDS = 2_000_000
 _PART = 1 << 14
 _SIZE = (1 << WORD_BITS) + (1 << PAIR_BITS)
 
@@ -117,5 +119,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     good = free_name(docs, "is_good")
     labels = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
-    docs = docs.join(labels.select("doc_id", F.lit(True).alias(good)).distinct(), "doc_id", "left")
-    return cross_entropy_difference(docs, good)
+    ids = stored(labels.select("doc_id", F.lit(True).alias(good)).distinct(), "good-ids")
+    if ids.count() <= MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return cross_entropy_difference(docs.join(ids, "doc_id", "left"), good)
