@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.links import TILE, connected_components, near_fingerprints, runs, tiled
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import simhashes, similar, window_hashes
+from lodestar.llm.words import simhashes, similar, word_hashes
 from lodestar.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -40,7 +41,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
                     rows.append(row)
                     places.append(place)
                     words.append(normal)
-        hashes = window_hashes([w for line in words for w in line], 1)
+        hashes = word_hashes(list(chain.from_iterable(words)))
         digests = [xxhash.xxh3_128_digest(b" ".join(w)) for w in words]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(rows, pa.int32())) for c in ("doc_id", "key")),

@@ -88,8 +88,8 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
     else:
         dealt = tiled(dealt.withColumn("bucket", bucket), heavy, ["mask", "bucket"], "fingerprint")
         dealt = dealt.drop("bucket").repartition("mask", bucket, "tile")
-    keys = ["mask", "bucket", "tile"]
-    edges = (dealt.withColumn("bucket", bucket).sortWithinPartitions(*keys)
+    # The bucket has the most values: with it in front, few rows need a second comparison.
+    edges = (dealt.withColumn("bucket", bucket).sortWithinPartitions("bucket", "mask", "tile")
              .mapInArrow(lambda batches: _edges(batches, bits), "a long, b long"))
     return connected_components(edges)
 

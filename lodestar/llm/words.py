@@ -17,6 +17,30 @@ def window_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.frombuffer(hashes, np.uint8).reshape(-1, 8)
 
 
+_FACTOR = 0x9E3779B97F4A7C15  # odd, so that powers of it can be undone modulo 2 ** 64
+
+
+def word_hashes(words: list[bytes], block: int = 20_000) -> np.ndarray:
+    """A 64-bit hash of every word, eight bytes a row; the words are not empty and hold no space.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over
+    many words at once, and then mixed so that every bit depends on all bytes.
+    """
+    found = [np.zeros((0, 8), np.uint8)]
+    for at in range(0, len(words), block):
+        text = np.frombuffer(b" ".join(words[at:at + block]), np.uint8)
+        rising, falling = (np.multiply.accumulate(np.full(len(text), f, np.uint64))
+                           for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(text * rising)])
+        spaces = np.flatnonzero(text == 32)
+        starts, stops = np.append(0, spaces + 1), np.append(spaces, len(text))
+        h = (sums[stops] - sums[starts]) * falling[starts]
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            h = (h ^ h >> np.uint64(33)) * np.uint64(factor)
+        found.append((h ^ h >> np.uint64(33)).view(np.uint8).reshape(-1, 8))
+    return np.concatenate(found)
+
+
 # The bits of a byte, each in a byte of its own, so that one addition counts eight bits.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 

@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lodestar.llm import lines
-from lodestar.llm.words import edit_distance, similar
+from lodestar.llm.words import edit_distance, similar, word_hashes
 
 
 def slow_distance(a, b):
@@ -60,3 +60,11 @@ def test_different_lines_with_equal_words_stay(spark):
 
 def test_no_documents(spark):
     assert lines.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_word_hashes_depend_on_the_word_alone():
+    words = [b"a", b"ab", b"ba", "é".encode(), b"x" * 300, b"a", b"ab"]
+    alone = [word_hashes([word]).tobytes() for word in words]
+    assert [row.tobytes() for row in word_hashes(words, block=3)] == alone
+    assert len(set(alone)) == len(set(words))
+    assert word_hashes([]).shape == (0, 8)
