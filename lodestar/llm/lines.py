@@ -7,7 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.links import TILE, connected_components, near_fingerprints, runs, tiled
@@ -140,14 +140,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     A document that loses its last word here is dropped: all its lines stay
     in others.  Null and empty texts are left as they are.
     """
-    key, lines, parts = (free_name(docs, name) for name in ("row_key", "repeated_lines", "text_lines"))
+    key, lines = (free_name(docs, name) for name in ("row_key", "repeated_lines"))
     drop = stored(repeated_lines(docs, min_words, similarity, max_bits), "repeated-lines")
+    cut = docs.withColumn(key, row_key()).join(drop.withColumnsRenamed({"key": key, "lines": lines}), key, "left")
+
+    def left(parts: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(lines))
+        return F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
+
+    # The text is split inside a one-element array: as a column, Spark would split it again for every line.
+    text = F.transform(F.array(F.split("text", "\n")), left)[0]
     some = F.col(lines).isNotNull()
-    cut = (docs.withColumn(key, row_key()).join(drop.withColumnsRenamed({"key": key, "lines": lines}), key, "left")
-           .withColumn(parts, F.when(some, F.split("text", "\n"))))
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(lines))
-    left = F.array_join(F.transform(stay, lambda i: F.get(F.col(parts), i)), "\n")
-    return (cut.withColumn("text", F.when(some, left).otherwise(F.col("text")))
+    return (cut.withColumn("text", F.when(some, text).otherwise(F.col("text")))
             .where(~some | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))
 
 
