@@ -65,8 +65,7 @@ def similar(a: str, b: str, least: float) -> bool:
     most = int((1 - least) * longer + 1e-9)
     if abs(len(a) - len(b)) > most:
         return False
-    left, right = a.split(" "), b.split(" ")
-    if len(left) == len(right) and sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y) <= most:
+    if _edits_at_most(a.split(" "), b.split(" ")) <= most:
         return True
     start = _shared(a, b)
     a, b = a[start:], b[start:]
@@ -75,6 +74,24 @@ def similar(a: str, b: str, least: float) -> bool:
     return max(len(a), len(b)) <= most or edit_distance(a, b) <= most
 
 
+def _edits_at_most(a: list[str], b: list[str]) -> int:
+    """An upper bound of the edits between two lines: whole words changed, removed or added in one pass."""
+    i, j, edits = 0, 0, 0
+    while i < len(a) and j < len(b):
+        if a[i] != b[j]:
+            if a[i + 1:i + 2] == [b[j]]:
+                edits += len(a[i]) + 1
+                i += 1
+            elif b[j + 1:j + 2] == [a[i]]:
+                edits += len(b[j]) + 1
+                j += 1
+            else:
+                edits += max(len(a[i]), len(b[j]))
+        i += 1
+        j += 1
+    return edits + sum(len(word) + 1 for word in a[i:] + b[j:])
+
+
 def _shared(a: str, b: str) -> int:
     """Length of the common beginning."""
     low, high = 0, min(len(a), len(b))

@@ -23,6 +23,13 @@ def test_edit_distance(a, b):
         assert similar(a, b, 0.8) == (slow_distance(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9)
 
 
+@given(st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7),
+       st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7), st.sampled_from([0.3, 0.5, 0.8]))
+def test_similar_lines_of_words(a, b, least):
+    a, b = " ".join(a), " ".join(b)
+    assert a == b or similar(a, b, least) == (slow_distance(a, b) <= (1 - least) * max(len(a), len(b)) + 1e-9)
+
+
 def test_lines_that_nearly_repeat_stay_once(spark):
     draw = random.Random(3)
 
