@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.periods import with_scalars
+from lodestar.operators.joins import join_on_keys
 from lodestar.session import materialize
 
 RANK_RANGES = 128
@@ -24,46 +24,47 @@ def top_n(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n:
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int = RANK_RANGES) -> DataFrame:
+    """``df`` with ``_range``: rows of an earlier range come first under ``order``.
+
+    Stored once in the shared folder, because the cut points come from a sample.
+    """
+    return materialize(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+
+
 def global_rank(df: DataFrame, key: str, descending: bool = True, tiebreak: Sequence[Column] = (),
-                method: str = "rank", rank_col: str = "rank", ranges: int = RANK_RANGES,
-                accuracy: int = 10_000) -> DataFrame:
+                method: str = "rank", rank_col: str = "rank", ranges: int = RANK_RANGES) -> DataFrame:
     """``df`` with ``rank_col`` = its position under ``key`` over the whole frame.
 
     Equal to ``rank()`` (``method="rank"``) or ``row_number()``
-    (``method="row_number"``, ordered further by ``tiebreak``) over a window
-    ordered by ``key`` with no partitioning, but without sending every row
-    through one task: the rows are cut into value ranges of ``key`` at
-    approximate quantiles (a bounded sketch), ranked inside each range by a
-    window partitioned by range, and shifted by the number of rows in the
-    earlier ranges (one count per range, broadcast; at most ``ranges + 1``
-    rows).  Equal key values always fall into the same range, so ties rank
-    exactly as in a single window.  NULL keys come last when descending and
-    first when ascending, as Spark orders them.
-
-    The input feeds three branches (cut points, range sizes, the rows), so it
-    is checkpointed once to the shared folder; otherwise each branch would
-    recompute it from the source tables.
+    (``method="row_number"``) over a window ordered by ``key`` and
+    ``tiebreak`` with no partitioning, but without sending every row through
+    one task: rows are cut into ranges of that order, ranked inside each
+    range, and shifted by the number of rows in the earlier ranges (one
+    count per range, broadcast; at most ``ranges`` rows).  The tie-break
+    takes part in the cut, so many equal keys spread over several ranges.
+    Without one, ``rank`` orders the distinct keys with their counts and
+    joins the ranks back.  NULL keys come last when descending and first
+    when ascending, as Spark orders them.
     """
     if method not in ("rank", "row_number"):
         raise ValueError("method must be 'rank' or 'row_number'")
-    df = materialize(df)
-    probs = [i / ranges for i in range(1, ranges)]
-    x = F.col(key).cast("double")
-    cuts = df.agg(F.percentile_approx(x, probs, accuracy).alias("_cuts"))
-    # Position of the value among the cuts: monotone in the value, so ranges keep the order.
-    slot = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < x))
-    if descending:
-        bucket = F.when(x.isNull(), F.lit(ranges)).otherwise(F.lit(ranges - 1) - slot)
+    order = [F.col(key).desc() if descending else F.col(key).asc(), *tiebreak]
+    by_value = method == "rank" and not tiebreak
+    if by_value:
+        df = materialize(df)
+        placed = in_ranges(df.groupBy(key).agg(F.count("*").alias("_rows")), order, ranges)
     else:
-        bucket = F.when(x.isNull(), F.lit(-1)).otherwise(slot)
-    placed = with_scalars(df, cuts).withColumn("_range", bucket).drop("_cuts")
-    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
-    # At most ranges + 1 rows: this window and broadcast are bounded by the parameter.
+        placed = in_ranges(df.withColumn("_rows", F.lit(1)), order, ranges)
+    sizes = placed.groupBy("_range").agg(F.sum("_rows").alias("_size"))
+    # At most one row per range: this window and broadcast are bounded by the parameter.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    order = F.col(key).desc() if descending else F.col(key).asc()
-    local = Window.partitionBy("_range").orderBy(order, *tiebreak)
-    position = F.rank() if method == "rank" else F.row_number()
-    return (placed.join(F.broadcast(offsets), "_range")
-            .withColumn(rank_col, (F.col("_offset") + position.over(local)).cast("int"))
-            .drop("_range", "_offset"))
+    local = Window.partitionBy("_range").orderBy(*order)
+    if by_value:
+        position = F.sum("_rows").over(local) - F.col("_rows") + 1
+    else:
+        position = (F.rank() if method == "rank" else F.row_number()).over(local)
+    ranked = (placed.join(F.broadcast(offsets), "_range")
+              .withColumn(rank_col, (F.col("_offset") + position).cast("int")).drop("_range", "_offset", "_rows"))
+    return join_on_keys(df, ranked, [key]).select(*df.columns, rank_col) if by_value else ranked

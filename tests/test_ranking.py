@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.ranking import global_rank
+from lodestar.operators.ranking import global_rank, in_ranges
 
 
 def _rows(n, seed):
@@ -39,3 +39,14 @@ def test_global_rank_on_decimal_and_empty(spark):
     got = {r["id"]: r["rank"] for r in global_rank(df, "amount").collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4}
     assert global_rank(df.filter(F.lit(False)), "amount").count() == 0
+
+
+def test_many_equal_keys_spread_over_ranges(spark):
+    df = spark.range(10_000).select("id", F.when(F.col("id") < 9000, 1).otherwise(F.col("id")).alias("v"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    assert max(r["count"] for r in in_ranges(df, order, 16).groupBy("_range").count().collect()) < 2000
+    got = global_rank(df, "v", tiebreak=order[1:], method="row_number", ranges=16)
+    assert got.where(F.col("rank") != F.when(F.col("id") < 9000, F.col("id") + 1001).otherwise(10_000 - F.col("id"))).isEmpty()
+    ties = global_rank(df, "v", ranges=16)
+    assert ties.count() == 10_000
+    assert ties.where(F.col("rank") != F.when(F.col("id") < 9000, 1001).otherwise(10_000 - F.col("id"))).isEmpty()
