@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.plans.lifecycle import (data_diff_from, data_fingerprint_from, multiset_diff_from, read_snapshot,
-                                      snapshot_from, train_pipeline)
+from lodestar.operators.linear import LinearModel
+from lodestar.plans.lifecycle import (blue_green_from, canary_from, data_diff_from, data_fingerprint_from,
+                                      multiset_diff_from, read_snapshot, snapshot_from, train_pipeline)
 from lodestar.plans.wells import FEATURES, LABEL
 from lodestar.sources.csv import read_csv_checked
 from lodestar.sources.tables import read_table
@@ -89,3 +90,29 @@ def test_training_run_is_reproducible(spark, sf0001, scratch):
     c = train_pipeline(wells, FEATURES, LABEL, {**params, "lam": 2.0}, root).first()
     assert c["run_id"] != a["run_id"] and c["model_version"] == 2
     assert a["test_rmse"] > 0 and a["data_rows"] > 0
+
+
+def _level(value):
+    """A model that predicts the same for every row."""
+    return LinearModel(("x",), value, (0.0,))
+
+
+@pytest.mark.parametrize("candidate, decision", [(1.0, "promote"), (1.019, "promote"), (1.03, "rollback")])
+def test_canary_compares_both_shares_of_the_traffic(spark, candidate, decision):
+    rows = spark.range(1000).select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    none, half, every = canary_from(rows, "id", "y", _level(1.0), _level(candidate), [0.0, 0.5, 1.0]).orderBy("share").collect()
+    assert (none["n_candidate"], none["decision"]) == (0, "inconclusive")
+    assert (every["n_stable"], every["decision"]) == (0, "inconclusive")
+    assert half["n_stable"] + half["n_candidate"] == 1000 and 400 < half["n_candidate"] < 600
+    assert (half["mae_stable"], half["mae_candidate"], half["decision"]) == (1.0, pytest.approx(candidate), decision)
+
+
+def test_blue_green_switches_only_if_no_segment_gets_worse(spark):
+    rows = spark.createDataFrame([("a", 0.0, 2.0), ("a", 0.0, 4.0), ("b", 0.0, 1.0), (None, 0.0, 9.0)],
+                                 "kind string, x double, y double")
+    found = {r["segment"]: r for r in blue_green_from(rows, "y", _level(1.0), _level(3.0), F.col("kind")).collect()}
+    assert {k: (r["n"], r["mae_blue"], r["mae_green"], r["worse"]) for k, r in found.items()} == {
+        "a": (2, 2.0, 1.0, False), "b": (1, 0.0, 2.0, True), None: (3, pytest.approx(4 / 3), pytest.approx(4 / 3), False)}
+    assert {(r["disagreement"], r["switch"]) for r in found.values()} == {(2.0, False)}
+    better = blue_green_from(rows.where("kind = 'a'"), "y", _level(1.0), _level(3.0), F.col("kind"))
+    assert [r["switch"] for r in better.collect()] == [True, True]
