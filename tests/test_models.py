@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.operators.linear import fit, moments
 from lodestar.operators.neural import Dense, batch_score, forward_kernel, gradient_kernel, train_classifier
@@ -82,6 +83,23 @@ def test_cross_validation_flags_one_best(spark, sf001):
     assert min(out, key=lambda r: (r["mean_rmse"], -r["lam"]))["best"]
 
 
+def test_cross_validation_equals_refits_without_each_fold(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(90, 2)) * [1.0, 20.0] + [3.0, -7.0]
+    y = x @ [2.0, 0.1] + draw.normal(size=90)
+    fold = np.arange(90) % 4  # folds of unequal size
+    rows = spark.createDataFrame([(int(k), *map(float, r), float(v)) for k, r, v in zip(fold, x, y)],
+                                 "fold int, a double, b double, y double")
+    errors = []
+    for k in range(4):
+        model = fit(moments(rows.where(F.col("fold") != k), ["a", "b"], "y"), ["a", "b"], lam=0.5)
+        held = fold == k
+        errors.append(np.sqrt(np.mean((y[held] - model.intercept - x[held] @ np.array(model.weights)) ** 2)))
+    found = cross_validate_from(rows, ["a", "b"], "y", [0.5]).first()
+    assert found["mean_rmse"] == pytest.approx(np.mean(errors), rel=1e-9)
+    assert found["sd_rmse"] == pytest.approx(np.std(errors, ddof=1), rel=1e-9)
+
+
 def test_batch_score_matches_numpy(spark):
     rng = np.random.default_rng(1)
     layers = [Dense(rng.normal(size=(4, 3)), rng.normal(size=3), "tanh"), Dense(rng.normal(size=(3, 2)), np.zeros(2), "softmax")]
