@@ -13,29 +13,30 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Words that a worker process remembers; they take about 100 MB.
 MAX_WORDS = 600_000
+# Texts of about this size are looked up together.
+BATCH_BYTES = 4_000_000
 
 _UNICODE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 # A space between two other characters starts a new token in byte-level vocabularies.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 _SPECIAL = b"<|"  # begins the special tokens, whose letter case and punctuation count
-_MARKS = b".,!?;:|%$&*#"
-
-
-def _without_marks(word: bytes) -> tuple[bytes, bytes]:
-    """Cuts punctuation off the end where a letter stands before it: there a token ends."""
-    stem = word.rstrip(_MARKS)
-    if len(stem) < len(word) and _SPECIAL not in word and (
-            stem[-1:].isalpha() or stem[-2:-1] == b"\xc3" and stem[-1:] not in b"\x97\xb7"):
-        return stem, word[len(stem):]
-    return word, b""
+# Kinds of bytes.  Where a letter and a mark meet, in either order, a token ends.
+_LETTER, _MARK, _SPACE, _LINE_END = 1, 2, 4, 8
+_KINDS = np.array([_LETTER if chr(i).isalpha() and i < 128 else _MARK if i in b".,!?;:|%$&*#" else
+                   _SPACE if i == 32 else _LINE_END if i == 10 else 0 for i in range(256)], np.uint8)
+# White space as spaces, and A-Z in lower case as well.
+_SPACED = bytes(32 if 9 <= i <= 13 else i for i in range(256))
+_LOWER_SPACED = _SPACED.lower()
 
 
 class Memory:
@@ -44,12 +45,12 @@ class Memory:
     def __init__(self, find: Callable[[list[bytes]], list[bytes]]):
         self._find, self._new, self._old = find, {}, {}
 
-    def know(self, wanted: list[Sequence[bytes]]) -> dict[bytes, bytes]:
+    def know(self, wanted: list[bytes]) -> dict[bytes, bytes]:
         """A dictionary with all these keys; unknown ones are found together."""
-        missing = set(filterfalse(self._new.__contains__, chain.from_iterable(wanted)))
+        missing = set(filterfalse(self._new.__contains__, wanted))
         if len(self._new) + len(missing) > MAX_WORDS // 2:
             self._old, self._new = self._new, {}
-            missing = set(chain.from_iterable(wanted))
+            missing = set(wanted)
         if missing:
             old = self._old
             self._new.update((key, old[key]) for key in missing if key in old)
@@ -70,7 +71,6 @@ class TextEncoder:
         self._library.no_padding()
         self._drops_space = drops_space(definition)
         self._lowers = '"Lowercase"' in definition
-        self._stems = Memory(self._encode_stems)
         self._words = Memory(self._encode_words)
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -79,35 +79,51 @@ class TextEncoder:
         for text in texts:
             part.append(self._cut(text))
             size += len(text)
-            if size > 2_000_000:
+            if size > BATCH_BYTES:
                 yield from self._join(part)
                 part, size = [], 0
-        yield from self._join(part)
-
-    def _join(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        ids = self._words.know(texts).__getitem__
-        return (b"".join(map(ids, words)) for words in texts)
+        if part:
+            yield from self._join(part)
+
+    def _join(self, texts: list[tuple[bytes, np.ndarray]]) -> Iterator[bytes]:
+        """The ids of texts that are cut into words; each different word is looked up once."""
+        data = b"".join([text for text, _ in texts])
+        ends = np.cumsum([len(text) for text, _ in texts])
+        places = [starts + (end - len(text)) for (text, starts), end in zip(texts, ends)]
+        places = np.concatenate([*places, [len(data)]])
+        words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
+                                      [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        if self._drops_space:
+            different = [word.strip() for word in different]
+        ids = self._words.know(different).__getitem__
+        joined = pa.array(map(ids, different), pa.large_binary()).take(words.indices)
+        _, places, found = joined.buffers()
+        counts = np.cumsum([0, *(len(starts) for _, starts in texts)])
+        stops, found = np.frombuffer(places, np.int64)[counts].tolist(), memoryview(found or b"")
+        return (bytes(found[start:stop]) for start, stop in zip(stops, stops[1:]))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of words, joined from those of a word's beginning and of the punctuation at its end."""
-        parts = list(map(_without_marks, words))
-        ids = self._stems.know(parts)
-        return [ids[stem] + ids[marks] for stem, marks in parts]
-
-    def _encode_stems(self, stems: list[bytes]) -> list[bytes]:
-        found = self._library.encode_batch_fast([s.decode("utf-8", "replace") for s in stems],
+        found = self._library.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
                                                 add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _cut(self, text: bytes) -> list[bytes]:
+    def _cut(self, text: bytes) -> tuple[bytes, np.ndarray]:
+        """A text and the places where its words begin; a space belongs to the word after it."""
+        special = _SPECIAL in text
         if self._drops_space:
-            return text.lower().split() if self._lowers and _SPECIAL not in text else text.split()
-        words = text.split()
-        if (b"\0" in text or b" ".join(words) != text.replace(b"\n", b" ")
+            text = text.translate(_LOWER_SPACED if self._lowers and not special else _SPACED)
+        elif (len(text.translate(None, b"\0\t\v\f\r")) < len(text) or text[:1].isspace() or text[-1:].isspace()
+                or any(pair in text for pair in (b"  ", b" \n", b"\n ", b"\n\n"))
                 or not text.isascii() and _UNICODE_SPACE.search(text)):
-            return [p.encode() for p in _SAFE_CUT.split(text.decode("utf-8", "replace"))]
-        # Only single spaces and line ends: a space belongs to the word after it, a line end stands alone.
-        return text.replace(b"\n", b"\0\n\0").replace(b" ", b"\0 ").split(b"\0")
+            words = [p.encode() for p in _SAFE_CUT.split(text.decode("utf-8", "replace"))]
+            return b"".join(words), np.cumsum([0, *map(len, words[:-1])])
+        kinds = _KINDS[np.frombuffer(text, np.uint8)]
+        starts = kinds >= _SPACE
+        starts[1:] |= kinds[:-1] == _LINE_END
+        if not special:
+            starts[1:] |= kinds[:-1] + kinds[1:] == _LETTER + _MARK
+        return text, np.append(0, np.flatnonzero(starts))
 
 
 def drops_space(definition: str) -> bool:

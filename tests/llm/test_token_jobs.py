@@ -6,6 +6,7 @@ import pytest
 
 from lodestar.llm import token_counts, token_files
 from lodestar.llm.packing import default_tokenizer
+from lodestar.llm.tokens import TextEncoder
 
 # Made up for the test: special strings, odd white space, signs of several scripts.
 TEXTS = ["", None, "a  b \n\n c", "don't <|endoftext|> <|ENDOFTEXT|> stop.", "Été à Genève !　ok", "ΑΣ ΣΑΣ",
@@ -54,3 +55,15 @@ def test_counts_are_the_library_s_and_only_new_texts_are_tokenized(spark, scratc
                 for i, t in enumerate(TEXTS[:part.count()])}
         assert {tuple(r) for r in counts.select("doc_id", "n_bytes", "n_tokens").collect()} == want
         assert spark.read.parquet(cache).count() == distinct
+
+
+def test_encoder_gives_the_library_s_ids_for_any_mixture_of_signs(library):
+    parts = ["a", "B", "é", "é", "1", ".", ",", "'s", "'", "!", "<|endoftext|>", "<|", "|>", " ", " ", "\n", "\n\n", "  ",
+             "\t", " ", "≠", "\0", "中文", "don't", "END", "$5%", "#x", "\v", "_"]
+    chosen = np.random.default_rng(5)
+    texts = ["".join(chosen.choice(parts, chosen.integers(0, 14))) for _ in range(5_000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = library(name)
+        found = TextEncoder(tokenizer.to_str()).encode([t.encode() for t in texts])
+        for text, ids in zip(texts, found, strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
