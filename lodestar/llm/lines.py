@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,28 +62,37 @@ def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """Edges between lines of a family whose fingerprints and texts are close; at most one per line."""
+    """Lines that are linked within their family and tile, each with the smallest digest that its links reach."""
     for table in runs(batches, ["family", "tile"]):
         families = np.flatnonzero(np.logical_or.reduce(
             [np.diff(table[k].to_numpy(), prepend=table[k][0].as_py() - 1) != 0 for k in ("family", "tile")]))
-        edges = []
+        found = []
         for start, stop in zip(families, [*families[1:], table.num_rows]):
             part = table.slice(start, stop - start)
             prints = part["fingerprint"].to_numpy().view(np.uint64)
             texts = [t.decode("utf-8", "replace") for t in part["normal"].to_pylist()]
             digests = part["digest"].to_pylist()
-            rest = np.arange(len(texts))
-            while len(rest):
-                front, rest = [rest[0]], rest[1:]
-                while front and len(rest):
-                    at = front.pop()
-                    near = rest[np.bitwise_count(prints[rest] ^ prints[at]) <= bits]
-                    found = [i for i in near if similar(texts[at], texts[i], similarity)]
-                    edges += [(digests[at], digests[i]) for i in found]
-                    front += found
-                    rest = np.setdiff1d(rest, found, assume_unique=True)
-        left, right = zip(*edges) if edges else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
+            for group in _groups(prints, texts, bits, similarity):
+                members = [digests[i] for i in group]
+                found += zip(members, repeat(min(members)))
+        node, component = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), pa.array(component, pa.binary())],
+                                         ["digest", "component"])
+
+
+def _groups(prints: np.ndarray, texts: list[str], bits: int, similarity: float) -> Iterator[list[int]]:
+    """Places of texts that are linked over any number of close pairs; texts without a link are left out."""
+    rest = np.arange(len(texts))
+    while len(rest):
+        group, rest = [int(rest[0])], rest[1:]
+        for at in group:  # grows while it is read
+            near = np.flatnonzero(np.bitwise_count(prints[rest] ^ prints[at]) <= bits)
+            linked = [i for i in near.tolist() if similar(texts[at], texts[rest[i]], similarity)]
+            if linked:
+                group += rest[linked].tolist()
+                rest = np.delete(rest, linked)
+        if len(group) > 1:
+            yield group
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
@@ -118,11 +127,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: floa
         _read_texts, "digest binary, fingerprint long, family long, normal binary")
     heavy = stored(families.groupBy("family").agg(F.sum("texts").alias("size")).where(F.col("size") > 2 * TILE),
                    "heavy-families")
-    texts = texts.withColumn("tile", F.lit(0).cast("long")) if heavy.isEmpty() else tiled(
-        texts, heavy, ["family"], "digest")
-    edges = texts.repartition("family", "tile").sortWithinPartitions("family", "tile").mapInArrow(
-        lambda batches: _verified(batches, max_bits, similarity), "a binary, b binary")
-    linked = connected_components(edges).withColumnRenamed("node", "digest")
+    whole = heavy.isEmpty()
+    texts = texts.withColumn("tile", F.lit(0).cast("long")) if whole else tiled(texts, heavy, ["family"], "digest")
+    linked = texts.repartition("family", "tile").sortWithinPartitions("family", "tile").mapInArrow(
+        lambda batches: _verified(batches, max_bits, similarity), "digest binary, component binary")
+    if not whole:  # only groups of a family in several tiles can be incomplete
+        linked = connected_components(linked.toDF("a", "b")).withColumnRenamed("node", "digest")
 
     grouped = stored(distinct.join(linked, "digest", "left").where("component is not null or size > 1").select(
         "digest", F.coalesce("component", "digest").alias("group"), "first"), "line-groups")

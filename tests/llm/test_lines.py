@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lodestar.llm import lines
+from lodestar.llm import lines, links
 from lodestar.llm.words import edit_distance, similar, word_hashes
 
 
@@ -65,6 +66,30 @@ def test_different_lines_with_equal_words_stay(spark):
     assert lines.drop_repeated_lines(docs).count() == 2
 
 
+@pytest.mark.parametrize("tile", [16_384, 8])
+def test_one_line_of_each_group_stays_when_a_family_is_split(spark, monkeypatch, tile):
+    """The same words in other orders share a fingerprint; small swaps link them, also over several steps."""
+    monkeypatch.setattr(lines, "TILE", tile)
+    monkeypatch.setattr(links, "TILE", tile)
+    draw = random.Random(11)
+    words = [c * n for n in range(2, 8) for c in "abcdef"]
+    texts = []
+    for _ in range(3):
+        draw.shuffle(words)
+        for _ in range(15):
+            at = draw.randrange(len(words) - 1)
+            words[at], words[at + 1] = words[at + 1], words[at]
+            texts.append(" ".join(words))
+    texts = list(dict.fromkeys(texts))
+    near = [[j for j, b in enumerate(texts) if a == b or similar(a, b, 0.8)] for a in texts]
+    first = list(range(len(texts)))
+    for _ in texts:  # the smallest place spreads along the links
+        first = [min(first[j] for j in some) for some in near]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.drop_repeated_lines(docs).collect()} == set(first)
+    assert 1 < len(set(first)) < len(texts)
+
+
 def test_no_documents(spark):
     assert lines.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
