@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.links import TILE, connected_components, near_fingerprints, runs, tiled
+from lodestar.llm.links import TILE, connected_components, near_in_buckets, runs, tiled
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import simhashes, similar, word_hashes
+from lodestar.llm.words import features, min_hashes, simhashes, similar
 from lodestar.sources.tables import read_table
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-MAX_BITS = 3
+MAX_BITS = 18
+# Buckets in which a line meets others that share a rare word or pair of words with it.
+BUCKETS = 8
 
 # Lower case, every digit as 0, ASCII punctuation as space.
 _NORMAL = bytes(ord("0") if chr(i).isdigit() and i < 128 else i if i >= 128 else
@@ -41,12 +43,16 @@ def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
                     rows.append(row)
                     places.append(place)
                     words.append(normal)
-        hashes = word_hashes(list(chain.from_iterable(words)))
-        digests = [xxhash.xxh3_128_digest(b" ".join(w)) for w in words]
+        hashes, lengths, sizes = features(list(chain.from_iterable(words)), list(map(len, words)))
+        normal = [b" ".join(w) for w in words]
+        buckets = min_hashes(hashes, lengths, sizes, BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(rows, pa.int32())) for c in ("doc_id", "key")),
-             pa.array(places, pa.int32()), pa.array(digests, pa.binary()), pa.array(simhashes(hashes, list(map(len, words))))],
-            ["doc_id", "key", "line", "digest", "fingerprint"])
+             pa.array(places, pa.int32()), pa.array(map(xxhash.xxh3_128_digest, normal), pa.binary()),
+             pa.array(simhashes(hashes.view(np.uint8).reshape(-1, 8), sizes)),
+             pa.array([len(n.decode("utf-8", "replace")) for n in normal], pa.int32()),
+             pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * BUCKETS, buckets.ravel())],
+            ["doc_id", "key", "line", "digest", "fingerprint", "length", "buckets"])
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +106,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: floa
     """Line occurrences to remove from documents (doc_id, text): (key, lines), zero-based line numbers.
 
     Lines are compared without case, punctuation and digit values.  Equal
-    ones form a group; different ones are linked when the SimHash
-    fingerprints of their words differ in at most ``max_bits`` bits and the
-    edit similarity of their texts reaches ``similarity``.  Of each connected
+    ones form a group; different ones are linked when the edit similarity of
+    their texts reaches ``similarity``.  Only lines are compared that share
+    one of a few words or pairs of words, chosen by hash and rather long
+    ones, and whose SimHash fingerprints differ in at most ``max_bits`` bits;
+    this finds nearly all similar lines.  Of each connected
     group the occurrence in the smallest doc_id and first line stays.  Lines
     of fewer than ``min_words`` words always stay.
     """
@@ -110,14 +118,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: floa
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
     lines = stored(keyed.mapInArrow(
         lambda batches: _read_lines(batches, min_words),
-        f"doc_id {kind}, key struct<a: long, b: long>, line int, digest binary, fingerprint long"), "lines")
+        f"doc_id {kind}, key struct<a: long, b: long>, line int, digest binary, fingerprint long, "
+        "length int, buckets array<int>"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "line")
     distinct = stored(lines.groupBy("digest").agg(
         F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"),
-        F.count("*").alias("size")), "distinct-lines")
+        F.count("*").alias("size"), F.min("length").alias("length"), F.min("buckets").alias("buckets")), "distinct-lines")
 
     prints = stored(distinct.groupBy("fingerprint").agg(F.count("*").alias("texts")), "line-fingerprints")
-    near = near_fingerprints(prints.select("fingerprint"), max_bits).withColumnRenamed("node", "fingerprint")
+    dealt = distinct.select("fingerprint", "length", F.posexplode("buckets").alias("mask", "shared"))
+    near = near_in_buckets(dealt, F.col("shared"), max_bits, similarity).withColumnRenamed("node", "fingerprint")
     families = stored(prints.join(near, "fingerprint", "left").where("component is not null or texts > 1").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("family"), "texts"), "line-families")
     wanted = (distinct.join(families, "fingerprint")

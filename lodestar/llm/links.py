@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.rows import stored
@@ -77,7 +77,14 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
     masks = block_masks(bits, prints.count())
     signed = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
     dealt = prints.select("fingerprint", F.explode(F.sequence(F.lit(1), F.lit(len(masks)))).alias("mask"))
-    bucket = F.col("fingerprint").bitwiseAND(F.element_at(signed, F.col("mask")))
+    return near_in_buckets(dealt, F.col("fingerprint").bitwiseAND(F.element_at(signed, F.col("mask"))), bits)
+
+
+def near_in_buckets(dealt: DataFrame, bucket: Column, bits: int, similarity: float = 0.0) -> DataFrame:
+    """Rows (fingerprint, mask) to (node, component), linked when they share mask and bucket and at most ``bits`` bits differ.
+
+    With a column ``length``, the shorter one must also have the share ``similarity`` of the longer one.
+    """
     # A sample by hash finds heavy buckets; it only decides how rows are dealt, and all rows are compared.
     share = 64
     sizes = (dealt.where(F.pmod(F.xxhash64("fingerprint"), F.lit(share)) == 0)
@@ -90,7 +97,7 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
         dealt = dealt.drop("bucket").repartition("mask", bucket, "tile")
     # The bucket has the most values: with it in front, few rows need a second comparison.
     edges = (dealt.withColumn("bucket", bucket).sortWithinPartitions("bucket", "mask", "tile")
-             .mapInArrow(lambda batches: _edges(batches, bits), "a long, b long"))
+             .mapInArrow(lambda batches: _edges(batches, bits, similarity), "a long, b long"))
     return connected_components(edges)
 
 
@@ -128,24 +135,32 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def _edges(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _edges(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> Iterator[pa.RecordBatch]:
     keys = ["mask", "bucket", "tile"]
     for table in runs(batches, keys):
         prints = table["fingerprint"].to_numpy().view(np.uint64)
+        lengths = table["length"].to_numpy() if "length" in table.column_names else None
+
+        def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            close = np.bitwise_count(prints[a] ^ prints[b]) <= bits
+            if lengths is None:
+                return close
+            return close & (np.minimum(lengths[a], lengths[b]) >= similarity * np.maximum(lengths[a], lengths[b]) - 1e-9)
+
         new = np.ones(len(prints), bool)
         new[1:] = np.logical_or.reduce([np.diff(table[k].to_numpy()) != 0 for k in keys])
         starts = np.flatnonzero(new)
         sizes = np.diff([*starts, len(prints)])
         label = np.arange(len(prints))
-        _link_short(prints, np.repeat(np.where(sizes <= SHORT, starts, -1), sizes), label, bits)
+        _link_short(np.repeat(np.where(sizes <= SHORT, starts, -1), sizes), label, near)
         for start, size in zip(starts[sizes > SHORT], sizes[sizes > SHORT]):
-            label[start:start + size] = start + search(prints[start:start + size], bits)
+            label[start:start + size] = search(np.arange(start, start + size), near)
         linked = np.flatnonzero(label != np.arange(len(label)))
         yield pa.RecordBatch.from_arrays([pa.array(prints[linked].view(np.int64)),
                                           pa.array(prints[label[linked]].view(np.int64))], ["a", "b"])
 
 
-def _link_short(prints: np.ndarray, run: np.ndarray, label: np.ndarray, bits: int) -> None:
+def _link_short(run: np.ndarray, label: np.ndarray, near: Callable) -> None:
     """Give linked members of the short runs one label."""
     left, right = [], []
     at = np.flatnonzero(run >= 0)
@@ -154,9 +169,9 @@ def _link_short(prints: np.ndarray, run: np.ndarray, label: np.ndarray, bits: in
         at = at[run[at] == run[at + shift]]
         if not len(at):
             break
-        near = at[np.bitwise_count(prints[at] ^ prints[at + shift]) <= bits]
-        left.append(near)
-        right.append(near + shift)
+        found = at[near(at, at + shift)]
+        left.append(found)
+        right.append(found + shift)
     if left:
         spread(label, np.concatenate(left), np.concatenate(right))
 
@@ -171,21 +186,21 @@ def spread(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(label, right, low)
 
 
-def search(prints: np.ndarray, bits: int) -> np.ndarray:
-    """For each value the place of the first one that it is linked to, over any number of links.
+def search(places: np.ndarray, near: Callable) -> np.ndarray:
+    """For each of the consecutive places the first one that it is linked to, over any number of links.
 
-    Every value found is compared only with those not found yet, so a dense
+    Every place found is compared only with those not found yet, so a dense
     group costs little more than its size.
     """
-    label = np.arange(len(prints))
-    rest = np.arange(len(prints))
+    label = places.copy()
+    rest = places
     while len(rest):
         seed, rest = rest[0], rest[1:]
         front = np.array([seed])
         while len(front) and len(rest):
             some, front = front[:32], front[32:]
-            near = (np.bitwise_count(prints[rest][:, None] ^ prints[some]) <= bits).any(axis=1)
-            found, rest = rest[near], rest[~near]
-            label[found] = seed
+            linked = near(rest[:, None], some).any(axis=1)
+            found, rest = rest[linked], rest[~linked]
+            label[found - places[0]] = seed
             front = np.concatenate([front, found])
     return label

@@ -59,6 +59,42 @@ def simhashes(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
+def features(words: list[bytes], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and lengths of what tells lines apart, and their number in each line of ``sizes`` words.
+
+    These are all pairs of neighbouring words and the words of over three
+    letters; the last word of a line always counts, so no line is without.
+    """
+    hashes = word_hashes(words).view(np.uint64).ravel()
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    last = np.cumsum(sizes, dtype=np.int64) - 1
+    pairs = (hashes * np.uint64(_FACTOR) + np.roll(hashes, -1)) * np.uint64(0xD6E8FEB86659FD93)
+    pairs = (pairs ^ pairs >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
+    used = np.stack([length > 3, np.ones(len(words), bool)], axis=1)
+    used[last] = True, False
+    found = np.stack([hashes, pairs ^ pairs >> np.uint64(33)], axis=1)[used]
+    lengths = np.stack([length, length + np.roll(length, -1)], axis=1)[used]
+    return found, lengths, np.diff(np.cumsum(used.sum(axis=1))[last], prepend=0)
+
+
+def min_hashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """For consecutive groups of hashes, ``count`` values that two groups share the likelier the more hashes they share.
+
+    Each is the smallest hash of the group in another order.  Features of
+    under nine letters come last in all orders: they are in too many lines.
+    """
+    if not len(sizes):
+        return np.zeros((0, count), np.int32)
+    starts = np.cumsum(sizes) - sizes
+    late = (lengths < 9).astype(np.uint32) << np.uint32(31)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    found = []
+    for number in range(1, count + 1):
+        order = short * np.uint32(_FACTOR * (2 * number + 1) >> 7 & 0xFFFFFFFF | 1)
+        found.append(np.minimum.reduceat(order >> np.uint32(1) | late, starts))
+    return np.stack(found, axis=1).view(np.int32)
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether 1 - edits / longer length is at least ``least``, for two different texts."""
     longer = max(len(a), len(b))

@@ -100,3 +100,24 @@ def test_word_hashes_depend_on_the_word_alone():
     assert [row.tobytes() for row in word_hashes(words, block=3)] == alone
     assert len(set(alone)) == len(set(words))
     assert word_hashes([]).shape == (0, 8)
+
+
+def test_similar_lines_are_found_with_the_usual_settings(spark):
+    """Made-up lines of 5 to 80 words, each again with one word in twelve changed, removed or added."""
+    draw = random.Random(5)
+    known = ["".join(draw.choices("abcdefghij", k=draw.randint(2, 10))) for _ in range(3000)]
+    pairs = []
+    while len(pairs) < 300:
+        words = draw.choices(known, k=draw.randint(5, 80))
+        other = list(words)
+        for _ in range(max(1, len(words) // 12)):
+            at = draw.randrange(len(other))
+            other[at:at + 1] = draw.choice([[], [draw.choice(known)], [other[at], draw.choice(known)]])
+        a, b = " ".join(words), " ".join(other)
+        if len(other) >= 5 and a != b and similar(a, b, 0.8):
+            pairs.append((a, b))
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(a for pair in pairs for a in pair)],
+                                 "doc_id long, text string")
+    left = {r.doc_id for r in lines.drop_repeated_lines(docs).collect()}
+    assert left >= set(range(0, 600, 2))
+    assert len(left) <= 300 + 9  # at most 3 % are missed
