@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ TEMPLATES = {
 # Words of a match that counts towards a template, and the share of a template that names it.
 MIN_MATCH = 3
 MIN_COVERAGE = 0.8
+# Words of a whole licence text that are reported however long the text is, and the most changed words in a row.
+MIN_PART = 20
+MAX_GAP = 10
 
 _TO_WORDS = bytes(i if i >= 128 or chr(i).isdigit() or 97 <= i <= 122 else i + 32 if 65 <= i <= 90 else 32
                   for i in range(256))
@@ -48,14 +53,14 @@ class SuffixAutomaton:
     def __init__(self, texts: list[list[bytes]]):
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.places: list[dict[int, int]] = [{}]  # text to the end of a first occurrence
+        self.places: list[dict[int, int]] = [{}]  # text to the ends of all occurrences
         for number, text in enumerate(texts):
             last = 0
             for place, word in enumerate(text):
                 last = self._extend(last, word)
                 state = last
-                while state > 0 and number not in self.places[state]:
-                    self.places[state][number] = place + 1
+                while state > 0:
+                    self.places[state].setdefault(number, []).append(place + 1)
                     state = self.link[state]
 
     def _add(self, length: int, step: dict, link: int, places: dict) -> int:
@@ -69,7 +74,8 @@ class SuffixAutomaton:
         """The state of runs ending in ``word`` after ``state``, apart from longer ones in ``target``."""
         if self.length[target] == self.length[state] + 1:
             return target
-        copy = self._add(self.length[state] + 1, dict(self.step[target]), self.link[target], dict(self.places[target]))
+        copy = self._add(self.length[state] + 1, dict(self.step[target]), self.link[target],
+                         {number: list(ends) for number, ends in self.places[target].items()})
         self.link[target] = copy
         while state >= 0 and self.step[state].get(word) == target:
             self.step[state][word] = copy
@@ -103,10 +109,18 @@ class SuffixAutomaton:
             yield place, state, size
 
 
+def license_texts() -> dict[str, str]:
+    """The bundled licences in full, by label."""
+    return {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
 class LicenseScanner:
-    """Finds phrases and templates in texts."""
+    """Finds phrases, templates and parts of whole licences in texts."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], whole: dict[str, str] | None = None):
+        # Apart from the templates: a longer match in a whole licence would hide that of a template.
+        self.whole = [(label, words(text.encode())) for label, text in (whole or {}).items()]
+        self.whole_automaton = SuffixAutomaton([text for _, text in self.whole])
         self.labels = [*phrases.values(), *templates]
         texts = [words(t.encode()) for t in (*phrases, *templates.values())]
         self.sizes, self.n_phrases = [len(t) for t in texts], len(phrases)
@@ -116,7 +130,7 @@ class LicenseScanner:
         for state in range(len(self.automaton.step)):
             found, at = [], state
             while at > 0:
-                found += [p for p in range(self.n_phrases) if self.automaton.places[at].get(p) == self.sizes[p]
+                found += [p for p in range(self.n_phrases) if self.sizes[p] in self.automaton.places[at].get(p, ())
                           and self.automaton.length[self.automaton.link[at]] < self.sizes[p] <= self.automaton.length[at]]
                 at = self.automaton.link[at]
             self.ends.append(found)
@@ -124,19 +138,48 @@ class LicenseScanner:
     def scan(self, text: bytes) -> tuple[int, list[tuple[str, int, int, float]]]:
         """Number of words, and (label, start, stop, coverage) of phrases and templates."""
         own = words(text)
-        spans, long = [], []
-        last = None
-        for place, state, size in self.automaton.matches(own):
-            spans += [(self.labels[p], place + 1 - self.sizes[p], place + 1, 1.0)
-                      for p in self.ends[state] if self.sizes[p] <= size]
-            if last and (place != last[0] + 1 or size != last[2] + 1) and last[2] >= MIN_MATCH:
-                long.append(last)  # it could not be extended
-            last = place, state, size
-        if last and last[2] >= MIN_MATCH:
-            long.append(last)
-        return len(own), spans + self._chains(long)
-
-    def _chains(self, long: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        matches = list(self.automaton.matches(own))
+        spans = [(self.labels[p], place + 1 - self.sizes[p], place + 1, 1.0)
+                 for place, state, size in matches for p in self.ends[state] if self.sizes[p] <= size]
+        spans += self._chains(_longest(matches))
+        parts = self._parts(_longest(self.whole_automaton.matches(own)))
+        return len(own), spans + [p for p in parts if not any(
+            s[0] == p[0] and s[1] <= p[1] and p[2] <= s[2] for s in spans)]
+
+    def _parts(self, long: Iterator[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        """Parts of whole licences: matches with at most ``MAX_GAP`` other words between them, here and there."""
+        chains: dict[tuple[int, int], tuple[int, int, int]] = {}  # licence and place in it: first word, last word, covered
+        found = []
+
+        def close(before: int) -> None:
+            for key in [k for k, chain in chains.items() if chain[1] < before]:
+                start, stop, covered = chains.pop(key)
+                if covered >= min(MIN_PART, MIN_COVERAGE * len(self.whole[key[0]][1])) and 2 * covered >= stop - start:
+                    found.append((key[0], start, stop, covered))
+
+        for place, state, size in long:
+            start, stop = place + 1 - size, place + 1
+            close(start - MAX_GAP)
+            new = {}
+            for number, ends in self.whole_automaton.places[state].items():
+                for end in ends:
+                    best = start, stop, size
+                    for at in range(end - size - MAX_GAP, end):
+                        chain = chains.get((number, at))
+                        if chain:
+                            more = min(size, stop - chain[1], end - at)  # a match may begin inside the one before
+                            if chain[2] + more > best[2]:
+                                best = chain[0], stop, chain[2] + more
+                    new[number, end] = best
+            chains.update(new)
+        close(1 << 62)
+        spans: list[tuple[int, int, int, int]] = []
+        for span in sorted(found, key=lambda s: (-s[3], s)):  # of overlapping parts of a licence, the one that covers most
+            if not any(s[0] == span[0] and s[1] < span[2] and span[1] < s[2] for s in spans):
+                spans.append(span)
+        return [(self.whole[n][0], start, stop, covered / len(self.whole[n][1])) for n, start, stop, covered in sorted(spans)]
+
+    def _chains(self, long: Iterator[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
         """Joins matches that follow each other in the text and in a template."""
         chains: dict[int, list[int]] = {}  # template: first word, last word, place in the template, words covered
         found = []
@@ -147,10 +190,11 @@ class LicenseScanner:
                 found.append((self.labels[number], start, stop, covered / self.sizes[number]))
 
         for place, state, size in long:
-            for number, end in self.automaton.places[state].items():
+            for number, ends in self.automaton.places[state].items():
                 if number < self.n_phrases:
                     continue
                 chain = chains.get(number)
+                end = next((e for e in ends if chain and e - size >= chain[2]), ends[0])
                 start = place + 1 - size
                 if chain and (end - size < chain[2] or start < chain[1] or start > chain[1] + self.sizes[number]):
                     close(number)
@@ -164,23 +208,43 @@ class LicenseScanner:
         return found
 
 
+def _longest(matches: Iterator[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """The matches of at least ``MIN_MATCH`` words that the next word does not extend."""
+    last = None
+    for match in matches:
+        if last and (match[0] != last[0] + 1 or match[2] != last[2] + 1) and last[2] >= MIN_MATCH:
+            yield last
+        last = match
+    if last and last[2] >= MIN_MATCH:
+        yield last
+
+
+@cache
+def _scanner(*named: tuple[tuple[str, str], ...]) -> LicenseScanner:
+    """A scanner that later tasks of the same worker use again."""
+    return LicenseScanner(*map(dict, named))
+
+
 def license_spans(docs: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: dict[str, str] | None = None, whole: dict[str, str] | None = None) -> DataFrame:
     """Documents (doc_id, text) to doc_id, n_words and spans (label, start, stop, coverage) of word places.
 
     Every place of a phrase is a span of coverage 1.  Words of a document
     are streamed through an automaton of all templates, which gives the
     longest match that ends at each; matches of at least three words that
     keep a template's order are chained, and a chain that covers 80 % of a
-    template is a span.  Null and empty texts have no words.
+    template is a span.  Of whole licences, every part of at least twenty
+    words is a span, unless a template of the same label covers it; its
+    coverage is the share of the licence.  Null and empty texts have no words.
     """
     phrases = PHRASES if phrases is None else phrases
     templates = TEMPLATES if templates is None else templates
+    named = tuple(tuple(x.items()) for x in (phrases, templates, license_texts() if whole is None else whole))
     kind = docs.schema["doc_id"].dataType.simpleString()
     span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("coverage", pa.float64())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates)
+        scanner = _scanner(*named)
         for batch in slices(batches):
             found = [scanner.scan(text) for text in utf8(batch)]
             spans = [[dict(zip(("label", "start", "stop", "coverage"), s)) for s in some] for _, some in found]

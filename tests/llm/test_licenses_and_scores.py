@@ -39,6 +39,21 @@ def test_notices_with_small_changes(spark):
     assert 0.8 <= found[1].spans[0].coverage < 1 and found[1].spans[0].start == 1
 
 
+def test_parts_of_whole_licences():
+    """The later half of each licence, one word in fifty changed, between made-up words."""
+    texts = licenses.license_texts()
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES, texts)
+    for label, text in texts.items():
+        own = licenses.words(text.encode())
+        part = [b"zzz" if i % 50 == 49 else word for i, word in enumerate(own[len(own) // 2:])]
+        spans = [s for s in scanner.scan(b" ".join([b"xx yy"] * 9 + part + [b"xx"] * 9))[1] if s[0] == label]
+        assert max(s[2] - s[1] for s in spans) >= 0.9 * len(part), label
+        assert 0.4 < max(s[3] for s in spans) <= 0.5 + 1 / len(own) or label in licenses.TEMPLATES, label
+    notice = (b"you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+              b"the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    assert "gpl-3.0" in {s[0] for s in scanner.scan(notice)[1]}
+
+
 def test_held_out_texts_score_by_their_kind(spark):
     """Made-up texts of two kinds; only half of the wanted kind is marked."""
     draw = random.Random(3)
