@@ -3,74 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.rows import free_name, slices, stored, utf8
+from lodestar.llm.words import word_hashes
 from lodestar.sources.tables import read_table
 
-# The shared vocabulary: words by hash, and counts of word pairs by hash; 37 MB for both models.
-WORD_BITS = 18
-PAIR_BITS = 21
 # Counts that the next shorter context weighs as much as.
 PRIOR = 20.0
 # Up to so many labelled ids are broadcast (some 50 MB); more are joined by a shuffle.
 MOST_BROADCAST_IDS = 2_000_000
-_PART = 1 << 14
-_SIZE = (1 << WORD_BITS) + (1 << PAIR_BITS)
-
-
-def _slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of the texts: place of the word, of its pair with the word before, and the row."""
-    lists = [text.lower().split() for text in texts]
-    sizes = np.array([len(x) for x in lists], np.int64)
-    hashes = np.fromiter((h for x in lists for h in map(crc32, x)), np.uint64, int(sizes.sum()))
-    before = np.roll(hashes, 1)
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0  # the beginning of a text
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) + hashes) * np.uint64(0xD6E8FEB86659FD93)
-    pairs = (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS)
-    return (hashes & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64), pairs, np.repeat(np.arange(len(texts)), sizes)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task's documents in parts of the tables, for wanted ones and for all."""
-    counts = np.zeros((2, _SIZE), np.int64)
+    """The distinct word pairs of each document with their counts; a text's first word comes after 0."""
     for batch in slices(batches, most=8_000_000):
-        words, pairs, rows = _slots(utf8(batch))
-        wanted = np.array(batch.column("wanted").to_pylist(), bool)[rows]
-        for model, some in ((0, wanted), (1, slice(None))):
-            counts[model] += np.bincount(np.concatenate([words[some], pairs[some]]), minlength=_SIZE)
-    yield from _parts(dict(enumerate(counts.reshape(2, -1, _PART).swapaxes(0, 1))))
-
-
-def _parts(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(parts), pa.int32()), pa.array([p.astype("<i8").tobytes() for p in parts.values()], pa.binary())],
-        ["part", "counts"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums equal parts one by one; a task holds one table for each of its parts."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-            new = np.frombuffer(counts.as_buffer(), "<i8").reshape(2, _PART)
-            total[part] = total[part] + new if part in total else new.copy()
-    yield from _parts(total)
-
-
-def _losses(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, counts: np.ndarray, scale: float) -> np.ndarray:
-    """Negative log-likelihood of each word after the one before it."""
-    single = counts[:1 << WORD_BITS]
-    all_words = single.sum() * scale
-    alone = (single[words] * scale + PRIOR / (1 << WORD_BITS)) / (all_words + PRIOR)
-    before = np.where(first, 0, np.roll(single[words], 1) * scale)
-    after = np.where(first, alone * PRIOR, counts[pairs] * scale + PRIOR * alone)
-    return -np.log(np.minimum(1.0, after / (before + PRIOR)))
+        lists = [text.lower().split() for text in utf8(batch)]
+        sizes = np.array([len(x) for x in lists], np.int64)
+        words = word_hashes(list(chain.from_iterable(lists))).view(np.int64).ravel()
+        before = np.roll(words, 1)
+        before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+        rows = np.repeat(np.arange(len(lists)), sizes)
+        order = np.lexsort((before, words, rows))
+        words, before, rows = words[order], before[order], rows[order]
+        new = np.ones(len(words), bool)
+        new[1:] = (np.diff(rows) != 0) | (words[1:] != words[:-1]) | (before[1:] != before[:-1])
+        starts = np.flatnonzero(new)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(rows[starts], minlength=len(lists)))]).astype(np.int32)
+        counts = np.diff(starts, append=len(words))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("number", "doc_id", "wanted")), pa.array(sizes),
+             *(pa.ListArray.from_arrays(ends, x) for x in (before[starts], words[starts], counts))],
+            ["number", "doc_id", "wanted", "n_words", "before", "word", "n"])
+
+
+def _loss(pair: Column, word: Column, before: Column, total: float, vocabulary: int, scale: float) -> Column:
+    """Negative log-likelihood of a word after the one before it; at the beginning of a text ``before`` is null."""
+    alone = (word * scale + PRIOR / vocabulary) / (total * scale + PRIOR)
+    after = F.when(before.isNull(), alone).otherwise((pair * scale + alone * PRIOR) / (before * scale + PRIOR))
+    return -F.log(F.least(F.lit(1.0), after))
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
@@ -78,40 +54,36 @@ def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
 
     ``wanted`` names a boolean column that marks the documents of the target
     model; the background model counts all documents.  Both are word-pair
-    models over one hashed vocabulary with the same smoothing, and the
-    background counts are scaled to the target's total, so that the models
-    differ in their texts alone.  Losses are nats per word; ``score`` is
-    background minus target loss, positive for texts like the wanted ones.
-    Every document is counted; the tables have a fixed size, so words share
-    places as a corpus grows.  Texts without words have null losses.
+    models over one vocabulary with the same smoothing, and the background
+    counts are scaled to the target's total, so that the models differ in
+    their texts alone.  Losses are nats per word; ``score`` is background
+    minus target loss, positive for texts like the wanted ones.  Every word
+    and pair has a count of its own, in tables that grow with the corpus.
+    Texts without words have null losses.
     """
-    spark = docs.sparkSession
-    marked = docs.select("text", F.coalesce(F.col(wanted), F.lit(False)).alias("wanted"))
-    schema = "part int, counts binary"
-    counts = stored(marked.mapInArrow(_count, schema).repartition("part").mapInArrow(_add, schema), "word-counts")
-    tables = np.zeros((_SIZE // _PART, 2, _PART), np.float32)
-    for row in counts.toLocalIterator():  # a fixed number of rows
-        tables[row["part"]] = np.frombuffer(row["counts"], "<i8").reshape(2, _PART)
-    tables = tables.swapaxes(0, 1).reshape(2, _SIZE)
-    totals = tables[:, :1 << WORD_BITS].sum(axis=1, dtype=np.float64)
-    scale = float(totals[0] / totals[1]) if totals.all() else 1.0
-    shared = spark.sparkContext.broadcast(tables)
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=8_000_000):
-            words, pairs, rows = _slots(utf8(batch))
-            first = np.diff(rows, prepend=-1) != 0
-            sizes = np.bincount(rows, minlength=batch.num_rows)
-            target, background = (
-                np.bincount(rows, _losses(words, pairs, first, shared.value[model], factor), batch.num_rows)
-                / np.maximum(sizes, 1) for model, factor in ((0, 1.0), (1, scale)))
-            columns = [pa.array(x, pa.float64(), mask=sizes == 0) for x in (target, background, background - target)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), *columns],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    marked = docs.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text",
+                         F.coalesce(F.col(wanted), F.lit(False)).alias("wanted"))
+    texts = stored(marked.mapInArrow(
+        _count, f"number long, doc_id {kind}, wanted boolean, n_words long, before array<long>, word array<long>, "
+                "n array<long>"), "text-pairs")
+    pairs = texts.select("number", "wanted", F.inline(F.arrays_zip("before", "word", "n")))
+    sums = F.sum(F.when(F.col("wanted"), F.col("n")).otherwise(0)).alias("target"), F.sum("n").alias("background")
+    counts = stored(pairs.groupBy("before", "word").agg(*sums), "pair-counts")
+    models = "target", "background"
+    words = stored(counts.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in models)), "word-counts")
+    size, *totals = words.agg(F.count("*"), *(F.sum(f"{m}_word") for m in models)).first()
+    totals = [float(t or 0) for t in totals]
+    scales = 1.0, totals[0] / totals[1] if all(totals) else 1.0
+    earlier = words.select(F.col("word").alias("before"), *(F.col(f"{m}_word").alias(f"{m}_before") for m in models))
+    losses = stored(counts.join(words, "word").join(earlier, "before", "left").select("before", "word", *(
+        _loss(F.col(m), F.col(f"{m}_word"), F.col(f"{m}_before"), total, max(size, 1), scale).alias(f"{m}_loss")
+        for m, total, scale in zip(models, totals, scales))), "pair-losses")
+    found = pairs.join(losses, ["before", "word"]).groupBy("number").agg(
+        *(F.sum(F.col("n") * F.col(f"{m}_loss")).alias(f"{m}_loss") for m in models))
+    mean = [(F.col(f"{m}_loss") / F.col("n_words")).alias(f"{m}_loss") for m in models]
+    return (texts.select("number", "doc_id", "n_words").join(found, "number", "left").select("doc_id", "n_words", *mean)
+            .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,15 @@ def test_held_out_texts_score_by_their_kind(spark):
     assert min(scores[i] for i in range(2, 400, 4)) > max(scores[i] for i in range(1, 400, 2))
 
 
+def test_words_do_not_share_counts(spark):
+    """Made-up texts without a common word: all marked ones are equally likely, and so are all others."""
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(1500)), i % 2 == 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(8)
+    found = lm_score.cross_entropy_difference(docs, "good").collect()
+    assert len(found) == 300
+    assert len({(r.doc_id % 2, round(r.target_loss, 9), round(r.background_loss, 9)) for r in found}) == 2
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, good boolean")
     assert lm_score.cross_entropy_difference(docs, "good").count() == 0
