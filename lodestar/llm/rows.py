@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,3 +49,34 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         step = max(1, most // average)
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+def hashed_lists(rows: DataFrame, key: str, order: list[str], item: Column, separator: str) -> DataFrame:
+    """One row (key, sha256) for each key: the hash of its items, joined in order.
+
+    Items pass one by one, so a list of any length takes little memory; null
+    items are empty.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = (row for batch in slices(batches, "item")
+                 for row in zip(batch.column("key").to_pylist(), utf8(batch, "item")))
+        between = separator.encode()
+
+        def hashes() -> Iterator[tuple]:
+            for value, members in groupby(items, key=lambda row: row[0]):
+                digest = hashlib.sha256(next(members)[1])
+                for _, one in members:
+                    digest.update(between)
+                    digest.update(one)
+                yield value, digest.hexdigest()
+
+        found = hashes()
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*some)], ["key", "sha256"])
+
+    kind = rows.schema[key].dataType.simpleString()
+    places = [f"order{i}" for i in range(len(order))]
+    return (rows.select(F.col(key).alias("key"), *(F.col(c).alias(p) for c, p in zip(order, places)),
+                        item.cast("string").alias("item"))
+            .repartition("key").sortWithinPartitions("key", *places).select("key", "item")
+            .mapInArrow(work, f"key {kind}, sha256 string").withColumnRenamed("key", key))
