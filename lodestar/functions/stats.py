@@ -8,7 +8,7 @@ need this package installed.
 """
 
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +118,18 @@ def chi2_p_1df(x: Column) -> Column:
 def student_t_p_two_sided(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student's t with ``df`` (possibly fractional) degrees of freedom."""
     return _student_t_two_sided_udf()(t, df)
+
+
+def holm_adjusted(tests: DataFrame, p_value: str, name: str) -> DataFrame:
+    """Adds p-values corrected for testing several hypotheses, by Holm's step-down method.
+
+    The smallest of m p-values is multiplied by m, the next by m - 1 and so
+    on; none ends below one before it or above 1.  A NULL p-value is no test:
+    it stays NULL and does not count.  ``tests`` has a row per hypothesis,
+    which are few.
+    """
+    order = Window.orderBy(F.col(p_value).asc_nulls_last())
+    left = F.count(p_value).over(Window.partitionBy()) - F.row_number().over(order) + 1
+    raised = tests.withColumn(name, F.least(F.lit(1.0), F.when(F.col(p_value).isNotNull(), F.col(p_value) * left)))
+    return raised.withColumn(name, F.when(F.col(p_value).isNotNull(), F.max(name).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))

@@ -136,3 +136,24 @@ SELECT p.partner_id, e.name, e.category, orders_m2, orders_m1, orders_m0, revenu
        CASE WHEN revenue_m2 <> 0 THEN CAST(revenue_m2 - revenue_m0 AS DOUBLE) / CAST(revenue_m2 AS DOUBLE) END AS drop_share
 FROM p LEFT JOIN eateries e ON e.venue_id = p.partner_id
 WHERE orders_m2 > orders_m1 AND orders_m1 > orders_m0"""
+
+DELIVERY_DISH_PAIRS_SQL = f"""
+WITH {_CURRENT},
+d AS (SELECT DISTINCT order_id, unnest(dishes) AS dish FROM dl),
+o AS (SELECT * FROM d WHERE dish <> ''),
+n AS (SELECT dish, count(*) AS n FROM o GROUP BY 1),
+p AS (SELECT a.dish AS dish_a, b.dish AS dish_b, count(*) AS orders FROM o a JOIN o b USING (order_id)
+      WHERE a.dish < b.dish GROUP BY ALL),
+t AS (SELECT count(*) AS t FROM dl)
+SELECT p.*, orders / t AS support, orders / a.n AS confidence_ab, orders / b.n AS confidence_ba,
+       (orders / a.n) / (b.n / t) AS lift
+FROM p JOIN n a ON a.dish = dish_a JOIN n b ON b.dish = dish_b, t"""
+
+DELIVERY_CUSTOMER_RFM_SQL = f"""
+WITH {_CURRENT},
+c AS (SELECT user_id, CAST(date_diff('day', CAST(max(created_at) AS DATE), DATE '2021-06-30') AS INTEGER) AS recency_days,
+             count(*) AS orders, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS spend FROM dl GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS r,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS f,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS m
+FROM c"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import assign_arm, hash_bucket
-from lodestar.functions.stats import Z_80, Z_975, chi2_p_1df, normal_p_two_sided, student_t_p_two_sided
+from lodestar.functions.stats import Z_80, Z_975, chi2_p_1df, holm_adjusted, normal_p_two_sided, student_t_p_two_sided
 from lodestar.operators.cohorts import age_spine, fill_spine
 from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import period_conversion
@@ -252,22 +252,30 @@ def mean_readout_from(units: DataFrame, metric: DataFrame, segment: str = "devic
     unit without a metric row has y = 0.
     """
     y = units.join(metric, "user_id", "left").withColumn("y", F.coalesce(F.col("y").cast("double"), F.lit(0.0)))
-    # Both arms in one aggregation (conditional aggregates), so the units and the metric are
-    # computed once, not once per arm; the grouping id tells the 'all' row from a NULL segment.
-    arm_aggs = []
-    for arm in ("a", "b"):
-        value = F.when(F.col("grp") == F.lit(arm.upper()), F.col("y"))
-        arm_aggs += [F.count(value).alias(f"n_{arm}"), F.avg(value).alias(f"mean_{arm}"),
-                     F.var_samp(value).alias(f"var_{arm}")]
-    per = y.groupingSets([[segment], []], segment).agg(F.grouping_id().alias("_gid"), *arm_aggs)
-    both = per.select(F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col(segment)).alias("segment"),
-                      "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b")
+    # The grouping id tells the 'all' row from a NULL segment.
+    per = y.groupingSets([[segment], []], segment).agg(F.grouping_id().alias("_gid"), *arm_moments("y"))
+    both = per.select(F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col(segment)).alias("segment"), *ARM_MOMENTS)
+    return with_welch_test(both, "segment")
+
+
+ARM_MOMENTS = ("n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b")
+
+
+def arm_moments(metric: str) -> list[F.Column]:
+    """``ARM_MOMENTS`` of a metric: both arms in one aggregation, so units and metric are computed once."""
+    arms = [F.when(F.col("grp") == arm, F.col(metric)) for arm in "AB"]
+    found = [measure(arm) for measure in (F.count, F.avg, F.var_samp) for arm in arms]
+    return [value.alias(name) for value, name in zip(found, ARM_MOMENTS)]
+
+
+def with_welch_test(both: DataFrame, *keys: str) -> DataFrame:
+    """``ARM_MOMENTS`` rows to Welch's t-test of B against A; without a valid test t, df and p_value are NULL."""
     sa, sb = F.col("var_a") / F.col("n_a"), F.col("var_b") / F.col("n_b")
     valid = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ~((F.col("var_a") == 0) & (F.col("var_b") == 0))
     diff = F.col("mean_b") - F.col("mean_a")
     t = F.when(valid, diff / F.sqrt(sa + sb))
     df = F.when(valid, F.pow(sa + sb, 2) / (F.pow(sa, 2) / (F.col("n_a") - 1) + F.pow(sb, 2) / (F.col("n_b") - 1)))
-    out = both.select("segment", "n_a", "n_b", "mean_a", "mean_b", diff.alias("diff"), t.alias("t"), df.alias("df"))
+    out = both.select(*keys, "n_a", "n_b", "mean_a", "mean_b", diff.alias("diff"), t.alias("t"), df.alias("df"))
     return out.withColumn("p_value", student_t_p_two_sided(F.col("t"), F.col("df")))
 
 
@@ -279,6 +287,40 @@ def feed_ab_mean_readout(spark: SparkSession, tables: str) -> DataFrame:
     return mean_readout_from(test_units(events), views)
 
 
+def ab_report_from(events: DataFrame, test_start: dt.datetime = TEST_START, alpha: float = 0.05,
+                   alpha_srm: float = 0.001) -> DataFrame:
+    """Verdict per metric of the test: four user metrics, B against A, corrected for testing several.
+
+    ``events`` may hold redelivered events.  A metric without a valid test,
+    or whose adjusted p-value is not below ``alpha``, is unclear; where the
+    groups are not split as planned, every metric is invalid.
+    """
+    kinds = {"views": ["view"], "reactions": ["like", "share", "comment"], "shares": ["share"]}
+    during = distinct_events(events.filter(F.col("ts") >= F.lit(test_start)).select("event_id", "user_id", "event", "ts"))
+    per_day = during.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        *(F.count_if(F.col("event").isin(of)).alias(name) for name, of in kinds.items()))
+    per_user = per_day.groupBy("user_id").agg(
+        F.sum("views").alias("views"), F.sum("reactions").alias("reactions"), F.count("*").alias("active_days"),
+        F.max((F.col("shares") > 0).cast("int")).alias("sharer"))
+    metrics = "views", "reactions", "active_days", "sharer"
+    users = test_units(events).join(per_user, "user_id", "left").select(
+        "grp", *(F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in metrics))
+    figures = users.agg(*(F.struct(*arm_moments(m)).alias(m) for m in metrics))
+    by_metric = F.create_map(*(x for m in metrics for x in (F.lit(m), F.col(m))))
+    rows = figures.select(F.explode(by_metric).alias("metric", "figures")).select("metric", "figures.*")
+    tested = holm_adjusted(with_welch_test(rows, "metric"), "p_value", "p_holm")
+    split = ab_validity_from(events).select(F.coalesce(F.col("p_value") >= alpha_srm, F.lit(False)).alias("split_ok"))
+    verdict = (F.when(~F.col("split_ok"), "invalid").when(F.coalesce(F.col("p_holm") >= alpha, F.lit(True)), "unclear")
+               .when(F.col("diff") > 0, "better").otherwise("worse"))
+    return with_scalars(tested, split).select("metric", "n_a", "n_b", "mean_a", "mean_b", "diff", "p_value", "p_holm",
+                                              "split_ok", verdict.alias("verdict"))
+
+
+def feed_ab_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Full report of the recsys_v2 test: split, four metrics and a verdict for each."""
+    return ab_report_from(_raw(spark, tables))
+
+
 def retention_by_group_from(events: DataFrame, horizon: int = RETENTION_DAYS, log_end: dt.date = LOG_END,
                             test_name: str = TEST_NAME) -> DataFrame:
     """Day-N return rate of test users per group, counted from each user's first test day.

@@ -7,6 +7,9 @@ job first makes them distinct by that id.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from lodestar.operators.ranking import global_rank
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
+# What the purchase log covers.
+LOG_START, LOG_END = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)
+
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.dropDuplicates(["transaction_id"])
@@ -26,6 +32,32 @@ def _paid(purchases: DataFrame) -> F.Column:
     return F.col("amount") > 0
 
 
+def first_purchase_delay_from(accounts: DataFrame, players: DataFrame, purchases: DataFrame,
+                              log_start: dt.datetime = LOG_START, log_end: dt.datetime = LOG_END,
+                              horizons: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """Per race and horizon in days: share of players who paid for something within it after registration.
+
+    A player counts for a horizon only if the purchase log covers all of it,
+    so those who registered late are missing from both counts.
+    """
+    entered = accounts.where(F.col("registered_at") >= F.lit(log_start)).select("player_id", "registered_at")
+    entered = entered.join(players.select("player_id", "race"), "player_id")
+    paid = purchases.where(_paid(purchases)).select("player_id", "ts")
+    first = (paid.join(entered, "player_id").where("ts >= registered_at").groupBy("player_id").agg(F.min("ts").alias("ts")))
+    days = F.explode(F.array(*map(F.lit, horizons))).alias("days")
+    until = F.col("registered_at") + F.make_dt_interval("days")
+    seen = until <= F.lit(log_end)
+    counts = (entered.join(first, "player_id", "left").select("race", "registered_at", "ts", days).groupBy("race", "days")
+              .agg(F.count_if(seen).alias("players"), F.count_if(seen & (F.col("ts") <= until)).alias("buyers")))
+    return counts.withColumn("share", F.try_divide("buyers", "players"))
+
+
+def forest_first_purchase_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """How soon new players make their first paid purchase, per race."""
+    return first_purchase_delay_from(*(read_table(spark, tables, f"forest_{name}")
+                                       for name in ("accounts", "players", "purchases")))
+
+
 def player_spend(purchases: DataFrame) -> DataFrame:
     """Per player with purchases: paid purchases, their amount and zero-amount purchases."""
     return purchases.groupBy("player_id").agg(

@@ -63,3 +63,14 @@ SELECT p.player_id, p.payer AS payer_flag, coalesce(s.paid_purchases, 0) AS paid
        coalesce(s.spend, 0) AS spend
 FROM forest_players p LEFT JOIN s USING (player_id)
 WHERE p.payer <> CASE WHEN coalesce(s.paid_purchases, 0) > 0 THEN 1 ELSE 0 END"""
+
+FOREST_FIRST_PURCHASE_DELAY_SQL = """
+WITH e AS (SELECT a.player_id, a.registered_at, p.race FROM forest_accounts a JOIN forest_players p USING (player_id)
+           WHERE a.registered_at >= TIMESTAMP '2022-01-01'),
+f AS (SELECT e.player_id, min(ts) AS ts FROM e JOIN forest_purchases USING (player_id)
+      WHERE amount > 0 AND ts >= registered_at GROUP BY 1),
+h AS (SELECT race, registered_at, ts, unnest([1, 7, 30, 90]) AS days FROM e LEFT JOIN f USING (player_id)),
+c AS (SELECT race, days, count(*) FILTER (WHERE registered_at + to_days(days) <= TIMESTAMP '2023-01-01') AS players,
+             count(*) FILTER (WHERE registered_at + to_days(days) <= TIMESTAMP '2023-01-01'
+                              AND ts <= registered_at + to_days(days)) AS buyers FROM h GROUP BY ALL)
+SELECT *, CASE WHEN players > 0 THEN buyers / players END AS share FROM c"""

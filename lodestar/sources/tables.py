@@ -63,6 +63,18 @@ SCHEMAS: dict[str, T.StructType] = {
     "forest_purchases": _schema(
         ("transaction_id", T.LongType()), ("player_id", T.LongType()), ("ts", _TS),
         ("item_code", T.IntegerType()), ("amount", T.DoubleType()), ("seller_id", T.StringType())),
+    "forest_accounts": _schema(
+        ("player_id", T.LongType()), ("registered_at", _TS), ("source", T.StringType())),
+    "talks": _schema(
+        ("talk_id", T.LongType()), ("title", T.StringType()), ("speaker", T.StringType()),
+        ("event", T.StringType()), ("published_at", _TS), ("tags", T.ArrayType(T.StringType())),
+        ("duration_s", T.IntegerType()), ("views", T.LongType()), ("comments", T.IntegerType())),
+    "match_players": _schema(
+        ("match_id", T.LongType()), ("started_at", _TS), ("duration_s", T.IntegerType()),
+        ("player_id", T.LongType()), ("side", T.StringType()), ("hero", T.StringType()),
+        ("won", T.BooleanType()), ("kills", T.IntegerType()), ("deaths", T.IntegerType())),
+    "labelled_vectors": _schema(
+        ("vector_id", T.LongType()), ("features", T.ArrayType(T.FloatType())), ("label", T.IntegerType())),
     "wells": _schema(
         ("well_id", T.LongType()), ("porosity", T.DoubleType()), ("permeability", T.DoubleType()),
         ("acoustic_impedance", T.DoubleType()), ("brittleness", T.DoubleType()),
