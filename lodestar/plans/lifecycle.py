@@ -182,8 +182,13 @@ def wells_train_run(spark: SparkSession, tables: str, root: str | None = None, l
 
 
 def stored_models(spark: SparkSession, root: str) -> DataFrame:
-    """Model versions recorded by ``train_pipeline`` (version, intercept, weights)."""
-    return spark.read.parquet(f"{root}/models").select("version", "intercept", "weights")
+    """Model versions of committed runs of ``train_pipeline`` (version, intercept, weights)."""
+    runs = [f"{root}/runs/run={run}" for run in list_dir(spark, f"{root}/_commits")]
+    if not runs:
+        return spark.createDataFrame([], "version int, intercept double, weights array<double>")
+    committed = spark.read.parquet(*runs).select("run_id", F.col("model_version").alias("version"))
+    return spark.read.parquet(f"{root}/models").join(committed, ["run_id", "version"]).select(
+        "version", "intercept", "weights")
 
 
 # ----------------------------------------------------------------- leaderboard
