@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import lower_trim
-from lodestar.operators.merge import CurrentStateTable
+from lodestar.operators.upsert import current_rows, upsert
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
 
@@ -25,14 +25,14 @@ def _reduce_loads(rows: DataFrame) -> DataFrame:
         (F.bool_or("restated") | (F.count_distinct("loaded_at") > 1)).alias("restated"))
 
 
-def cost_table(spark: SparkSession, root: str) -> CurrentStateTable:
-    """The current-state cost table stored at ``root``."""
-    return CurrentStateTable(spark, root, _prepare_loads, _reduce_loads)
+def merge_costs(loads: DataFrame, path: str) -> None:
+    """Merge spend loads into the current cost table at ``path``, in any batches and any order."""
+    upsert(_reduce_loads(_prepare_loads(loads)), path, ["dt", "channel"], _reduce_loads)
 
 
 def ad_costs_upsert(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
     """Merge the stored spend loads into the current cost table and return it."""
-    table = cost_table(spark, state_dir or work_path(spark, "ad_costs_current"))
-    table.merge(read_table(spark, tables, "ad_costs"))
-    return table.current().select(
+    path = state_dir or work_path(spark, "ad_costs_current")
+    merge_costs(read_table(spark, tables, "ad_costs"), path)
+    return current_rows(spark, path).select(
         "dt", "channel", "costs", F.col("loaded_at").cast("timestamp").alias("loaded_at"), "restated")

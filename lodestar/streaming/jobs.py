@@ -6,11 +6,10 @@ under ``state_dir``.  Calling a job again with the same ``state_dir``
 resumes from the checkpoint; the final tables do not depend on where a
 run was stopped.
 
-No job forgets: repeated rows are recognized against everything stored so
-far, not within a time window, so rows may arrive in any order and however
-late.  Each micro-batch is reduced to distinct rows and committed under its
-id to a current-state table, whose reduction is idempotent; a replayed batch
-or a repeated row changes nothing.  Counts are taken from that table.
+No job forgets: rows may arrive in any order and however late, because
+repeats are recognized against everything seen so far, in the stream's own
+state, not within a time window.  At scale that state belongs on disk
+(``spark.sql.streaming.stateStore.providerClass`` of RocksDB).
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import lower_trim
-from lodestar.operators.merge import CurrentStateTable
+from lodestar.operators.upsert import current_rows, upsert
 from lodestar.plans.app import MONITORING_ACCOUNT
-from lodestar.plans.delivery import finish_state, order_state_table
+from lodestar.plans.delivery import current_orders, merge_orders
 from lodestar.session import work_path
 from lodestar.sources.tables import stream_table, table_stream_path
 from lodestar.streaming.runner import run_available
@@ -37,22 +36,21 @@ FEED_COLUMNS = ["event_id", "user_id", "ts", "received_at", "event", "post_id",
                 "device", "event_day", "is_late", "clock_skew"]
 
 
-def _distinct(keys: list[str] | None = None):
-    """Keeps one row per key (the whole row by default)."""
-    return lambda rows: rows.dropDuplicates(keys)
-
-
-def _same(rows: DataFrame) -> DataFrame:
-    return rows
+def _counted(counts: DataFrame, keys: list[str], state_dir: str) -> DataFrame:
+    """Run a streaming aggregation and keep its latest counts in a table, which is returned.
 
+    The stream hands on each count as it rises, so the highest one is the
+    latest, and a batch that is handed on twice changes nothing.
+    """
+    spark, path = counts.sparkSession, f"{state_dir}/counts"
+    measures = [c for c in counts.columns if c not in keys]
 
-def _store_stream(stream: DataFrame, table: CurrentStateTable, state_dir: str) -> DataFrame:
-    """Merge everything available into ``table`` and return its rows."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.max(c).alias(c) for c in measures))
 
-    run_available(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
-    return table.current()
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(rows, path, keys, latest))
+    run_available(writer, f"{state_dir}/checkpoint")
+    return current_rows(spark, path)
 
 
 def with_feed_flags(events: DataFrame) -> DataFrame:
@@ -74,8 +72,10 @@ def feed_events_stream_ingest(spark: SparkSession, tables: str, state_dir: str |
     """
     state_dir = state_dir or work_path(spark, "feed_events_stream")
     events = _source(spark, tables, "feed_events", source, max_files)
-    table = CurrentStateTable(spark, f"{state_dir}/events", with_feed_flags, _distinct(["event_id"]))
-    return _store_stream(events, table, state_dir).select(*FEED_COLUMNS)
+    path = f"{state_dir}/events"
+    new = with_feed_flags(events.dropDuplicates(["event_id"]))
+    run_available(new.writeStream.format("parquet").option("path", path), f"{state_dir}/checkpoint")
+    return spark.read.parquet(path).select(*FEED_COLUMNS)
 
 
 # ------------------------------------------------------- feed daily groups
@@ -84,12 +84,13 @@ def feed_daily_group_stream(spark: SparkSession, tables: str, state_dir: str | N
                             source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per event day and test group: distinct events, users and views, including late events."""
     state_dir = state_dir or work_path(spark, "feed_daily_group_stream")
+    keys = ["event_day", "test_group", "user_id"]
     events = _source(spark, tables, "feed_events", source, max_files).select(
         "event_id", F.to_date("ts").alias("event_day"), F.upper(F.trim("test_group")).alias("test_group"), "user_id",
         (F.col("event") == "view").alias("is_view"))
-    table = CurrentStateTable(spark, f"{state_dir}/events", _same, _distinct(["event_id"]))
-    per_user = _store_stream(events, table, state_dir).groupBy("event_day", "test_group", "user_id").agg(
+    counts = events.dropDuplicates(["event_id"]).groupBy(*keys).agg(
         F.count("*").alias("events"), F.count_if("is_view").alias("views"))
+    per_user = _counted(counts, keys, state_dir)
     return per_user.groupBy("event_day", "test_group").agg(
         F.sum("events").alias("events"), F.count("*").alias("users"), F.sum("views").alias("views"))
 
@@ -105,10 +106,10 @@ def app_hourly_sessions_stream(spark: SparkSession, tables: str, state_dir: str
     state_dir = state_dir or work_path(spark, "app_hourly_sessions_stream")
     visits = _source(spark, tables, "app_visits", source, max_files).filter(
         F.col("user_id") != F.lit(MONITORING_ACCOUNT))
-    table = CurrentStateTable(spark, f"{state_dir}/sessions", _same, _distinct())
-    per_user = _store_stream(visits, table, state_dir).groupBy(
+    counts = visits.dropDuplicates().groupBy(
         F.date_trunc("hour", F.col("session_start").cast("timestamp")).alias("hour"),
         lower_trim("channel").alias("channel"), "user_id").agg(F.count("*").alias("sessions"))
+    per_user = _counted(counts, ["hour", "channel", "user_id"], state_dir)
     return per_user.groupBy("hour", "channel").agg(
         F.sum("sessions").alias("sessions"), F.count("*").alias("users"))
 
@@ -119,11 +120,12 @@ def delivery_orders_stream_merge(spark: SparkSession, tables: str, state_dir: st
                                  source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the current-state order table up to date from the change feed read as a stream.
 
-    Every micro-batch is reduced and committed under its batch id; the
-    reduction keeps the newest version per order, so a late, older version
-    never overwrites a newer one, and a replayed batch changes nothing.
+    Every micro-batch is merged into the table, which keeps the newest
+    version of an order; so a late, older version never overwrites a newer
+    one, and a batch that is merged twice changes nothing.
     """
     state_dir = state_dir or work_path(spark, "delivery_orders_stream")
     feed = _source(spark, tables, "delivery_orders", source, max_files)
-    table = order_state_table(spark, f"{state_dir}/orders")
-    return finish_state(_store_stream(feed, table, state_dir))
+    path = f"{state_dir}/orders"
+    run_available(feed.writeStream.foreachBatch(lambda rows, _: merge_orders(rows, path)), f"{state_dir}/checkpoint")
+    return current_orders(spark, path)

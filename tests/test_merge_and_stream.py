@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.plans.costs import cost_table
-from lodestar.plans.delivery import current_orders_from, finish_state, order_state_table
+from lodestar.operators.upsert import current_rows, upsert
+from lodestar.plans.costs import merge_costs
+from lodestar.plans.delivery import current_orders, current_orders_from, merge_orders
 from lodestar.sources.tables import read_table, table_path
-from lodestar.operators.merge import CurrentStateTable
 from lodestar.streaming.jobs import (app_hourly_sessions_stream, delivery_orders_stream_merge, feed_daily_group_stream,
                                      feed_events_stream_ingest)
 from tests.oracle import duck
@@ -24,21 +24,10 @@ def test_order_merge_any_batches_any_order_twice(spark, sf0001, scratch):
     feed = read_table(spark, sf0001, "delivery_orders")
     expected = _rows(current_orders_from(feed))
     parts = feed.randomSplit([0.3, 0.3, 0.4], seed=11)
-    table = order_state_table(spark, os.path.join(scratch, "orders"))
+    path = os.path.join(scratch, "orders")
     for part in (parts[2], parts[0], parts[1], parts[0]):     # shuffled order, one batch applied twice
-        table.merge(part)
-    assert _rows(finish_state(table.current())) == expected
-    table.compact()
-    table.merge(parts[1])
-    assert _rows(finish_state(table.current())) == expected
-
-
-def test_replayed_batch_id_changes_nothing(spark, sf0001, scratch):
-    feed = read_table(spark, sf0001, "delivery_orders")
-    table = order_state_table(spark, os.path.join(scratch, "orders"))
-    table.merge(feed, batch_id=0)
-    table.merge(feed, batch_id=0)
-    assert table.current().count() == feed.select("order_id").distinct().count()
+        merge_orders(part, path)
+    assert _rows(current_orders(spark, path)) == expected
 
 
 def test_late_older_version_never_overwrites(spark, scratch):
@@ -50,25 +39,23 @@ def test_late_older_version_never_overwrites(spark, scratch):
     t0, t1 = dt.datetime(2021, 1, 1, 10), dt.datetime(2021, 1, 1, 11)
     newer = spark.createDataFrame([(1, t1, "cancelled", 5, 7, "X", t0, None, Decimal("1.00"), 0.2, [" Борщ "], None)], schema)
     older = spark.createDataFrame([(1, t0, "created", 5, 7, "X", t0, Decimal("500.00"), Decimal("1.00"), 0.2, ["Борщ"], None)], schema)
-    table = order_state_table(spark, os.path.join(scratch, "orders"))
-    table.merge(newer)
-    table.merge(older)
-    row = finish_state(table.current()).first()
+    path = os.path.join(scratch, "orders")
+    merge_orders(newer, path)
+    merge_orders(older, path)
+    row = current_orders(spark, path).first()
     assert row["status"] == "cancelled" and row["amount"] == Decimal("500.00")
     assert row["first_seen"].hour == 10 and row["dishes"] == ["борщ"]
 
 
 def test_cost_upsert_order_independent(spark, sf0001, scratch):
     loads = read_table(spark, sf0001, "ad_costs")
-    one = cost_table(spark, os.path.join(scratch, "one"))
-    one.merge(loads)
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    merge_costs(loads, one)
     late, early = loads.filter(F.col("loaded_at") >= "2024-08-01"), loads.filter(F.col("loaded_at") < "2024-08-01")
-    many = cost_table(spark, os.path.join(scratch, "many"))
-    many.merge(late)
-    many.merge(early)
-    many.merge(early)
-    assert _rows(one.current()) == _rows(many.current())
-    assert one.current().filter("restated").count() > 0
+    for part in (late, early, early):
+        merge_costs(part, many)
+    assert _rows(current_rows(spark, one)) == _rows(current_rows(spark, many))
+    assert current_rows(spark, one).filter("restated").count() > 0
 
 
 def _land_in_chunks(spark, sf, name, folder, chunks, order_col):
@@ -137,11 +124,20 @@ def test_streams_keep_every_row_in_any_order(spark, sf0001, scratch, job, name,
     assert _rows(out) == _rows(job(spark, sf0001))
 
 
-def test_storage_stays_bounded_and_replays_change_nothing(spark, scratch):
-    root = os.path.join(scratch, "counts")
-    table = CurrentStateTable(spark, root, lambda r: r, lambda r: r.groupBy("k").agg(F.max("v").alias("v")), fan_in=4)
-    for i in range(40):
-        table.merge(spark.createDataFrame([(i % 5, i)], "k long, v long").coalesce(1), i)
-    table.merge(spark.createDataFrame([(0, 1)], "k long, v long"), 3)
-    assert sorted(map(tuple, table.current().collect())) == [(k, 35 + k) for k in range(5)]
-    assert len(os.listdir(os.path.join(root, "segments"))) <= 14
+def test_storage_stays_bounded_and_only_touched_buckets_are_written(spark, scratch):
+    path = os.path.join(scratch, "counts")
+
+    def merge(rows):
+        upsert(spark.createDataFrame(rows, "k long, v long"), path, ["k"], lambda r: r.groupBy("k").agg(F.max("v").alias("v")), 8)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    merge([(k, 0) for k in range(50)])
+    for i in range(12):
+        before = files()
+        merge([(i % 5, i), (i % 5, -1)])
+        assert len(files() - before) == 1 and len(files()) == len(before)
+    merge([(0, 1), (None, 7)])
+    assert sorted(map(tuple, current_rows(spark, path).where("k < 5").collect())) == [(0, 10), (1, 11), (2, 7), (3, 8), (4, 9)]
+    assert current_rows(spark, path).count() == 51
