@@ -1,4 +1,9 @@
-"""Language-model scoring: how much better a model of wanted texts predicts a document than one of all texts."""
+"""Language-model scoring: how much better a model of wanted texts predicts a document than one of all texts.
+
+Both models predict a word from the one before it.  A document's own words
+are taken out of the counts before it is scored, so that one which helped to
+build a model is judged like any other.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.rows import free_name, slices, stored, utf8
@@ -18,35 +23,147 @@ from lodestar.sources.tables import read_table
 PRIOR = 20.0
 # Up to so many labelled ids are broadcast (some 50 MB); more are joined by a shuffle.
 MOST_BROADCAST_IDS = 2_000_000
+# Words with a larger share of all words are dealt out by pair, not by word.
+FREQUENT = 1 / 500
+
+_START = np.uint64(0x5851F42D4C957F2D)  # stands before a text's first word
+_COLUMNS = ("word", "pair", "doc", "size", "n", "own", "context")
+_WANTED, _LEAD = 1, 2  # marks in the last bits of doc
+
 
+def _groups(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in sorted columns."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.flatnonzero(new)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct word pairs of each document with their counts; a text's first word comes after 0."""
+
+def word_entries(texts: list[bytes], wanted: np.ndarray) -> dict[str, np.ndarray]:
+    """Distinct word pairs of each text, sorted by word and text.
+
+    ``n`` counts the pair in its text, ``own`` the word, and ``context`` how
+    often another word follows it.  ``doc`` is the text's number, times four,
+    with marks for wanted texts and for the first pair of each word.
+    """
+    lists = [text.lower().split() for text in texts]
+    sizes = np.array([len(x) for x in lists], np.int64)
+    words = word_hashes(list(chain.from_iterable(lists))).view(np.uint64).ravel()
+    rows = np.repeat(np.arange(len(lists)), sizes)
+    ends = np.cumsum(sizes)[sizes > 0]
+    before = np.roll(words, 1)
+    before[np.append(0, ends[:-1])[:len(ends)]] = _START
+    pairs = (before * np.uint64(0x9E3779B97F4A7C15) + words) * np.uint64(0xC4CEB9FE1A85EC53)
+    pairs ^= pairs >> np.uint64(32)
+    last = np.zeros(len(words), np.int64)
+    last[ends - 1] = 1
+    order = np.lexsort((pairs, rows, words))
+    words, rows, pairs, last = words[order], rows[order], pairs[order], last[order]
+    if not len(words):
+        return dict.fromkeys(_COLUMNS, np.zeros(0, np.int64))
+    starts, lead = _groups(words, rows, pairs), _groups(words, rows)
+    own = np.diff(lead, append=len(words))
+    group = np.searchsorted(lead, starts, side="right") - 1
+    context = own - np.add.reduceat(last, lead)
+    doc = rows[starts] * 4 + wanted[rows[starts]] * _WANTED + np.isin(starts, lead) * _LEAD
+    return {"word": words[starts].view(np.int64), "pair": pairs[starts].view(np.int64), "doc": doc,
+            "size": sizes[rows[starts]], "n": np.diff(starts, append=len(words)), "own": own[group],
+            "context": context[group]}
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
     for batch in slices(batches, most=8_000_000):
-        lists = [text.lower().split() for text in utf8(batch)]
-        sizes = np.array([len(x) for x in lists], np.int64)
-        words = word_hashes(list(chain.from_iterable(lists))).view(np.int64).ravel()
-        before = np.roll(words, 1)
-        before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-        rows = np.repeat(np.arange(len(lists)), sizes)
-        order = np.lexsort((before, words, rows))
-        words, before, rows = words[order], before[order], rows[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (np.diff(rows) != 0) | (words[1:] != words[:-1]) | (before[1:] != before[:-1])
-        starts = np.flatnonzero(new)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(rows[starts], minlength=len(lists)))]).astype(np.int32)
-        counts = np.diff(starts, append=len(words))
+        yield batch, word_entries(utf8(batch), batch.column("wanted").to_numpy(zero_copy_only=False))
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each word, and as context, in wanted and in all texts of a batch."""
+    for _, found in _batches(batches):
+        at = np.flatnonzero(found["doc"] & _LEAD)
+        word, wanted = found["word"][at], found["doc"][at] & _WANTED
+        starts = _groups(word) if len(word) else at
+        values = [x[at] * w for x in (found["own"], found["context"]) for w in (wanted, 1)]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("number", "doc_id", "wanted")), pa.array(sizes),
-             *(pa.ListArray.from_arrays(ends, x) for x in (before[starts], words[starts], counts))],
-            ["number", "doc_id", "wanted", "n_words", "before", "word", "n"])
+            [pa.array(word[starts]), *(pa.array(np.add.reduceat(v, starts) if len(starts) else v) for v in values)],
+            ["word", "target", "background", "target_context", "background_context"])
 
 
-def _loss(pair: Column, word: Column, before: Column, total: float, vocabulary: int, scale: float) -> Column:
-    """Negative log-likelihood of a word after the one before it; at the beginning of a text ``before`` is null."""
-    alone = (word * scale + PRIOR / vocabulary) / (total * scale + PRIOR)
-    after = F.when(before.isNull(), alone).otherwise((pair * scale + alone * PRIOR) / (before * scale + PRIOR))
-    return -F.log(F.least(F.lit(1.0), after))
+def _dealt(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Entries of each batch in one row for each bucket.
+
+    One of the rows also tells the documents' ids and sizes, doubled, plus one for wanted documents.
+    """
+    for batch, found in _batches(batches):
+        common = np.isin(found["word"], frequent)
+        bucket = np.where(common, found["pair"], found["word"]).view(np.uint64) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        if not len(full):
+            full = np.array([0])  # texts without words
+        offsets = pa.array(np.append(cuts[full], cuts[full[-1] + 1]), pa.int32())
+        columns = [pa.ListArray.from_arrays(offsets, pa.array(found[c][order], pa.int64() if c in ("word", "pair") else pa.int32()))
+                   for c in _COLUMNS]
+        first = pa.array(np.append(0, np.full(len(full), batch.num_rows)), pa.int32())
+        sizes = 2 * np.array([len(t.split()) for t in utf8(batch)], np.int64) + batch.column("wanted").to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()), pa.array(np.full(len(full), batch.column("number")[0].as_py())), *columns,
+             pa.ListArray.from_arrays(first, batch.column("doc_id")), pa.ListArray.from_arrays(first, pa.array(sizes))],
+            ["bucket", "number", *_COLUMNS, "ids", "sizes"])
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each place the sum of ``values`` over all places with its key."""
+    _, group = np.unique(keys, return_inverse=True)
+    return np.bincount(group, values)[group]
+
+
+def _scored(batches: Iterator[pa.RecordBatch], totals: dict, frequent: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each document's share of both losses from the words of a bucket."""
+    held: list[pa.RecordBatch] = []
+
+    def score() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        entry = {c: np.concatenate([b.column(c).flatten().to_numpy() for b in held]).astype(np.int64) for c in _COLUMNS}
+        lengths = np.concatenate([np.diff(b.column("word").offsets.to_numpy()) for b in held])
+        number = np.repeat(table["number"].to_numpy(), lengths) + entry["doc"] // 4
+        wanted, lead = entry["doc"] & _WANTED, (entry["doc"] & _LEAD) > 0
+        place = np.searchsorted(frequent["word"], entry["word"]).clip(max=max(len(frequent["word"]) - 1, 0))
+        known = frequent["word"][place] == entry["word"] if len(frequent["word"]) else np.zeros(len(place), bool)
+        losses = []
+        for model in ("target", "background"):
+            counted = wanted if model == "target" else np.ones(len(wanted), np.int64)
+            scale = totals[f"{model}_scale"]
+            pair = _sums(entry["pair"], entry["n"] * counted) - entry["n"] * counted
+            word, context = (_sums(entry["word"], entry[c] * counted * lead) for c in ("own", "context"))
+            if known.any():
+                word[known] = frequent[model][place[known]]
+                context[known] = frequent[f"{model}_context"][place[known]]
+            word, context = word - entry["own"] * counted, context - entry["context"] * counted
+            alone = (word * scale + PRIOR / totals["vocabulary"]) / ((totals[model] - entry["size"] * counted) * scale + PRIOR)
+            losses.append(lead * entry["context"] * np.log(context * scale + PRIOR)
+                          - entry["n"] * np.log(pair * scale + PRIOR * alone))
+        docs, group = np.unique(number, return_inverse=True)
+        ids = [b.column("ids").flatten() for b in held]
+        sizes = np.concatenate([b.column("sizes").flatten().to_numpy() for b in held])
+        told = np.concatenate([n + np.arange(k) for b in held for n, k in zip(
+            b.column("number").to_pylist(), np.diff(b.column("ids").offsets.to_numpy()))] or [np.zeros(0, np.int64)])
+        # What precedes a first word is a context of its own: as many as there are texts with words.
+        begun = [np.log((totals[m] - totals[f"{m}_context"] - counted) * totals[f"{m}_scale"] + PRIOR) * (sizes > 1)
+                 for m, counted in (("target", sizes % 2), ("background", 1))]
+        n_words = np.append(np.zeros(len(docs), np.int64), sizes // 2)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(docs, told)), pa.concat_arrays([pa.nulls(len(docs), ids[0].type), *ids]), pa.array(n_words),
+             *(pa.array(np.append(np.bincount(group, x, len(docs)), b)) for x, b in zip(losses, begun))],
+            ["number", "doc_id", "n_words", "target_loss", "background_loss"])
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            if held and held[-1]["bucket"][0] != batch["bucket"][i]:
+                yield score()
+                held = []
+            held.append(batch.slice(i, 1))
+    if held:
+        yield score()
 
 
 def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
@@ -56,34 +173,42 @@ def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
     model; the background model counts all documents.  Both are word-pair
     models over one vocabulary with the same smoothing, and the background
     counts are scaled to the target's total, so that the models differ in
-    their texts alone.  Losses are nats per word; ``score`` is background
-    minus target loss, positive for texts like the wanted ones.  Every word
-    and pair has a count of its own, in tables that grow with the corpus.
-    Texts without words have null losses.
+    their texts alone.  Each document is scored as if neither model had
+    counted it.  Losses are nats per word; ``score`` is background minus
+    target loss, positive for texts like the wanted ones.
+
+    Word pairs are dealt out by word, so one task has all that a word's
+    probabilities need; those of frequent words are dealt out by pair, with
+    the words' counts sent along.  Null and empty texts have null losses, a
+    null mark is false, repeated rows are documents of their own, and other columns are ignored.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     marked = docs.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text",
-                         F.coalesce(F.col(wanted), F.lit(False)).alias("wanted"))
-    texts = stored(marked.mapInArrow(
-        _count, f"number long, doc_id {kind}, wanted boolean, n_words long, before array<long>, word array<long>, "
-                "n array<long>"), "text-pairs")
-    pairs = texts.select("number", "wanted", F.inline(F.arrays_zip("before", "word", "n")))
-    sums = F.sum(F.when(F.col("wanted"), F.col("n")).otherwise(0)).alias("target"), F.sum("n").alias("background")
-    counts = stored(pairs.groupBy("before", "word").agg(*sums), "pair-counts")
+                         F.coalesce(F.col(wanted), F.lit(False)).cast("int").alias("wanted"))
+    measures = "target", "background", "target_context", "background_context"
+    words = stored(marked.select("text", "wanted").mapInArrow(
+        _words, "word long, " + ", ".join(f"{m} long" for m in measures)).groupBy("word").agg(
+        *(F.sum(m).alias(m) for m in measures)), "word-counts")
+    row = words.agg(F.count("*").alias("vocabulary"), *(F.sum(m).alias(m) for m in measures)).first()
+    totals = {k: float(v or 0) for k, v in row.asDict().items()} | {"target_scale": 1.0}
+    totals["background_scale"] = totals["target"] / totals["background"] if totals["target"] else 1.0
+    totals["vocabulary"] = max(totals["vocabulary"], 1.0)
+    # At most 1 / FREQUENT words.
+    common = words.where(F.col("background") > FREQUENT * totals["background"]).orderBy("word").toPandas()
+    frequent = {c: common[c].to_numpy(np.int64) for c in common}
+
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lists = ", ".join(f"{c} array<{'long' if c in ('word', 'pair') else 'int'}>" for c in _COLUMNS)
+    dealt = marked.mapInArrow(lambda batches: _dealt(batches, buckets, frequent["word"]),
+                              f"bucket int, number long, {lists}, ids array<{kind}>, sizes array<long>")
+    parts = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _scored(batches, totals, frequent),
+        f"number long, doc_id {kind}, n_words long, target_loss double, background_loss double")
     models = "target", "background"
-    words = stored(counts.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in models)), "word-counts")
-    size, *totals = words.agg(F.count("*"), *(F.sum(f"{m}_word") for m in models)).first()
-    totals = [float(t or 0) for t in totals]
-    scales = 1.0, totals[0] / totals[1] if all(totals) else 1.0
-    earlier = words.select(F.col("word").alias("before"), *(F.col(f"{m}_word").alias(f"{m}_before") for m in models))
-    losses = stored(counts.join(words, "word").join(earlier, "before", "left").select("before", "word", *(
-        _loss(F.col(m), F.col(f"{m}_word"), F.col(f"{m}_before"), total, max(size, 1), scale).alias(f"{m}_loss")
-        for m, total, scale in zip(models, totals, scales))), "pair-losses")
-    found = pairs.join(losses, ["before", "word"]).groupBy("number").agg(
-        *(F.sum(F.col("n") * F.col(f"{m}_loss")).alias(f"{m}_loss") for m in models))
-    mean = [(F.col(f"{m}_loss") / F.col("n_words")).alias(f"{m}_loss") for m in models]
-    return (texts.select("number", "doc_id", "n_words").join(found, "number", "left").select("doc_id", "n_words", *mean)
-            .withColumn("score", F.col("background_loss") - F.col("target_loss")))
+    whole = parts.groupBy("number").agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"),
+                                        *(F.sum(f"{m}_loss").alias(f"{m}_loss") for m in models))
+    mean = [F.try_divide(f"{m}_loss", "n_words").alias(f"{m}_loss") for m in models]
+    return whole.select("doc_id", "n_words", *mean).withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
+import math
 import random
+from collections import Counter
+
+import pytest
 
 from lodestar.llm import licenses, lm_score
 
@@ -75,6 +79,55 @@ def test_words_do_not_share_counts(spark):
     assert len({(r.doc_id % 2, round(r.target_loss, 9), round(r.background_loss, 9)) for r in found}) == 2
 
 
+def brute_force(texts, marks):
+    """Losses of each text by two models that are counted anew without it."""
+    lists = [(t or "").lower().split() for t in texts]
+    vocabulary = len({w for x in lists for w in x})
+    wanted, everything = (sum(len(x) for x, m in zip(lists, marks) if m or not only) for only in (True, False))
+    found = []
+    for i, own in enumerate(lists):
+        losses = []
+        for only in (True, False):
+            counted = [x for j, x in enumerate(lists) if j != i and x and (marks[j] or not only)]
+            pairs = Counter((a, b) for x in counted for a, b in zip([None, *x], x))
+            words = Counter(w for x in counted for w in x)
+            before = Counter(a for x in counted for a in [None, *x[:-1]])
+            scale = 1 if only or not wanted else wanted / everything
+            total = 0.0
+            for a, b in zip([None, *own], own):
+                alone = (words[b] * scale + 20 / vocabulary) / (words.total() * scale + 20)
+                total -= math.log((pairs[a, b] * scale + 20 * alone) / (before[a] * scale + 20))
+            losses.append(total / len(own) if own else None)
+        found.append((len(own), *losses))
+    return found
+
+
+@pytest.mark.parametrize("frequent", [lm_score.FREQUENT, 1.0])
+def test_losses_match_models_counted_without_the_text(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices(["The", "the", "of", *"abcdefghij"], k=draw.randint(0, 12))) for _ in range(60)]
+    texts += [None, "once", texts[5], texts[5]]
+    marks = [draw.random() < 0.4 for _ in texts]
+    rows = [(i, t, m or None, 3) for i, (t, m) in enumerate(zip(texts, marks))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, good boolean, number int").repartition(3)
+    found = sorted(lm_score.cross_entropy_difference(docs, "good").collect())
+    for r, want in zip(found, brute_force(texts, marks), strict=True):
+        assert tuple(r)[1:4] == pytest.approx(want)
+
+
+def test_marked_and_unmarked_texts_of_a_kind_score_alike(spark):
+    """Made-up texts of two kinds, with words of their own; half of the wanted kind is marked."""
+    draw = random.Random(3)
+    kinds = [[f"{c}{i}" for i in range(300)] for c in "ab"]
+    rows = [(i, " ".join(draw.choices(kinds[i % 2], k=50) + [f"own{i}x{j}" for j in range(30)]), i % 4 == 0) for i in range(400)]
+    scores = {r.doc_id: r.score for r in lm_score.cross_entropy_difference(
+        spark.createDataFrame(rows, "doc_id long, text string, good boolean"), "good").collect()}
+    marked, held_out, other = ([scores[i] for i in range(400) if i % 4 in k] for k in ((0,), (2,), (1, 3)))
+    mean = [sum(x) / len(x) for x in (marked, held_out, other)]
+    assert abs(mean[0] - mean[1]) < 0.05 * (mean[1] - mean[2])
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, good boolean")
     assert lm_score.cross_entropy_difference(docs, "good").count() == 0
