@@ -28,6 +28,7 @@ FREQUENT = 1 / 500
 
 _START = np.uint64(0x5851F42D4C957F2D)  # stands before a text's first word
 _COLUMNS = ("word", "pair", "doc", "size", "n", "own", "context")
+_WIDE = "word", "pair"
 _WANTED, _LEAD = 1, 2  # marks in the last bits of doc
 
 
@@ -38,12 +39,13 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def word_entries(texts: list[bytes], wanted: np.ndarray) -> dict[str, np.ndarray]:
-    """Distinct word pairs of each text, sorted by word and text.
+def word_entries(texts: list[bytes], wanted: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Distinct word pairs of each text, sorted by word and text, and the texts' numbers of words.
 
     ``n`` counts the pair in its text, ``own`` the word, and ``context`` how
     often another word follows it.  ``doc`` is the text's number, times four,
-    with marks for wanted texts and for the first pair of each word.
+    with marks for wanted texts and for the first pair of each word.  Pairs
+    are told apart by 48 bits among the few million that meet in a task.
     """
     lists = [text.lower().split() for text in texts]
     sizes = np.array([len(x) for x in lists], np.int64)
@@ -53,13 +55,13 @@ def word_entries(texts: list[bytes], wanted: np.ndarray) -> dict[str, np.ndarray
     before = np.roll(words, 1)
     before[np.append(0, ends[:-1])[:len(ends)]] = _START
     pairs = (before * np.uint64(0x9E3779B97F4A7C15) + words) * np.uint64(0xC4CEB9FE1A85EC53)
-    pairs ^= pairs >> np.uint64(32)
+    pairs = (pairs ^ pairs >> np.uint64(32)) & np.uint64(0xFFFFFFFFFFFF0000)
     last = np.zeros(len(words), np.int64)
     last[ends - 1] = 1
     order = np.lexsort((pairs, rows, words))
     words, rows, pairs, last = words[order], rows[order], pairs[order], last[order]
     if not len(words):
-        return dict.fromkeys(_COLUMNS, np.zeros(0, np.int64))
+        return dict.fromkeys(_COLUMNS, np.zeros(0, np.int64)), sizes
     starts, lead = _groups(words, rows, pairs), _groups(words, rows)
     own = np.diff(lead, append=len(words))
     group = np.searchsorted(lead, starts, side="right") - 1
@@ -67,17 +69,26 @@ def word_entries(texts: list[bytes], wanted: np.ndarray) -> dict[str, np.ndarray
     doc = rows[starts] * 4 + wanted[rows[starts]] * _WANTED + np.isin(starts, lead) * _LEAD
     return {"word": words[starts].view(np.int64), "pair": pairs[starts].view(np.int64), "doc": doc,
             "size": sizes[rows[starts]], "n": np.diff(starts, append=len(words)), "own": own[group],
-            "context": context[group]}
+            "context": context[group]}, sizes
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
-    for batch in slices(batches, most=8_000_000):
-        yield batch, word_entries(utf8(batch), batch.column("wanted").to_numpy(zero_copy_only=False))
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray], np.ndarray]]:
+    for batch in slices(batches, most=5_000_000):
+        yield batch, *word_entries(utf8(batch), batch.column("wanted").to_numpy(zero_copy_only=False))
+
+
+def _packed(values: np.ndarray, wide: bool) -> bytes:
+    return pa.compress(values.astype(np.int64 if wide else np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int, wide: bool) -> np.ndarray:
+    kind = np.int64 if wide else np.int32
+    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd"), kind)
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each word, and as context, in wanted and in all texts of a batch."""
-    for _, found in _batches(batches):
+    for _, found, _ in _batches(batches):
         at = np.flatnonzero(found["doc"] & _LEAD)
         word, wanted = found["word"][at], found["doc"][at] & _WANTED
         starts = _groups(word) if len(word) else at
@@ -92,7 +103,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray
 
     One of the rows also tells the documents' ids and sizes, doubled, plus one for wanted documents.
     """
-    for batch, found in _batches(batches):
+    for batch, found, sizes in _batches(batches):
         common = np.isin(found["word"], frequent)
         bucket = np.where(common, found["pair"], found["word"]).view(np.uint64) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
@@ -100,15 +111,15 @@ def _dealt(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray
         full = np.flatnonzero(np.diff(cuts))
         if not len(full):
             full = np.array([0])  # texts without words
-        offsets = pa.array(np.append(cuts[full], cuts[full[-1] + 1]), pa.int32())
-        columns = [pa.ListArray.from_arrays(offsets, pa.array(found[c][order], pa.int64() if c in ("word", "pair") else pa.int32()))
+        columns = [pa.array([_packed(found[c][order[cuts[i]:cuts[i + 1]]], c in _WIDE) for i in full], pa.binary())
                    for c in _COLUMNS]
         first = pa.array(np.append(0, np.full(len(full), batch.num_rows)), pa.int32())
-        sizes = 2 * np.array([len(t.split()) for t in utf8(batch)], np.int64) + batch.column("wanted").to_numpy()
+        sizes = 2 * sizes + batch.column("wanted").to_numpy()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(full, pa.int32()), pa.array(np.full(len(full), batch.column("number")[0].as_py())), *columns,
+            [pa.array(full, pa.int32()), pa.array(np.full(len(full), batch.column("number")[0].as_py())),
+             pa.array(np.diff(cuts)[full], pa.int64()), *columns,
              pa.ListArray.from_arrays(first, batch.column("doc_id")), pa.ListArray.from_arrays(first, pa.array(sizes))],
-            ["bucket", "number", *_COLUMNS, "ids", "sizes"])
+            ["bucket", "number", "entries", *_COLUMNS, "ids", "sizes"])
 
 
 def _sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -123,8 +134,9 @@ def _scored(batches: Iterator[pa.RecordBatch], totals: dict, frequent: dict[str,
 
     def score() -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        entry = {c: np.concatenate([b.column(c).flatten().to_numpy() for b in held]).astype(np.int64) for c in _COLUMNS}
-        lengths = np.concatenate([np.diff(b.column("word").offsets.to_numpy()) for b in held])
+        lengths = table["entries"].to_numpy()
+        entry = {c: np.concatenate([_unpacked(b.column(c)[0].as_py(), n, c in _WIDE) for b, n in zip(held, lengths)])
+                 for c in _COLUMNS}
         number = np.repeat(table["number"].to_numpy(), lengths) + entry["doc"] // 4
         wanted, lead = entry["doc"] & _WANTED, (entry["doc"] & _LEAD) > 0
         place = np.searchsorted(frequent["word"], entry["word"]).clip(max=max(len(frequent["word"]) - 1, 0))
@@ -197,10 +209,11 @@ def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
     common = words.where(F.col("background") > FREQUENT * totals["background"]).orderBy("word").toPandas()
     frequent = {c: common[c].to_numpy(np.int64) for c in common}
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lists = ", ".join(f"{c} array<{'long' if c in ('word', 'pair') else 'int'}>" for c in _COLUMNS)
+    # Several for each task, so that they are even and little is held at once.
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = ", ".join(f"{c} binary" for c in _COLUMNS)
     dealt = marked.mapInArrow(lambda batches: _dealt(batches, buckets, frequent["word"]),
-                              f"bucket int, number long, {lists}, ids array<{kind}>, sizes array<long>")
+                              f"bucket int, number long, entries long, {packed}, ids array<{kind}>, sizes array<long>")
     parts = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda batches: _scored(batches, totals, frequent),
         f"number long, doc_id {kind}, n_words long, target_loss double, background_loss double")
