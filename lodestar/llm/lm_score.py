@@ -8,7 +8,7 @@ build a model is judged like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -129,15 +129,13 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], totals: dict, frequent: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each document's share of both losses from the words of a bucket."""
+    """Each document's share of both losses from the words of a bucket, in one row for each batch of documents."""
     held: list[pa.RecordBatch] = []
 
     def score() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        lengths = table["entries"].to_numpy()
+        lengths = [b.column("entries")[0].as_py() for b in held]
         entry = {c: np.concatenate([_unpacked(b.column(c)[0].as_py(), n, c in _WIDE) for b, n in zip(held, lengths)])
                  for c in _COLUMNS}
-        number = np.repeat(table["number"].to_numpy(), lengths) + entry["doc"] // 4
         wanted, lead = entry["doc"] & _WANTED, (entry["doc"] & _LEAD) > 0
         place = np.searchsorted(frequent["word"], entry["word"]).clip(max=max(len(frequent["word"]) - 1, 0))
         known = frequent["word"][place] == entry["word"] if len(frequent["word"]) else np.zeros(len(place), bool)
@@ -154,19 +152,13 @@ def _scored(batches: Iterator[pa.RecordBatch], totals: dict, frequent: dict[str,
             alone = (word * scale + PRIOR / totals["vocabulary"]) / ((totals[model] - entry["size"] * counted) * scale + PRIOR)
             losses.append(lead * entry["context"] * np.log(context * scale + PRIOR)
                           - entry["n"] * np.log(pair * scale + PRIOR * alone))
-        docs, group = np.unique(number, return_inverse=True)
-        ids = [b.column("ids").flatten() for b in held]
-        sizes = np.concatenate([b.column("sizes").flatten().to_numpy() for b in held])
-        told = np.concatenate([n + np.arange(k) for b in held for n, k in zip(
-            b.column("number").to_pylist(), np.diff(b.column("ids").offsets.to_numpy()))] or [np.zeros(0, np.int64)])
-        # What precedes a first word is a context of its own: as many as there are texts with words.
-        begun = [np.log((totals[m] - totals[f"{m}_context"] - counted) * totals[f"{m}_scale"] + PRIOR) * (sizes > 1)
-                 for m, counted in (("target", sizes % 2), ("background", 1))]
-        n_words = np.append(np.zeros(len(docs), np.int64), sizes // 2)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.append(docs, told)), pa.concat_arrays([pa.nulls(len(docs), ids[0].type), *ids]), pa.array(n_words),
-             *(pa.array(np.append(np.bincount(group, x, len(docs)), b)) for x, b in zip(losses, begun))],
-            ["number", "doc_id", "n_words", "target_loss", "background_loss"])
+        docs = np.repeat(np.arange(len(held), dtype=np.int64) << 32, lengths) + entry["doc"] // 4
+        docs, group = np.unique(docs, return_inverse=True)
+        cuts = pa.array(np.searchsorted(docs >> 32, np.arange(len(held) + 1)), pa.int32())
+        values = [pa.array((docs & 0xFFFFFFFF).astype(np.int32)), *(pa.array(np.bincount(group, x, len(docs))) for x in losses)]
+        passed = [pa.concat_arrays([b.column(c) for b in held]) for c in ("number", "ids", "sizes")]
+        return pa.RecordBatch.from_arrays([*passed, *(pa.ListArray.from_arrays(cuts, v) for v in values)],
+                                          ["number", "ids", "sizes", "docs", "target", "background"])
 
     for batch in batches:
         for i in range(batch.num_rows):
@@ -178,6 +170,27 @@ def _scored(batches: Iterator[pa.RecordBatch], totals: dict, frequent: dict[str,
         yield score()
 
 
+def _summed(batches: Iterator[pa.RecordBatch], totals: dict) -> Iterator[pa.RecordBatch]:
+    """Sorted shares of batches of documents, the row with their ids first, to the losses of each document."""
+    rows = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+    for _, parts in groupby(rows, key=lambda row: row["number"][0].as_py()):
+        first = next(parts)
+        sizes = first["sizes"].flatten().to_numpy()
+        n_words = np.maximum(sizes // 2, 1)
+        found = []
+        # What precedes a first word is a context of its own: as many as there are texts with words.
+        for model, counted in (("target", sizes % 2), ("background", np.ones(len(sizes)))):
+            texts = totals[model] - totals[f"{model}_context"] - counted
+            found.append(np.log(np.maximum(texts, 0) * totals[f"{model}_scale"] + PRIOR))
+        for part in chain([first], parts):
+            docs = part["docs"].flatten().to_numpy()
+            for loss, model in zip(found, ("target", "background")):
+                loss[docs] += part[model].flatten().to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [first["ids"].flatten(), pa.array(sizes // 2), *(pa.array(x / n_words, mask=sizes < 2) for x in found)],
+            ["doc_id", "n_words", "target_loss", "background_loss"])
+
+
 def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
     """Documents (doc_id, text) to doc_id, n_words, target_loss, background_loss and score.
 
@@ -209,19 +222,18 @@ def cross_entropy_difference(docs: DataFrame, wanted: str) -> DataFrame:
     common = words.where(F.col("background") > FREQUENT * totals["background"]).orderBy("word").toPandas()
     frequent = {c: common[c].to_numpy(np.int64) for c in common}
 
-    # Several for each task, so that they are even and little is held at once.
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = ", ".join(f"{c} binary" for c in _COLUMNS)
+    told = f"ids array<{kind}>, sizes array<long>"
     dealt = marked.mapInArrow(lambda batches: _dealt(batches, buckets, frequent["word"]),
-                              f"bucket int, number long, entries long, {packed}, ids array<{kind}>, sizes array<long>")
-    parts = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+                              f"bucket int, number long, entries long, {packed}, {told}")
+    shares = dealt.repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda batches: _scored(batches, totals, frequent),
-        f"number long, doc_id {kind}, n_words long, target_loss double, background_loss double")
-    models = "target", "background"
-    whole = parts.groupBy("number").agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"),
-                                        *(F.sum(f"{m}_loss").alias(f"{m}_loss") for m in models))
-    mean = [F.try_divide(f"{m}_loss", "n_words").alias(f"{m}_loss") for m in models]
-    return whole.select("doc_id", "n_words", *mean).withColumn("score", F.col("background_loss") - F.col("target_loss"))
+        f"number long, {told}, docs array<int>, target array<double>, background array<double>")
+    return (shares.repartition("number").sortWithinPartitions("number", F.size("ids").desc())
+            .mapInArrow(lambda batches: _summed(batches, totals),
+                        f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+            .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
