@@ -81,3 +81,12 @@ SELECT market, dimension, value, CAST(sales AS DOUBLE) AS sales,
             THEN sales / sum(sales) OVER (PARTITION BY market, dimension) END AS share,
        CAST(row_number() OVER (PARTITION BY market, dimension ORDER BY sales DESC, value ASC NULLS LAST) AS INTEGER) AS rank
 FROM v"""
+
+GAME_RATING_REGION_SALES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM game_titles WHERE year_of_release BETWEEN 2012 AND 2016),
+m AS (SELECT nullif(upper(trim(rating)), '') AS rating, unnest(['na', 'eu', 'jp']) AS market,
+             unnest([na_sales, eu_sales, jp_sales]) AS s FROM t),
+r AS (SELECT market, rating, count(*) AS titles, sum(s) AS sales FROM m GROUP BY ALL)
+SELECT *, sales / nullif(sum(sales) OVER w, 0) AS share, sales / titles AS mean_sales,
+       (sales / titles) / nullif(sum(sales) OVER w / sum(titles) OVER w, 0) AS lift
+FROM r WINDOW w AS (PARTITION BY market)"""

@@ -45,3 +45,11 @@ g AS (SELECT district, category, CAST(grouping(district, category) AS INTEGER) A
       FROM r GROUP BY CUBE (district, category))
 SELECT district, category, level, venues, venues / (SELECT count(*) FROM r) AS share, chain_share, mean_rating, median_bill
 FROM g"""
+
+VENUE_CHAIN_SHARE_BY_CATEGORY_SQL = f"""
+WITH {_DEDUPE},
+g AS (SELECT unnest([category, NULL]) AS category, chain, seats FROM dd)
+SELECT category, count(*) AS venues, count(*) FILTER (WHERE chain = 1) AS chains,
+       count(*) FILTER (WHERE chain = 1) / count(chain) AS chain_share,
+       median(seats) FILTER (WHERE chain = 1) AS chain_seats, median(seats) FILTER (WHERE chain = 0) AS other_seats
+FROM g GROUP BY category"""

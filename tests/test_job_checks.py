@@ -62,20 +62,27 @@ def test_evaluate_job_matches_numpy_fit_and_metrics(spark, sf001, con):
 
 
 def test_approximate_amount_quantiles_stay_within_rank_error(spark, sf001, con):
-    accuracy = 10_000
     sql = f"""WITH {delivery_sql._CURRENT}
               SELECT city, CAST(date_trunc('month', created_at) AS DATE) AS month, list(CAST(amount AS DOUBLE)) AS v
               FROM dl GROUP BY ALL"""
-    exact = {(c, m): np.sort(np.array([a for a in v if a is not None])) for c, m, v in con.execute(sql).fetchall()}
+    exact = {(c, m): np.array([a for a in v if a is not None]) for c, m, v in con.execute(sql).fetchall()}
     got = delivery.delivery_amount_quantiles_approx(spark, sf001).collect()
     assert len(got) == len(exact)
     for r in got:
-        values = exact[(r["city"], r["month"])]
-        n = len(values)
-        slack = n / accuracy + 1
         for p, q in ((0.5, r["p50"]), (0.9, r["p90"])):
-            assert (values < q).sum() <= p * n + slack
-            assert (values <= q).sum() >= p * n - slack
+            low, high = np.quantile(exact[r["city"], r["month"]], [p - 0.01, p + 0.01])
+            assert low - 1e-9 <= q <= high + 1e-9
+
+
+def test_sketched_quantiles_of_few_and_many_values(spark):
+    sizes = {1: 1, 2: 2, 3: 777, 4: 40_000}
+    rows = spark.createDataFrame([(g, float(i * 7919 % n)) for g, n in sizes.items() for i in range(n)] + [(5, None)],
+                                 "g int, v double")
+    low, high = sketched_quantiles("v", [0.1, 0.75])
+    for r in rows.groupBy("g").agg(low.alias("low"), high.alias("high")).collect():
+        n = sizes.get(r.g)
+        want = (None, None) if n is None else (0.1 * (n - 1), 0.75 * (n - 1))
+        assert (r.low, r.high) == want if n is None else (r.low, r.high) == pytest.approx(want, abs=0.003 * n if n > 1000 else 1e-9)
 
 
 def test_approximate_daily_users_close_to_exact(spark, sf001, con):
