@@ -114,12 +114,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder that the caller wrote earlier in the same run."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

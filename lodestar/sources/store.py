@@ -1,18 +1,16 @@
-"""Parquet table storage: whole-table replacement and versioned current-state tables.
+"""Parquet table storage: whole-table replacement and versioned tables.
 
 A versioned table is a folder of immutable versions ``v=000001``, ... plus
 commit markers.  Each version is written completely before its marker, so a
-reader that takes the newest committed version never sees a half-written
-table, and a writer that crashes and reruns simply rewrites its own
-uncommitted version.  This is what makes the merge jobs idempotent and safe
-to restart.
+reader that takes committed versions never sees a half-written table, and a
+writer that crashes and reruns simply rewrites its own uncommitted version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.session import list_dir, path_exists, write_text_file
+from lodestar.session import list_dir, write_text_file
 
 _COMMITS = "_commits"
 
@@ -31,30 +29,12 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdigit())
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
-
-
 def version_path(root: str, version: int) -> str:
     return f"{root}/v={version:06d}"
 
 
-def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """Read one committed version (the newest by default); None if nothing is committed."""
-    if version is None:
-        version = latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.parquet(version_path(root, version))
-
-
 def commit_version(spark: SparkSession, root: str, df: DataFrame, version: int,
                    partition_by: list[str] | None = None) -> None:
     """Write version ``version`` in full, then mark it committed."""
     replace_table(df, version_path(root, version), partition_by)
     write_text_file(spark, f"{root}/{_COMMITS}/{version:06d}", "")
-
-
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return path_exists(spark, f"{root}/{_COMMITS}/{version:06d}")

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lodestar.plans import app, books, costs, delivery, embeddings, estate, feed, forest, games, lifecycle, venues, wells
+from lodestar.plans import (app, books, costs, delivery, embeddings, estate, feed, forest, games, lifecycle, matches, talks,
+                            venues, wells)
 from lodestar.streaming import jobs as streams
 
 # Operators after which at most one row per group (or the top k) remains.
@@ -74,8 +75,8 @@ def node_names(plan) -> set[str]:
 
 def _jobs():
     out = []
-    for module in (app, books, costs, delivery, embeddings, estate, feed, forest, games, lifecycle, venues, wells,
-                   streams):
+    for module in (app, books, costs, delivery, embeddings, estate, feed, forest, games, lifecycle, matches, talks, venues,
+                   wells, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters)[:2] == ["spark", "tables"]:
