@@ -9,6 +9,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from lodestar.operators.quantiles import sketched_quantiles
 from lodestar.plans import delivery, delivery_sql, feed, venues, wells, wells_sql
 from tests.oracle import duck
 
