@@ -26,8 +26,11 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], reduce: Reducer,
     spark = changes.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     if path_exists(spark, path):
-        touched = [r[0] for r in changes.select(bucket.alias("bucket")).distinct().collect()]  # at most ``buckets``
-        changes = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket").unionByName(changes)
+        stored = spark.read.parquet(path)
+        if buckets > 1:
+            touched = changes.select(bucket.alias("bucket")).distinct().collect()  # at most ``buckets``
+            stored = stored.where(F.col("bucket").isin([r[0] for r in touched]))
+        changes = stored.drop("bucket").unionByName(changes)
     (reduce(changes).withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 

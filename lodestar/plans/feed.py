@@ -25,7 +25,8 @@ from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import period_conversion
 from lodestar.operators.ranking import top_n
 from lodestar.operators.sequences import sessionize
-from lodestar.session import materialize
+from lodestar.operators.upsert import current_rows, upsert
+from lodestar.session import materialize, work_path
 from lodestar.sources.tables import read_table
 
 TEST_NAME = "recsys_v2"
@@ -36,6 +37,8 @@ DESIGN_LIFTS = (0.01, 0.02, 0.03, 0.05, 0.1)
 # Last day of the event log and the retention horizon of the test readout (days 0 to 6).
 LOG_END = dt.date(2024, 3, 31)
 RETENTION_DAYS = 7
+# Stored audiences are sketches of 2 ** SKETCH_BITS counters, with a standard error of about 0.8 %.
+SKETCH_BITS = 14
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -55,6 +58,40 @@ def _events(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_events(_raw(spark, tables))
 
 
+# ------------------------------------------------- stored daily audiences
+
+def merge_daily_users(events: DataFrame, path: str) -> None:
+    """Add a delivery of events to the stored summaries: one sketch of the users per event day and device.
+
+    Uniting sketches ignores users that are already in, so late events
+    update their day and a delivery that arrives twice changes nothing.
+    """
+    keys = [F.to_date("ts").alias("day"), "device"]
+    sketches = events.groupBy(*keys).agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+    upsert(sketches, path, ["day", "device"],
+           lambda rows: rows.groupBy("day", "device").agg(F.hll_union_agg("users").alias("users")), buckets=1)
+
+
+def active_users_periods(daily: DataFrame) -> DataFrame:
+    """Approximate users per week and month, by device and in all (device NULL), from daily summaries alone."""
+    periods = F.explode(F.array(*(F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start"))
+                                  for grain in ("week", "month")))).alias("period")
+    rows = daily.select(periods, "device", "users").select(
+        "period.*", F.explode(F.array("device", F.lit(None).cast("string"))).alias("device"), "users")
+    return rows.groupBy("grain", "period_start", "device").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_approx"))
+
+
+def feed_active_users_periods(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly feed users, kept up to date by one delivery for each day on which events were received."""
+    path = state_dir or work_path(spark, "feed_daily_users")
+    events = _raw(spark, tables).select("user_id", "ts", "device", "received_at")
+    received = F.to_date("received_at")
+    for row in events.select(received.alias("day")).distinct().orderBy("day").collect():  # a calendar
+        merge_daily_users(events.where(received == F.lit(row["day"])), path)
+    return active_users_periods(current_rows(spark, path))
+
+
 # ----------------------------------------------------------------- sessions
 
 def sessions_from(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

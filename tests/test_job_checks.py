@@ -117,3 +117,20 @@ def test_partner_churn_months_move_with_the_reporting_month(spark, sf001, con):
     assert {r["partner_id"] for r in got} == want
     for r in got:
         assert [r["orders_m2"], r["orders_m1"], r["orders_m0"]] == [counts.get((r["partner_id"], m), 0) for m in months]
+
+
+def test_active_users_of_periods_close_to_exact(spark, sf001, con, scratch):
+    exact = {(g, p, d): n for g, p, d, n in con.execute("""
+        WITH e AS (SELECT unnest(['week', 'month']) AS grain, CAST(ts AS DATE) AS day, device, user_id
+                   FROM feed_events)
+        SELECT grain, CAST(date_trunc(grain, day) AS DATE) AS p, device, count(DISTINCT user_id)
+        FROM e GROUP BY GROUPING SETS ((grain, p, device), (grain, p))""").fetchall()}
+    found = feed.feed_active_users_periods(spark, sf001, state_dir=scratch + "/daily")
+    got = {tuple(r)[:3]: r.users_approx for r in found.collect()}
+    assert got.keys() == exact.keys()
+    errors = sorted(abs(got[k] - n) / max(1, 0.05 * n) for k, n in exact.items())
+    assert errors[int(0.95 * len(errors))] <= 1 and errors[-1] <= 3
+    # The first fortnight arrives again.
+    feed.merge_daily_users(feed.read_table(spark, sf001, "feed_events").where("received_at < '2024-02-19'"), scratch + "/daily")
+    again = feed.active_users_periods(feed.current_rows(spark, scratch + "/daily"))
+    assert {tuple(r)[:3]: r.users_approx for r in again.collect()} == got
