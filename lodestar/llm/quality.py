@@ -17,8 +17,8 @@ from lodestar.sources.tables import read_table
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-# A group of fewer documents is judged together with the other small groups of its language, then of all.
-MIN_GROUP = 100
+# A group's estimate counts as much as that of its whole language when the group has so many documents.
+PRIOR_DOCUMENTS = 100
 # The covariance is taken from this share of a group, the part where it is tightest.
 SUPPORT = 0.75
 STEPS = 4
@@ -97,13 +97,33 @@ def _distance() -> Column:
                              for i in range(size) for j in range(size)))
 
 
+def _blended(groups: DataFrame, count: int, prior: float) -> DataFrame:
+    """(peers, values): each group's values, drawn towards those of its language, and these towards those of all.
+
+    ``groups`` has (peers, language, size, values), with ``count`` values
+    each.  A group of ``prior`` documents has half the weight; one of a few
+    documents is almost its language, and one of many is itself.
+    """
+    groups = stored(groups, "groups")
+    mean = F.array(*[F.sum(F.col("values")[i] * F.col("size")) / F.sum("size") for i in range(count)])
+
+    def towards(wider: str) -> Column:
+        return F.zip_with("values", wider, lambda own, other: (F.col("size") * own + prior * other)
+                          / (F.col("size") + prior))
+
+    everything = groups.agg(mean.alias("wider"))
+    languages = (groups.groupBy("language").agg(mean.alias("values"), F.sum("size").alias("size"))
+                 .crossJoin(F.broadcast(everything)).select("language", towards("wider").alias("wider")))  # one row
+    return groups.join(languages, "language").select("peers", towards("wider").alias("values"))
+
+
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Means and mean products of groups to centres and inverse covariances."""
     floor = np.diag([least**2 for _, least in FEATURES.values()])
     size = len(FEATURES)
     for batch in batches:
-        means = np.array(batch.column("means").to_pylist()).reshape(-1, size)
-        products = np.array(batch.column("products").to_pylist()).reshape(-1, size, size)
+        values = np.array(batch.column("values").to_pylist()).reshape(-1, size + size * size)
+        means, products = values[:, :size], values[:, size:].reshape(-1, size, size)
         inverses = np.linalg.inv(products - means[:, :, None] * means[:, None, :] + floor)
         yield pa.RecordBatch.from_arrays(
             [batch.column("peers"), pa.array(means.tolist(), pa.list_(pa.float64())),
@@ -111,75 +131,77 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["peers", "centre", "inverse"])
 
 
-def robust_estimates(rows: DataFrame, support: float = SUPPORT, steps: int = STEPS) -> DataFrame:
+def robust_estimates(rows: DataFrame, support: float = SUPPORT, steps: int = STEPS,
+                     prior: float = PRIOR_DOCUMENTS) -> DataFrame:
     """Minimum covariance determinant of the features per group: (peers, centre, inverse, scale).
 
+    ``rows`` has the features with their group (peers) and its language.
     Starts from medians and quartile ranges.  Each step keeps the ``support``
     share of a group that lies nearest under the present estimate and takes
-    mean and covariance of it, which never raises the determinant.  Groups
-    are summed up map-side, so a group of any size is spread over all tasks.
+    mean and covariance of it, blended with those of the language and of all
+    groups by size (see ``_blended``).  Groups are summed up map-side, so a
+    group of any size is spread over all tasks.
     """
     names = list(FEATURES)
-    quartiles = rows.groupBy("peers").agg(*[
+    size = len(names) + len(names)**2
+
+    def estimate_of(moments: DataFrame) -> DataFrame:
+        return stored(_blended(moments, size, prior).mapInArrow(
+            _invert, "peers string, centre array<double>, inverse array<double>"), "estimates")
+
+    def with_distance(estimate: DataFrame) -> DataFrame:
+        return rows.join(estimate, "peers").withColumn("distance", _distance())
+
+    keys = ["peers", "language"]
+    quartiles = rows.groupBy(*keys).agg(F.count("*").alias("size"), *[
         F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(n) for n in names])
-    spread = [f"pow(({n}[2] - {n}[0]) / 1.349, 2) + {FEATURES[n][1] ** 2}" for n in names]
-    estimate = stored(quartiles.select(
-        "peers", F.array(*[F.col(n)[1] for n in names]).alias("centre"),
-        F.array(*[F.expr(f"1 / ({spread[i]})") if i == j else F.lit(0.0)
-                  for i in range(len(names)) for j in range(len(names))]).alias("inverse")), "estimates")
+    spread = " + pow(({0}[2] - {0}[0]) / 1.349, 2)"
+    estimate = estimate_of(quartiles.select(*keys, "size", F.array(
+        *[F.col(n)[1] for n in names],
+        *[F.expr(f"{a}[1] * {b}[1]" + (spread.format(a) if a == b else "")) for a in names for b in names]
+    ).alias("values")))
     for _ in range(steps):
-        near = rows.join(estimate, "peers").withColumn("distance", _distance())
+        near = with_distance(estimate)
         limits = stored(near.groupBy("peers").agg(F.percentile_approx("distance", support).alias("limit")), "limits")
-        moments = (near.join(limits, "peers").where("distance <= limit").groupBy("peers").agg(
-            F.array(*[F.avg(n) for n in names]).alias("means"),
-            F.array(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("products")))
-        estimate = stored(moments.mapInArrow(
-            _invert, "peers string, centre array<double>, inverse array<double>"), "estimates")
-    scale = rows.join(estimate, "peers").groupBy("peers").agg(
-        (F.percentile_approx(_distance(), 0.5) / CHI_SQUARE_MEDIAN).alias("scale"))
+        estimate = estimate_of(near.join(limits, "peers").where("distance <= limit").groupBy(*keys).agg(
+            F.count("*").alias("size"), F.array(
+                *[F.avg(n) for n in names],
+                *[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("values")))
+    medians = with_distance(estimate).groupBy(*keys).agg(
+        F.count("*").alias("size"), F.array(F.percentile_approx("distance", 0.5)).alias("values"))
+    scale = _blended(medians, 1, prior).select("peers", (F.col("values")[0] / CHI_SQUARE_MEDIAN).alias("scale"))
     return stored(estimate.join(scale, "peers"), "estimates")
 
 
-def judged_documents(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = MIN_GROUP) -> DataFrame:
+def judged_documents(docs: DataFrame, cutoff: float = CUTOFF, prior: float = PRIOR_DOCUMENTS) -> DataFrame:
     """(doc_id, key, ``COUNTS``, base_failed, distance, kept) for every document (doc_id, text, lang, source).
 
     A document fails the fixed limits with fewer than ten words or over 20 %
     repeated words.  The others are compared with their peers, the documents
     of the same language and source (null being a value): one whose robust
-    squared distance passes ``cutoff`` is rejected.  Without ``min_group``
-    peers in all a document has no distance and is kept.
+    squared distance passes ``cutoff`` is rejected.  The fewer peers there
+    are, the more the other documents of the language count, and then all
+    documents (``prior`` is the number of peers that count half).  Repeated
+    rows are judged alike, each with a row of its own.
     """
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     counts = stored(document_counts(docs).withColumn("base_failed", F.expr(failed)), "text-counts")
-    passed = counts.where("not base_failed")
-    groups = passed.groupBy("lang", "source").agg(F.count("*").alias("size"))
-    groups = groups.withColumn("small", F.col("size") < min_group)
-    of_language = groups.groupBy("lang", "small").agg(F.sum("size").alias("rest"))
-    peers = (F.when(~F.col("small"), F.to_json(F.struct("lang", "source")))
-             .when(F.col("rest") >= min_group, F.to_json(F.struct("lang", F.lit(True).alias("others"))))
-             .otherwise("others"))
-    of_language = of_language.withColumnsRenamed({"lang": "l", "small": "s"})
-    groups = stored(groups.join(of_language, F.col("lang").eqNullSafe(F.col("l")) & (F.col("small") == F.col("s")))
-                    .select(F.col("lang").alias("l"), F.col("source").alias("s"), peers.alias("peers")), "peers")
-    features = [F.expr(e).alias(n) for n, (e, _) in FEATURES.items()]
-    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
-    rows = stored(passed.join(groups, same).select("doc_id", "key", *COUNTS, "base_failed", "peers", *features),
-                  "text-features")
-    estimates = robust_estimates(rows)
-    enough = rows.groupBy("peers").count().where(F.col("count") >= min_group).select("peers")
+    rows = stored(counts.where("not base_failed").select(
+        "doc_id", "key", *COUNTS, "base_failed", F.to_json(F.struct("lang", "source")).alias("peers"),
+        F.to_json(F.struct("lang")).alias("language"), *[F.expr(e).alias(n) for n, (e, _) in FEATURES.items()]),
+        "text-features")
     weight = F.expr(f"n_words / (n_words + {HALF_WEIGHT_WORDS})")
-    distance = rows.join(estimates.join(enough, "peers"), "peers", "left").withColumn(
+    distance = rows.join(robust_estimates(rows, prior=prior), "peers").withColumn(
         "distance", _distance() / F.greatest("scale", F.lit(1.0)) * weight)
-    kept = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     columns = ["doc_id", "key", *COUNTS, "base_failed", "distance"]
-    return distance.select(*columns, kept.alias("kept")).union(
+    return distance.select(*columns, (F.col("distance") <= cutoff).alias("kept")).union(
         counts.where("base_failed").select(*columns[:-1], F.lit(None).cast("double"), F.lit(False)))
 
 
-def keep_good_documents(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = MIN_GROUP) -> DataFrame:
+def keep_good_documents(docs: DataFrame, cutoff: float = CUTOFF, prior: float = PRIOR_DOCUMENTS) -> DataFrame:
     """The documents, with all their columns, that pass the fixed limits and are no outliers among their peers."""
     key = free_name(docs, "row_key")
-    rejected = stored(judged_documents(docs, cutoff, min_group).where("not kept").select(F.col("key").alias(key))
+    rejected = stored(judged_documents(docs, cutoff, prior).where("not kept").select(F.col("key").alias(key))
                       .distinct(), "rejected")
     return docs.withColumn(key, row_key()).join(rejected, key, "left_anti").select(*docs.columns)
 

@@ -25,3 +25,33 @@ def test_null_empty_and_few_documents(spark):
     rows = [(1, None, None, "x"), (2, "", "en", None), (3, good, None, None), (3, good, None, None), (4, "a b " * 20, "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert [r.doc_id for r in quality.keep_good_documents(docs).collect()] == [3, 3]
+
+
+def test_outliers_go_from_large_and_small_groups(spark):
+    """Made-up prose, with texts full of capitals, symbols or stutters among it; the groups have 1 to 1500 documents."""
+    draw = random.Random(8)
+    known = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 10))) for _ in range(2000)]
+
+    def prose():
+        words = draw.choices(known, k=draw.randint(60, 200))
+        return " ".join(w + "." if draw.random() < 0.1 else w.capitalize() if draw.random() < 0.1 else w for w in words)
+
+    odd = [lambda: prose().upper(), lambda: " ".join(w + "#|" for w in prose().split()),
+           lambda: " ".join(w + " " + w for w in prose().split())]
+    groups = {("en", "web"): 1500, ("en", "books"): 150, ("en", "mail"): 4, ("en", None): 0, ("de", "web"): 30}
+    rows, outliers = [], set()
+    for (lang, source), size in groups.items():
+        rows += [(len(rows) + i, prose(), lang, source) for i in range(size)]
+        for make in odd[:1 if size < 30 else 3]:
+            outliers.add(len(rows))
+            rows.append((len(rows), make(), lang, source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = {r.doc_id: r for r in quality.judged_documents(docs).collect()}
+    assert not any(r.base_failed for r in judged.values())
+    assert {i for i, r in judged.items() if not r.kept} == outliers
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, row_key int")
+    assert quality.keep_good_documents(docs).collect() == []
+    assert quality.keep_good_documents(docs).columns == docs.columns
