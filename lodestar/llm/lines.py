@@ -10,14 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.links import TILE, connected_components, near_in_buckets, runs, tiled
+from lodestar.llm.links import (TILE, connected_components, differing_bits, fingerprint_parts, near_in_buckets, runs,
+                                tiled)
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import features, min_hashes, simhashes, similar
+from lodestar.llm.words import features, min_hashes, similar, wide_simhashes
 from lodestar.sources.tables import read_table
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-MAX_BITS = 18
+# Fingerprints have three parts of 64 bits.  Unrelated lines are as close as MAX_BITS once in a billion pairs, so
+# that even very common words do not chain them together.
+PARTS = 3
+MAX_BITS = 54
 # Buckets in which a line meets others that share a rare word or pair of words with it.
 BUCKETS = 8
 
@@ -31,6 +35,10 @@ def normal_words(line: bytes) -> list[bytes]:
     return line.translate(_NORMAL).split()
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     import xxhash
 
@@ -46,25 +54,26 @@ def _read_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
         hashes, lengths, sizes = features(list(chain.from_iterable(words)), list(map(len, words)))
         normal = [b" ".join(w) for w in words]
         buckets = min_hashes(hashes, lengths, sizes, BUCKETS)
+        prints = wide_simhashes(hashes, sizes, PARTS)
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(rows, pa.int32())) for c in ("doc_id", "key")),
              pa.array(places, pa.int32()), pa.array(map(xxhash.xxh3_128_digest, normal), pa.binary()),
-             pa.array(simhashes(hashes.view(np.uint8).reshape(-1, 8), sizes)),
+             pa.array(prints[:, 0]), _lists(prints[:, 1:]),
              pa.array([len(n.decode("utf-8", "replace")) for n in normal], pa.int32()),
-             pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * BUCKETS, buckets.ravel())],
-            ["doc_id", "key", "line", "digest", "fingerprint", "length", "buckets"])
+             _lists(buckets)],
+            ["doc_id", "key", "line", "digest", "fingerprint", "more", "length", "buckets"])
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The normalised texts of the wanted lines."""
     for batch in slices(batches, most=4_000_000):
         wanted = batch.column("wanted").to_pylist()
-        found = [(*(w[c] for c in ("digest", "fingerprint", "family")), b" ".join(normal_words(lines[w["line"]])))
+        found = [(*(w[c] for c in ("digest", "fingerprint", "more", "family")), b" ".join(normal_words(lines[w["line"]])))
                  for text, some in zip(utf8(batch), wanted) for lines in [text.split(b"\n")] for w in some]
-        columns = list(zip(*found)) or [[]] * 4
-        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.binary())
+        columns = list(zip(*found)) or [[]] * 5
+        kinds = (pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["digest", "fingerprint", "family", "normal"])
+                                         ["digest", "fingerprint", "more", "family", "normal"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> Iterator[pa.RecordBatch]:
@@ -75,7 +84,7 @@ def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -
         found = []
         for start, stop in zip(families, [*families[1:], table.num_rows]):
             part = table.slice(start, stop - start)
-            prints = part["fingerprint"].to_numpy().view(np.uint64)
+            prints = fingerprint_parts(part)
             texts = [t.decode("utf-8", "replace") for t in part["normal"].to_pylist()]
             digests = part["digest"].to_pylist()
             for group in _groups(prints, texts, bits, similarity):
@@ -86,13 +95,13 @@ def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -
                                          ["digest", "component"])
 
 
-def _groups(prints: np.ndarray, texts: list[str], bits: int, similarity: float) -> Iterator[list[int]]:
+def _groups(prints: list[np.ndarray], texts: list[str], bits: int, similarity: float) -> Iterator[list[int]]:
     """Places of texts that are linked over any number of close pairs; texts without a link are left out."""
     rest = np.arange(len(texts))
     while len(rest):
         group, rest = [int(rest[0])], rest[1:]
         for at in group:  # grows while it is read
-            near = np.flatnonzero(np.bitwise_count(prints[rest] ^ prints[at]) <= bits)
+            near = np.flatnonzero(differing_bits(prints, rest, at) <= bits)
             linked = [i for i in near.tolist() if similar(texts[at], texts[rest[i]], similarity)]
             if linked:
                 group += rest[linked].tolist()
@@ -101,6 +110,32 @@ def _groups(prints: np.ndarray, texts: list[str], bits: int, similarity: float)
             yield group
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row for each different line, with its first place."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "line")
+    return stored(lines.groupBy("digest").agg(
+        *(F.min(c).alias(c) for c in ("fingerprint", "more", "length", "buckets")),
+        F.min(place).alias("first"), F.count("*").alias("size")), "distinct-lines")
+
+
+def line_families(distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+    """(fingerprint, family, texts): lines that may be similar, by fingerprint; the others have no row."""
+    prints = stored(distinct.groupBy("fingerprint").agg(F.count("*").alias("texts")), "line-fingerprints")
+    dealt = distinct.select("fingerprint", "more", "length", F.posexplode("buckets").alias("mask", "shared"))
+    near = near_in_buckets(dealt, F.col("shared"), max_bits, similarity).withColumnRenamed("node", "fingerprint")
+    return stored(prints.join(near, "fingerprint", "left").where("component is not null or texts > 1").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("family"), "texts"), "line-families")
+
+
+def read_lines(keyed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Place, digest, fingerprint and buckets of every line of documents (doc_id, text, key)."""
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    return stored(keyed.mapInArrow(
+        lambda batches: _read_lines(batches, min_words),
+        f"doc_id {kind}, key struct<a: long, b: long>, line int, digest binary, fingerprint long, more array<long>, "
+        "length int, buckets array<int>"), "lines")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY,
                    max_bits: int = MAX_BITS) -> DataFrame:
     """Line occurrences to remove from documents (doc_id, text): (key, lines), zero-based line numbers.
@@ -114,27 +149,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: floa
     group the occurrence in the smallest doc_id and first line stays.  Lines
     of fewer than ``min_words`` words always stay.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
-    lines = stored(keyed.mapInArrow(
-        lambda batches: _read_lines(batches, min_words),
-        f"doc_id {kind}, key struct<a: long, b: long>, line int, digest binary, fingerprint long, "
-        "length int, buckets array<int>"), "lines")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "line")
-    distinct = stored(lines.groupBy("digest").agg(
-        F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"),
-        F.count("*").alias("size"), F.min("length").alias("length"), F.min("buckets").alias("buckets")), "distinct-lines")
-
-    prints = stored(distinct.groupBy("fingerprint").agg(F.count("*").alias("texts")), "line-fingerprints")
-    dealt = distinct.select("fingerprint", "length", F.posexplode("buckets").alias("mask", "shared"))
-    near = near_in_buckets(dealt, F.col("shared"), max_bits, similarity).withColumnRenamed("node", "fingerprint")
-    families = stored(prints.join(near, "fingerprint", "left").where("component is not null or texts > 1").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("family"), "texts"), "line-families")
+    lines = read_lines(keyed, min_words)
+    distinct = distinct_lines(lines)
+    families = line_families(distinct, max_bits, similarity)
     wanted = (distinct.join(families, "fingerprint")
               .groupBy(F.col("first.key").alias("key"))
-              .agg(F.collect_list(F.struct("digest", "fingerprint", "family", "first.line")).alias("wanted")))
+              .agg(F.collect_list(F.struct("digest", "fingerprint", "more", "family", "first.line")).alias("wanted")))
     texts = keyed.select("key", "text").join(wanted, "key").select("text", "wanted").mapInArrow(
-        _read_texts, "digest binary, fingerprint long, family long, normal binary")
+        _read_texts, "digest binary, fingerprint long, more array<long>, family long, normal binary")
     heavy = stored(families.groupBy("family").agg(F.sum("texts").alias("size")).where(F.col("size") > 2 * TILE),
                    "heavy-families")
     whole = heavy.isEmpty()

@@ -83,7 +83,8 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
 def near_in_buckets(dealt: DataFrame, bucket: Column, bits: int, similarity: float = 0.0) -> DataFrame:
     """Rows (fingerprint, mask) to (node, component), linked when they share mask and bucket and at most ``bits`` bits differ.
 
-    With a column ``length``, the shorter one must also have the share ``similarity`` of the longer one.
+    With a column ``length``, the shorter one must also have the share ``similarity`` of the longer one.  An array
+    column ``more`` continues fingerprints of over 64 bits; the first 64 bits name the node.
     """
     # A sample by hash finds heavy buckets; it only decides how rows are dealt, and all rows are compared.
     share = 64
@@ -135,29 +136,42 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
+def fingerprint_parts(table: pa.Table) -> list[np.ndarray]:
+    """The fingerprints of all rows in parts of 64 bits: ``fingerprint``, then the items of ``more`` if there are any."""
+    parts = [table["fingerprint"].to_numpy().view(np.uint64)]
+    if "more" in table.column_names:
+        more = table["more"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        parts.extend(np.ascontiguousarray(more.reshape(table.num_rows, -1).T))
+    return parts
+
+
+def differing_bits(parts: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(part[a] ^ part[b]) for part in parts)
+
+
 def _edges(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> Iterator[pa.RecordBatch]:
     keys = ["mask", "bucket", "tile"]
     for table in runs(batches, keys):
-        prints = table["fingerprint"].to_numpy().view(np.uint64)
+        prints = fingerprint_parts(table)
         lengths = table["length"].to_numpy() if "length" in table.column_names else None
 
         def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            close = np.bitwise_count(prints[a] ^ prints[b]) <= bits
+            close = differing_bits(prints, a, b) <= bits
             if lengths is None:
                 return close
             return close & (np.minimum(lengths[a], lengths[b]) >= similarity * np.maximum(lengths[a], lengths[b]) - 1e-9)
 
-        new = np.ones(len(prints), bool)
+        new = np.ones(table.num_rows, bool)
         new[1:] = np.logical_or.reduce([np.diff(table[k].to_numpy()) != 0 for k in keys])
         starts = np.flatnonzero(new)
-        sizes = np.diff([*starts, len(prints)])
-        label = np.arange(len(prints))
+        sizes = np.diff([*starts, table.num_rows])
+        label = np.arange(table.num_rows)
         _link_short(np.repeat(np.where(sizes <= SHORT, starts, -1), sizes), label, near)
         for start, size in zip(starts[sizes > SHORT], sizes[sizes > SHORT]):
             label[start:start + size] = search(np.arange(start, start + size), near)
         linked = np.flatnonzero(label != np.arange(len(label)))
-        yield pa.RecordBatch.from_arrays([pa.array(prints[linked].view(np.int64)),
-                                          pa.array(prints[label[linked]].view(np.int64))], ["a", "b"])
+        node = prints[0].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[label[linked]])], ["a", "b"])
 
 
 def _link_short(run: np.ndarray, label: np.ndarray, near: Callable) -> None:

@@ -59,6 +59,17 @@ def simhashes(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
 
+def wide_simhashes(hashes: np.ndarray, sizes: list[int], parts: int) -> np.ndarray:
+    """SimHash of ``parts`` times 64 bits, one column for each part; ``hashes`` are whole numbers."""
+    found = []
+    for part in range(parts):
+        mixed = hashes + np.uint64(part * _FACTOR & 0xFFFFFFFFFFFFFFFF)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+        found.append(simhashes(mixed.view(np.uint8).reshape(-1, 8), sizes))
+    return np.stack(found, axis=1)
+
+
 def features(words: list[bytes], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and lengths of what tells lines apart, and their number in each line of ``sizes`` words.
 

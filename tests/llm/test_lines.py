@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lodestar.llm import lines, links
+from lodestar.llm.rows import row_key
 from lodestar.llm.words import edit_distance, similar, word_hashes
 
 
@@ -56,7 +57,7 @@ def test_lines_that_nearly_repeat_stay_once(spark):
         8: rows[7][1]}
     # One changed letter in forty words: linked when the fingerprints are as close as asked.
     pair = spark.createDataFrame([(1, common), (2, f"{changed}\n{own[0]}")], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(pair, max_bits=10).collect()} == {1: common, 2: own[0]}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(pair, max_bits=30).collect()} == {1: common, 2: own[0]}
 
 
 def test_different_lines_with_equal_words_stay(spark):
@@ -90,6 +91,17 @@ def test_one_line_of_each_group_stays_when_a_family_is_split(spark, monkeypatch,
     assert 1 < len(set(first)) < len(texts)
 
 
+def test_a_common_word_does_not_chain_unrelated_lines(spark):
+    draw = random.Random(2)
+    texts = [" ".join(["extraordinarily", *("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(7))])
+             for _ in range(10_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    distinct = lines.distinct_lines(lines.read_lines(docs.select("*", row_key().alias("key"))))
+    assert distinct.count() == len(texts)
+    families = lines.line_families(distinct, lines.MAX_BITS, lines.SIMILARITY)
+    assert all(r["count"] <= 10 for r in families.groupBy("family").count().collect())
+
+
 def test_no_documents(spark):
     assert lines.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
