@@ -1,27 +1,30 @@
 """Small dense neural networks over feature-vector tables.
 
 Scoring and training run in Python workers on Arrow batches with NumPy
-(``mapInPandas``); the weights travel as a broadcast variable.  Training is
+(``mapInArrow``); the weights travel as a broadcast variable.  Training is
 full-batch gradient descent: every epoch each partition returns the sums
 of its gradients and losses, Spark adds them up, and the driver keeps only
 the weights.  Dropout masks come from a hash of the row key, the epoch and
 the unit, so retries and repartitioning never change them.
 
-The kernels are built by factory functions so that everything they use is
-shipped with them; the Python workers need only NumPy and pandas.
+Vectors arrive as Arrow lists and are read as one matrix, without a loop
+over rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.hashing import hash_bucket
+from lodestar.operators.networks import matrix
 from lodestar.operators.periods import with_scalars
 
 ACTIVATIONS = ("identity", "relu", "sigmoid", "tanh", "softmax")
@@ -64,21 +67,6 @@ def forward_kernel():
     return forward
 
 
-def _vectors_kernel():
-    import numpy as np
-
-    def vectors(series, n_inputs):
-        """Stack array cells into a matrix; rows that are NULL, hold one or have another length are invalid."""
-        ok = np.array([v is not None and len(v) == n_inputs for v in series], dtype=bool)
-        x = np.zeros((len(series), n_inputs))
-        if ok.any():
-            x[ok] = np.concatenate(series[ok].to_list()).astype("float64").reshape(-1, n_inputs)
-            ok &= ~np.isnan(x).any(axis=1)  # a NULL element arrives as NaN
-        return x, ok
-
-    return vectors
-
-
 def batch_score(df: DataFrame, key: str, features: str, layers: Sequence[Dense],
                 keep: Sequence[str] = ()) -> DataFrame:
     """Forward pass over every row: ``key``, the ``keep`` columns unchanged, ``probs`` (last layer
@@ -89,30 +77,29 @@ def batch_score(df: DataFrame, key: str, features: str, layers: Sequence[Dense],
     bc = df.sparkSession.sparkContext.broadcast(
         [(np.asarray(l.weights, dtype="float64"), np.asarray(l.bias, dtype="float64"), l.activation) for l in layers])
     forward = forward_kernel()
-    vectors = _vectors_kernel()
 
-    def score(batches):
-        import pandas as pd
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = bc.value
-        for pdf in batches:
-            x, ok = vectors(pdf[features], n_inputs)
-            probs = [None] * len(pdf)
-            pred = [None] * len(pdf)
-            if ok.any():
-                out = forward(x[ok], weights)
-                idx = np.flatnonzero(ok)
-                top = out.argmax(axis=1)
-                for j, i in enumerate(idx):
-                    probs[i] = out[j].tolist()
-                    pred[i] = int(top[j])
-            cols = {key: pdf[key], **{c: pdf[c] for c in keep}}
-            cols.update(probs=probs, prediction=pd.array(pred, dtype="Int32"))
-            yield pd.DataFrame(cols)
+        for batch in batches:
+            lists = batch.column(features)
+            fit = pc.fill_null(pc.equal(pc.list_value_length(lists), n_inputs), False)
+            x = lists.filter(fit).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, n_inputs)
+            whole = ~np.isnan(x).any(axis=1)  # a NULL element is NaN here
+            out = forward(x[whole], weights)
+            place = np.full(batch.num_rows, -1)
+            place[np.flatnonzero(fit.to_numpy(zero_copy_only=False))[whole]] = np.arange(len(out))
+            place = pa.array(place, mask=place < 0)
+            ends = np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]
+            probs = pa.ListArray.from_arrays(ends, out.ravel()).take(place)
+            best = pa.array(out.argmax(axis=1).astype(np.int32)).take(place)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key).cast(pa.int64()), *(batch.column(c) for c in keep), probs, best],
+                [key, *keep, "probs", "prediction"])
 
     schema = T.StructType([T.StructField(key, T.LongType()), *[df.schema[c] for c in keep],
                            T.StructField("probs", T.ArrayType(T.DoubleType())),
                            T.StructField("prediction", T.IntegerType())])
-    return df.select(key, features, *keep).mapInPandas(score, schema)
+    return df.select(key, features, *keep).mapInArrow(score, schema)
 
 
 # ------------------------------------------------------------------ training
@@ -197,7 +184,6 @@ def train_classifier(df: DataFrame, key: str, features: str, label: str, hidden:
     decay[:n_w1] = 1.0
     decay[n_w1 + hidden:n_w1 + hidden + hidden * classes] = 1.0
     kernel = gradient_kernel(n_inputs, hidden, classes, dropout)
-    vectors = _vectors_kernel()
     size = len(params)
     history, best, best_loss, since_best = [], params.copy(), np.inf, 0
     try:
@@ -205,15 +191,14 @@ def train_classifier(df: DataFrame, key: str, features: str, label: str, hidden:
             bc = spark.sparkContext.broadcast(params)
 
             def partition_sums(batches, epoch=epoch, bc=bc):
-                import pandas as pd
                 p = bc.value
                 g = np.zeros(size)
                 totals = np.zeros(4)
-                for pdf in batches:
-                    x, _ = vectors(pdf[features], n_inputs)
-                    y = pdf[label].to_numpy(dtype="int64")
-                    keys = pdf[key].to_numpy(dtype="int64")
-                    val = pdf["_val"].to_numpy(dtype=bool)
+                for batch in batches:
+                    if not batch.num_rows:
+                        continue
+                    x = matrix(batch, features)
+                    y, keys, val = (batch.column(c).to_numpy(zero_copy_only=False) for c in (label, key, "_val"))
                     if (~val).any():
                         gg, loss = kernel(x[~val], y[~val], keys[~val], epoch, p, True)
                         g += gg
@@ -224,9 +209,9 @@ def train_classifier(df: DataFrame, key: str, features: str, label: str, hidden:
                         totals[2] += vloss
                         totals[3] += val.sum()
                 idx = np.concatenate([np.arange(size), -np.arange(1, 5)])
-                yield pd.DataFrame({"idx": idx, "v": np.concatenate([g, totals])})
+                yield pa.RecordBatch.from_arrays([pa.array(idx), pa.array(np.concatenate([g, totals]))], ["idx", "v"])
 
-            sums = (data.mapInPandas(partition_sums, "idx long, v double")
+            sums = (data.mapInArrow(partition_sums, "idx long, v double")
                     .groupBy("idx").agg(F.sum("v").alias("v")).collect())
             bc.unpersist()
             vec = np.zeros(size)

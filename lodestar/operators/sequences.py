@@ -1,70 +1,55 @@
-"""Ordered per-key computations that stay balanced when one key is huge.
+"""Sessions and gaps per key that stay balanced when one key is huge.
 
 A window partitioned by user puts every event of a user in one task; if
 one account holds a third of the log, that task holds a third of the log.
-These operators split each key's rows into chunks (by default one per
-calendar day), run the window per (key, chunk), and then repair the chunk
-boundaries from one small summary row per (key, chunk).  The only window
-over a whole key runs on those summaries (at most one row per key and day).
+These operators cut each key's rows into chunks (by default one per
+calendar day), reduce every chunk by itself, and join the results up where
+chunks meet.  The only window over a whole key runs on those small results;
+raw rows are neither stored nor joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import join_on_keys
-from lodestar.session import materialize
-
-
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
 
+def _micros(value: Column | str) -> Column:
+    return F.unix_micros(F.col(value).cast("timestamp") if isinstance(value, str) else value.cast("timestamp"))
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
-                  prev_name: str = "prev") -> DataFrame:
-    """Add ``prev_name``: the struct of ``order`` columns of the previous row of the same key.
-
-    Rows are ordered by ``order`` (which must be a total order within a key)
-    and ``chunk`` must be non-decreasing in that order (e.g. the day of the
-    first order column).  The first row of a key gets NULL.
-    """
-    staged = df.withColumn("_chunk", chunk).withColumn("_ord", _order_struct(order))
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
-    staged = staged.withColumn("_prev_in", F.lag("_ord").over(in_chunk))
-    lasts = staged.groupBy(key, "_chunk").agg(F.max("_ord").alias("_last"))
-    across = Window.partitionBy(key).orderBy("_chunk")
-    carry = lasts.withColumn("_carry", F.lag("_last").over(across)).select(key, "_chunk", "_carry")
-    return (join_on_keys(staged, carry, [key, "_chunk"])
-            .withColumn(prev_name, F.coalesce(F.col("_prev_in"), F.col("_carry")))
-            .drop("_chunk", "_ord", "_prev_in", "_carry"))
 
+def _numbered(rows: DataFrame, order: WindowSpec, gap_seconds: int) -> DataFrame:
+    """Add ``_number``, which grows by one after every silence longer than ``gap_seconds``."""
+    silent = _micros("session_start") - _micros(F.lag("session_end").over(order)) > F.lit(gap_seconds * 1_000_000)
+    opened = rows.withColumn("_opens", F.coalesce(silent.cast("int"), F.lit(1)))
+    return opened.withColumn("_number", F.sum("_opens").over(order)).drop("_opens")
 
-def running_max_carried(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
-                        value: Column, out: str) -> DataFrame:
-    """Running maximum of ``value`` over all earlier-or-equal rows of the key, chunk-parallel."""
-    staged = df.withColumn("_chunk", chunk).withColumn("_val", value)
-    in_chunk = (Window.partitionBy(key, "_chunk").orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, 0))
-    staged = staged.withColumn("_run", F.max("_val").over(in_chunk))
-    maxes = staged.groupBy(key, "_chunk").agg(F.max("_val").alias("_cmax"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = maxes.withColumn("_carry", F.max("_cmax").over(before)).select(key, "_chunk", "_carry")
-    return (join_on_keys(staged, carry, [key, "_chunk"])
-            .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
-            .drop("_chunk", "_val", "_run", "_carry"))
 
+def sessions(events: DataFrame, key: str, ts: str, gap_seconds: int, totals: dict[str, Column],
+             chunk: Column | None = None) -> DataFrame:
+    """(key, session_start, session_end, totals): a key's events without a silence longer than ``gap_seconds``.
 
-def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
-               chunk: Column | None = None) -> DataFrame:
-    """Add ``session_start``: a new session begins at a key's first event and after every
-    silence longer than ``gap_seconds`` (events exactly ``gap_seconds`` apart share a session)."""
-    chunk = chunk if chunk is not None else F.to_date(F.col(ts))
-    with_prev = with_previous(events, key, [ts, tiebreak], chunk, "_p")
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("_p").getField(ts).cast("timestamp"))
-    starts = materialize(with_prev.withColumn(
-        "_start", F.when(F.col("_p").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts))).drop("_p"))
-    out = running_max_carried(starts, key, [ts, tiebreak], chunk, F.col("_start"), "session_start")
-    return out.drop("_start")
+    Events exactly ``gap_seconds`` apart share a session.  ``totals`` names
+    values to add up over the events of a session.  ``chunk`` must not fall
+    as time goes on.  Events without a time form a session without times.
+    """
+    chunk = F.to_date(F.col(ts)) if chunk is None else chunk
+    rows = events.select(key, chunk.alias("_chunk"), F.col(ts).alias("session_start"), F.col(ts).alias("session_end"),
+                         *[value.alias(name) for name, value in totals.items()])
+    reduced = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+               *[F.sum(name).alias(name) for name in totals]]
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("session_start")
+    parts = _numbered(rows, in_chunk, gap_seconds).groupBy(key, "_chunk", "_number").agg(*reduced).drop("_number")
+    whole = Window.partitionBy(key).orderBy("session_start")
+    return _numbered(parts, whole, gap_seconds).groupBy(key, "_number").agg(*reduced).drop("_number")
+
+
+def gaps(rows: DataFrame, key: str, ts: str, chunk: Column | None = None) -> DataFrame:
+    """(key, gap): microseconds between consecutive rows of a key, one row fewer than the key has times."""
+    chunk = F.to_date(F.col(ts)) if chunk is None else chunk
+    timed = rows.where(F.col(ts).isNotNull()).select(key, chunk.alias("_chunk"), _micros(ts).alias("_at"))
+    before = F.lag("_at").over(Window.partitionBy(key, "_chunk").orderBy("_at"))
+    ends = timed.groupBy(key, "_chunk").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    earlier = F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk"))
+    return (timed.select(key, (F.col("_at") - before).alias("gap"))
+            .union(ends.select(key, (F.col("_first") - earlier).alias("gap"))).where("gap is not null"))

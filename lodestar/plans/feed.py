@@ -24,7 +24,7 @@ from lodestar.operators.cohorts import age_spine, fill_spine
 from lodestar.operators.periods import with_scalars
 from lodestar.operators.prep import period_conversion
 from lodestar.operators.ranking import top_n
-from lodestar.operators.sequences import sessionize
+from lodestar.operators.sequences import sessions
 from lodestar.operators.upsert import current_rows, upsert
 from lodestar.session import materialize, work_path
 from lodestar.sources.tables import read_table
@@ -96,11 +96,8 @@ def feed_active_users_periods(spark: SparkSession, tables: str, state_dir: str |
 
 def sessions_from(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per user session: start, end, whole-second duration, depth and views."""
-    marked = sessionize(materialize(events.select("user_id", "event_id", "ts", "event")), "user_id", "ts",
-                        "event_id", gap_seconds)
-    out = marked.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count("*").alias("depth"),
-        F.count_if(F.col("event") == "view").alias("views"))
+    out = sessions(events, "user_id", "ts", gap_seconds, {
+        "depth": F.lit(1), "views": F.when(F.col("event") == "view", 1).otherwise(0)})
     micros = (F.unix_micros(F.col("session_end").cast("timestamp"))
               - F.unix_micros(F.col("session_start").cast("timestamp")))
     return out.select("user_id", F.col("session_start").cast("timestamp").alias("session_start"),

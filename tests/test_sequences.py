@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lodestar.operators.sequences import sessionize, with_previous
+from lodestar.operators.sequences import gaps, sessions
 from lodestar.plans.feed import sessions_from
 
 
@@ -51,26 +51,31 @@ def test_sessions_match_reference(spark):
     assert (99, dt.datetime(2024, 3, 2, 23, 45), dt.datetime(2024, 3, 3, 0, 15), 2, 2) in got
 
 
-def test_previous_row_across_chunks(spark):
+def test_gaps_across_chunks(spark):
     rows = _events(800, seed=5)
     df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, event string")
-    got = {r["event_id"]: (r["prev"]["event_id"] if r["prev"] else None)
-           for r in with_previous(df, "user_id", ["ts", "event_id"], F.to_date("ts"), "prev").collect()}
-    expected = {}
     by_user = {}
-    for eid, user, t, _ in rows:
-        by_user.setdefault(user, []).append((t, eid))
-    for evs in by_user.values():
-        evs.sort()
-        for i, (_, eid) in enumerate(evs):
-            expected[eid] = evs[i - 1][1] if i else None
-    assert got == expected
+    for _, user, t, _ in rows:
+        by_user.setdefault(user, []).append(t)
+    expected = sorted((user, (b - a) // dt.timedelta(microseconds=1))
+                      for user, times in by_user.items() for a, b in zip(sorted(times), sorted(times)[1:]))
+    assert sorted(map(tuple, gaps(df, "user_id", "ts").collect())) == expected
+    assert sorted(map(tuple, gaps(df, "user_id", "ts", F.date_trunc("hour", "ts")).collect())) == expected
 
 
 def test_session_start_is_chunk_independent(spark):
     rows = _events(500, seed=9)
     df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, event string")
-    by_day = {r["event_id"]: r["session_start"] for r in sessionize(df, "user_id", "ts", "event_id", 1800).collect()}
-    by_hour = {r["event_id"]: r["session_start"] for r in
-               sessionize(df, "user_id", "ts", "event_id", 1800, F.date_trunc("hour", "ts")).collect()}
-    assert by_day == by_hour
+    size = {"size": F.lit(1), "ids": F.col("event_id")}
+    by_day = sessions(df, "user_id", "ts", 1800, size).collect()
+    by_hour = sessions(df, "user_id", "ts", 1800, size, F.date_trunc("hour", "ts")).collect()
+    assert sorted(map(tuple, by_day)) == sorted(map(tuple, by_hour))
+    assert sum(r["size"] for r in by_day) == len(rows)
+
+
+def test_events_without_time_are_a_session_of_their_own(spark):
+    at = dt.datetime(2024, 3, 1, 12)
+    df = spark.createDataFrame([(1, None), (1, at), (1, None), (1, at), (2, None)], "user_id long, ts timestamp_ntz")
+    got = sessions(df, "user_id", "ts", 60, {"size": F.lit(1)}).collect()
+    assert {tuple(r) for r in got} == {(1, None, None, 2), (1, at, at, 2), (2, None, None, 1)}
+    assert [tuple(r) for r in gaps(df, "user_id", "ts").collect()] == [(1, 0)]
