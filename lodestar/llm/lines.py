@@ -81,14 +81,14 @@ def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -
     for table in runs(batches, ["family", "tile"]):
         families = np.flatnonzero(np.logical_or.reduce(
             [np.diff(table[k].to_numpy(), prepend=table[k][0].as_py() - 1) != 0 for k in ("family", "tile")]))
+        prints = fingerprint_parts(table)
+        texts = [t.decode("utf-8", "replace") for t in table["normal"].to_pylist()]
+        digests = table["digest"].to_pylist()
         found = []
-        for start, stop in zip(families, [*families[1:], table.num_rows]):
-            part = table.slice(start, stop - start)
-            prints = fingerprint_parts(part)
-            texts = [t.decode("utf-8", "replace") for t in part["normal"].to_pylist()]
-            digests = part["digest"].to_pylist()
-            for group in _groups(prints, texts, bits, similarity):
-                members = [digests[i] for i in group]
+        for start, stop in zip(families.tolist(), [*families[1:].tolist(), table.num_rows]):
+            family = [part[start:stop] for part in prints]
+            for group in _groups(family, texts[start:stop], bits, similarity):
+                members = [digests[start + i] for i in group]
                 found += zip(members, repeat(min(members)))
         node, component = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), pa.array(component, pa.binary())],
