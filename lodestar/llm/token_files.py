@@ -51,22 +51,29 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, shares: np.ndarray) -> di
     """Code ids with a frequency table; the result has the fields of a block."""
     lanes = min(LANES, 1 << max(0, len(ids) // 64).bit_length())
     steps = -(-len(ids) // lanes)
-    code = np.searchsorted(symbols, ids)
+    if symbols[-1] < 1 << 20:  # a table is faster than a search, and small for the ids of usual vocabularies
+        places = np.zeros(int(symbols[-1]) + 1, np.int32)
+        places[symbols] = np.arange(len(symbols))
+        code = places[ids]
+    else:
+        code = np.searchsorted(symbols, ids)
     code = np.concatenate([code, np.full(steps * lanes - len(ids), np.argmax(shares))]).reshape(steps, lanes)
     share = shares.astype(np.uint64)
     begin = np.cumsum(share) - share
-    share, begin = share[code], begin[code]
+    others = np.uint64(1 << PRECISION) - share
+    limit = share << np.uint64(63 - PRECISION)
     state = np.full(lanes, _LOW)
     words, states = [], []
-    shift = np.uint64(PRECISION)
     for step in range(steps - 1, -1, -1):
-        full = state >= share[step] << np.uint64(63 - PRECISION)
-        words.append(state[full].astype("<u4"))  # the lower half
-        state = np.where(full, state >> np.uint64(32), state)
-        whole, rest = np.divmod(state, share[step])
-        state = (whole << shift) + rest + begin[step]
+        now = code[step]
+        full = np.flatnonzero(state >= limit[now])
+        high = state[full]
+        words.append(high.astype("<u4"))  # the lower half
+        state[full] = high >> np.uint64(32)
+        # The quotient moves up by PRECISION bits, and the remainder and the beginning are added.
+        state = state + state // share[now] * others[now] + begin[now]
         if step % CHECKPOINT_STEPS == 0:
-            states.append(state)
+            states.append(state.copy())
     words, states = words[::-1], states[::-1]
     starts = np.cumsum([0, *map(len, words)])[:-1:CHECKPOINT_STEPS]
     size = CHECKPOINT_STEPS * lanes

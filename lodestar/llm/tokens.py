@@ -15,7 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import accumulate, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,9 @@ class TextEncoder:
         places = np.concatenate([*places, [len(data)]])
         words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1,
                                       [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        _, places, found = words.dictionary.buffers()
+        stops, found = np.frombuffer(places, np.int64, len(words.dictionary) + 1).tolist(), bytes(found or b"")
+        different = [found[start:stop] for start, stop in zip(stops, stops[1:])]
         if self._drops_space:
             different = [word.strip() for word in different]
         ids = self._words.know(different).__getitem__
@@ -106,7 +108,9 @@ class TextEncoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         found = self._library.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
                                                 add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        ids = [e.ids for e in found]
+        joined, stops = array("I", chain.from_iterable(ids)).tobytes(), [4 * n for n in accumulate(map(len, ids), initial=0)]
+        return [joined[start:stop] for start, stop in zip(stops, stops[1:])]
 
     def _cut(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """A text and the places where its words begin; a space belongs to the word after it."""

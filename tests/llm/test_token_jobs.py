@@ -67,3 +67,14 @@ def test_encoder_gives_the_library_s_ids_for_any_mixture_of_signs(library):
         found = TextEncoder(tokenizer.to_str()).encode([t.encode() for t in texts])
         for text, ids in zip(texts, found, strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_usual_vocabularies_are_coded_without_a_search_for_each_id(monkeypatch):
+    ids = np.random.default_rng(3).integers(0, 50_000, 20_000).astype("<u4")
+    wide = ids * np.uint32(80_000)  # too sparse for a table, so these are searched
+    for some in (ids, wide):
+        table = token_files.frequencies(some)
+        assert (token_files.decode_block(token_files.encode_block(some, *table), *table) == some).all()
+    monkeypatch.setattr(np, "searchsorted", None)
+    table = token_files.frequencies(ids)
+    assert (token_files.decode_block(token_files.encode_block(ids, *table), *table) == ids).all()
