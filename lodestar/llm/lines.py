@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.links import (TILE, connected_components, differing_bits, fingerprint_parts, near_in_buckets, runs,
                                 tiled)
 from lodestar.llm.rows import free_name, row_key, slices, stored, utf8
-from lodestar.llm.words import features, min_hashes, similar, wide_simhashes
+from lodestar.llm.words import features, min_hashes, similar_pairs, wide_simhashes
 from lodestar.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -24,6 +24,8 @@ PARTS = 3
 MAX_BITS = 54
 # Buckets in which a line meets others that share a rare word or pair of words with it.
 BUCKETS = 8
+# Pairs of a family whose texts are compared in one step.
+STEP = 100
 
 # Lower case, every digit as 0, ASCII punctuation as space.
 _NORMAL = bytes(ord("0") if chr(i).isdigit() and i < 128 else i if i >= 128 else
@@ -84,30 +86,43 @@ def _verified(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -
         prints = fingerprint_parts(table)
         texts = [t.decode("utf-8", "replace") for t in table["normal"].to_pylist()]
         digests = table["digest"].to_pylist()
-        found = []
-        for start, stop in zip(families.tolist(), [*families[1:].tolist(), table.num_rows]):
-            family = [part[start:stop] for part in prints]
-            for group in _groups(family, texts[start:stop], bits, similarity):
-                members = [digests[start + i] for i in group]
-                found += zip(members, repeat(min(members)))
-        node, component = zip(*found) if found else ((), ())
+        label = _linked(prints, texts, [*families.tolist(), table.num_rows], bits, similarity)
+        linked = np.flatnonzero(np.bincount(label)[label] > 1).tolist()
+        lowest: dict[int, bytes] = {}
+        for i in linked:
+            lowest[label[i]] = min(digests[i], lowest.get(label[i], digests[i]))
+        node, component = [digests[i] for i in linked], [lowest[label[i]] for i in linked]
         yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), pa.array(component, pa.binary())],
                                          ["digest", "component"])
 
 
-def _groups(prints: list[np.ndarray], texts: list[str], bits: int, similarity: float) -> Iterator[list[int]]:
-    """Places of texts that are linked over any number of close pairs; texts without a link are left out."""
-    rest = np.arange(len(texts))
-    while len(rest):
-        group, rest = [int(rest[0])], rest[1:]
-        for at in group:  # grows while it is read
-            near = np.flatnonzero(differing_bits(prints, rest, at) <= bits)
-            linked = [i for i in near.tolist() if similar(texts[at], texts[rest[i]], similarity)]
-            if linked:
-                group += rest[linked].tolist()
-                rest = np.delete(rest, linked)
-        if len(group) > 1:
-            yield group
+def _linked(prints: list[np.ndarray], texts: list[str], edges: list[int], bits: int, similarity: float) -> np.ndarray:
+    """For each text the first one of its family that it is linked to, over any number of close pairs.
+
+    A family lies between two ``edges``.  All families take their next step
+    together, so that many pairs are compared at once; a step takes few pairs
+    of each, because texts that it links need no comparison later.
+    """
+    label = np.arange(len(texts))
+    ends = np.repeat(edges[1:], np.diff(edges))
+    searches = edges[:-1]
+    while searches:
+        pairs, before, searches = [], searches, []
+        for at in before:
+            end, most = int(ends[at]), len(pairs) + STEP
+            while at < end - 1 and len(pairs) < most:
+                rest = at + 1 + np.flatnonzero(label[at + 1:end] != label[at])
+                pairs += zip(repeat(at), rest[differing_bits(prints, rest, at) <= bits].tolist())
+                at += 1
+            if at < end - 1:
+                searches.append(at)
+        close = similar_pairs([(texts[a], texts[b]) for a, b in pairs], similarity)
+        for a, b in compress(pairs, close):
+            low, high = sorted((label[a], label[b]))
+            if low != high:
+                family = label[high:ends[a]]
+                family[family == high] = low
+    return label
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 
@@ -108,23 +108,40 @@ def min_hashes(hashes: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, count
 
 def similar(a: str, b: str, least: float) -> bool:
     """Whether 1 - edits / longer length is at least ``least``, for two different texts."""
-    longer = max(len(a), len(b))
-    most = int((1 - least) * longer + 1e-9)
-    if abs(len(a) - len(b)) > most:
-        return False
-    if _edits_at_most(a.split(" "), b.split(" ")) <= most:
-        return True
-    start = _shared(a, b)
-    a, b = a[start:], b[start:]
-    end = _shared(a[::-1], b[::-1])
-    a, b = a[:len(a) - end], b[:len(b) - end]
-    return max(len(a), len(b)) <= most or edit_distance(a, b) <= most
-
-
-def _edits_at_most(a: list[str], b: list[str]) -> int:
-    """An upper bound of the edits between two lines: whole words changed, removed or added in one pass."""
+    return similar_pairs([(a, b)], least)[0]
+
+
+def similar_pairs(pairs: list[tuple[str, str]], least: float) -> list[bool]:
+    """For many pairs of different texts, whether 1 - edits / longer length is at least ``least``."""
+    found, unsure, letters = [], [], 0
+
+    def settle() -> None:
+        for (place, most, _), edits in zip(unsure, edit_distances([pair for _, _, pair in unsure])):
+            found[place] = edits <= most
+        unsure.clear()
+
+    for a, b in pairs:
+        most = int((1 - least) * max(len(a), len(b)) + 1e-9)
+        found.append(abs(len(a) - len(b)) <= most)
+        if found[-1] and not _few_words_changed(a.split(" "), b.split(" "), most):
+            start = _shared(a, b)
+            a, b = a[start:], b[start:]
+            end = _shared(a[::-1], b[::-1])
+            a, b = a[:len(a) - end], b[:len(b) - end]
+            if max(len(a), len(b)) > most:
+                unsure.append((len(found) - 1, most, (a, b)))
+                letters += len(a) + len(b)
+        if letters > 4_000_000:  # so that the cut texts do not add up
+            settle()
+            letters = 0
+    settle()
+    return found
+
+
+def _few_words_changed(a: list[str], b: list[str], most: int) -> bool:
+    """Whether changing, removing or adding whole words in one pass takes at most ``most`` edits."""
     i, j, edits = 0, 0, 0
-    while i < len(a) and j < len(b):
+    while i < len(a) and j < len(b) and edits <= most:
         if a[i] != b[j]:
             if a[i + 1:i + 2] == [b[j]]:
                 edits += len(a[i]) + 1
@@ -136,7 +153,7 @@ def _edits_at_most(a: list[str], b: list[str]) -> int:
                 edits += max(len(a[i]), len(b[j]))
         i += 1
         j += 1
-    return edits + sum(len(word) + 1 for word in a[i:] + b[j:])
+    return edits <= most and edits + sum(len(word) + 1 for word in a[i:] + b[j:]) <= most
 
 
 def _shared(a: str, b: str) -> int:
@@ -152,19 +169,57 @@ def _shared(a: str, b: str) -> int:
 
 
 def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance; a column of the table is held as the bits of two whole numbers."""
-    if not a or not b:
-        return len(a) or len(b)
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    up, down, distance = full, 0, len(a)  # where the column rises or falls by one
-    for c in b:
-        same = places.get(c, 0)
-        diagonal = (((same & up) + up) ^ up) | same | down
-        rise, fall = down | ~(diagonal | up) & full, up & diagonal
-        distance += bool(rise & last) - bool(fall & last)
-        rise = rise << 1 | 1
-        up, down = (fall << 1 | ~(diagonal | rise)) & full, rise & diagonal & full
-    return distance
+    """Levenshtein distance."""
+    return edit_distances([(a, b)])[0]
+
+
+def edit_distances(pairs: list[tuple[str, str]], block: int = 8_000) -> list[int]:
+    """Levenshtein distances of many pairs, about ``block`` bytes of bits at a time."""
+    found = [0] * len(pairs)
+    some, size = [], 0
+    for place in sorted(range(len(pairs)), key=lambda i: len(pairs[i][1])):
+        some.append(place)
+        size += len(pairs[place][0]) // 8 + 1
+        if size >= block:
+            _fill_distances(pairs, some, found)
+            some, size = [], 0
+    if some:
+        _fill_distances(pairs, some, found)
+    return found
+
+
+def _fill_distances(pairs: list[tuple[str, str]], places: list[int], found: list[int]) -> None:
+    """Distances of the pairs at ``places``, which are in order of their second text's length.
+
+    A column of a pair's table is held as bits: where it rises and where it
+    falls by one.  The columns of all pairs stand side by side in two whole
+    numbers, each with a free bit above it that takes the carry.
+    """
+    columns, full, first, stops = [], [], [], [0]
+    for a, b in (pairs[place] for place in places):
+        width = len(a) // 8 + 1
+        marks = {c: bytearray(width) for c in set(a)}
+        for i, c in enumerate(a):
+            marks[c][i >> 3] |= 1 << (i & 7)
+        none = bytes(width)
+        columns.append(chain(map({c: bytes(m) for c, m in marks.items()}.get, b, repeat(none)), repeat(none)))
+        full.append(((1 << len(a)) - 1).to_bytes(width, "little"))
+        first.append((1).to_bytes(width, "little"))
+        stops.append(stops[-1] + width)
+    full, first = (int.from_bytes(b"".join(x), "little") for x in (full, first))
+    up, down, done = full, 0, 0
+    steps = zip(*columns)
+    for step in range(len(pairs[places[-1]][1]) + 1):
+        if step:
+            same = int.from_bytes(b"".join(next(steps)), "little")
+            diagonal = (((same & up) + up) ^ up) | same | down
+            rise = (down | full ^ full & (diagonal | up)) << 1 | first
+            up = full & (up & diagonal) << 1 | full ^ full & (diagonal | rise)
+            down = rise & diagonal & full
+        if step == len(pairs[places[done]][1]):
+            rises, falls = (x.to_bytes(stops[-1], "little") for x in (up, down))
+            while done < len(places) and step == len(pairs[places[done]][1]):
+                here = slice(stops[done], stops[done + 1])
+                found[places[done]] = (step + int.from_bytes(rises[here], "little").bit_count()
+                                       - int.from_bytes(falls[here], "little").bit_count())
+                done += 1

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from lodestar.llm import lines, links
 from lodestar.llm.rows import row_key
-from lodestar.llm.words import edit_distance, similar, word_hashes
+from lodestar.llm.words import edit_distance, edit_distances, similar, similar_pairs, word_hashes
 
 
 def slow_distance(a, b):
@@ -25,6 +25,14 @@ def test_edit_distance(a, b):
         assert similar(a, b, 0.8) == (slow_distance(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9)
 
 
+@given(st.lists(st.tuples(st.text("abü", max_size=20), st.text("abü", max_size=20)), max_size=12),
+       st.sampled_from([1, 5, 8_000]))
+def test_distances_of_many_pairs_at_once(pairs, block):
+    assert edit_distances(pairs, block) == [slow_distance(a, b) for a, b in pairs]
+    different = [(a, b) for a, b in pairs if a != b]
+    assert similar_pairs(different, 0.8) == [similar(a, b, 0.8) for a, b in different]
+
+
 @given(st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7),
        st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7), st.sampled_from([0.3, 0.5, 0.8]))
 def test_similar_lines_of_words(a, b, least):
