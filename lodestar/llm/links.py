@@ -83,8 +83,8 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
 def near_in_buckets(dealt: DataFrame, bucket: Column, bits: int, similarity: float = 0.0) -> DataFrame:
     """Rows (fingerprint, mask) to (node, component), linked when they share mask and bucket and at most ``bits`` bits differ.
 
-    With a column ``length``, the shorter one must also have the share ``similarity`` of the longer one.  An array
-    column ``more`` continues fingerprints of over 64 bits; the first 64 bits name the node.
+    With a column ``length``, the shorter one must also have the share ``similarity`` of the longer one.  Columns
+    ``fingerprint2`` and so on continue fingerprints of over 64 bits; the first 64 bits name the node.
     """
     # A sample by hash finds heavy buckets; it only decides how rows are dealt, and all rows are compared.
     share = 64
@@ -92,12 +92,13 @@ def near_in_buckets(dealt: DataFrame, bucket: Column, bits: int, similarity: flo
              .groupBy("mask", bucket.alias("bucket")).agg((F.count("*") * share).alias("size")))
     heavy = stored(sizes.where(F.col("size") > 2 * TILE), "heavy")
     if heavy.isEmpty():
-        dealt = dealt.repartition("mask", bucket).withColumn("tile", F.lit(0).cast("long"))
+        dealt = dealt.withColumn("place", F.xxhash64("mask", bucket))
     else:
         dealt = tiled(dealt.withColumn("bucket", bucket), heavy, ["mask", "bucket"], "fingerprint")
-        dealt = dealt.drop("bucket").repartition("mask", bucket, "tile")
-    # The bucket has the most values: with it in front, few rows need a second comparison.
-    edges = (dealt.withColumn("bucket", bucket).sortWithinPartitions("bucket", "mask", "tile")
+        dealt = dealt.withColumn("place", F.xxhash64("mask", "bucket", "tile"))
+    # Rows are sorted by one number, which is fast.  Should two buckets share it, only more rows are compared.
+    columns = [c for c in dealt.columns if c.startswith("fingerprint") or c == "length"]
+    edges = (dealt.select("place", *columns).repartition("place").sortWithinPartitions("place")
              .mapInArrow(lambda batches: _edges(batches, bits, similarity), "a long, b long"))
     return connected_components(edges)
 
@@ -137,12 +138,8 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
 
 
 def fingerprint_parts(table: pa.Table) -> list[np.ndarray]:
-    """The fingerprints of all rows in parts of 64 bits: ``fingerprint``, then the items of ``more`` if there are any."""
-    parts = [table["fingerprint"].to_numpy().view(np.uint64)]
-    if "more" in table.column_names:
-        more = table["more"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        parts.extend(np.ascontiguousarray(more.reshape(table.num_rows, -1).T))
-    return parts
+    """The fingerprints of all rows in parts of 64 bits: the columns ``fingerprint``, ``fingerprint2`` and so on."""
+    return [table[c].to_numpy().view(np.uint64) for c in table.column_names if c.startswith("fingerprint")]
 
 
 def differing_bits(parts: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,8 +147,7 @@ def differing_bits(parts: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.
 
 
 def _edges(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    keys = ["mask", "bucket", "tile"]
-    for table in runs(batches, keys):
+    for table in runs(batches, ["place"]):
         prints = fingerprint_parts(table)
         lengths = table["length"].to_numpy() if "length" in table.column_names else None
 
@@ -162,7 +158,7 @@ def _edges(batches: Iterator[pa.RecordBatch], bits: int, similarity: float) -> I
             return close & (np.minimum(lengths[a], lengths[b]) >= similarity * np.maximum(lengths[a], lengths[b]) - 1e-9)
 
         new = np.ones(table.num_rows, bool)
-        new[1:] = np.logical_or.reduce([np.diff(table[k].to_numpy()) != 0 for k in keys])
+        new[1:] = np.diff(table["place"].to_numpy()) != 0
         starts = np.flatnonzero(new)
         sizes = np.diff([*starts, table.num_rows])
         label = np.arange(table.num_rows)

@@ -20,7 +20,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     it, and the optimizer knows its size.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup, "false")
+    conf.set(cleanup, "true")  # nothing reads the shuffled rows again, and they may take more disk than the result
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(cleanup, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate, chain, repeat
+from itertools import accumulate
 
 import numpy as np
 
@@ -21,28 +21,38 @@ _FACTOR = 0x9E3779B97F4A7C15  # odd, so that powers of it can be undone modulo 2
 
 
 def word_hashes(words: list[bytes], block: int = 20_000) -> np.ndarray:
-    """A 64-bit hash of every word, eight bytes a row; the words are not empty and hold no space.
+    """A 64-bit hash of every word, eight bytes a row; the words are not empty and hold no space."""
+    text = np.frombuffer(b" ".join(words), np.uint8)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    return hashes_in(text, starts, starts + lengths, block).view(np.uint8).reshape(-1, 8)
+
+
+def hashes_in(text: np.ndarray, starts: np.ndarray, stops: np.ndarray, block: int = 20_000) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its stop, as whole numbers; the places are in order.
 
     A word's hash is a polynomial in its bytes, taken from running sums over
     many words at once, and then mixed so that every bit depends on all bytes.
     """
-    found = [np.zeros((0, 8), np.uint8)]
-    for at in range(0, len(words), block):
-        text = np.frombuffer(b" ".join(words[at:at + block]), np.uint8)
-        rising, falling = (np.multiply.accumulate(np.full(len(text), f, np.uint64))
-                           for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(text * rising)])
-        spaces = np.flatnonzero(text == 32)
-        starts, stops = np.append(0, spaces + 1), np.append(spaces, len(text))
-        h = (sums[stops] - sums[starts]) * falling[starts]
+    found = [np.zeros(0, np.uint64)]
+    rising = falling = found[0]
+    for at in range(0, len(starts), block):
+        start, stop = starts[at:at + block], stops[at:at + block]
+        here = text[start[0]:stop[-1]]
+        if len(rising) < len(here):
+            rising, falling = (np.multiply.accumulate(np.full(len(here) * 5 // 4, f, np.uint64))
+                               for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+        sums = np.zeros(len(here) + 1, np.uint64)
+        np.cumsum(here * rising[:len(here)], out=sums[1:])
+        h = (sums[stop - start[0]] - sums[start - start[0]]) * falling[start - start[0]]
         for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
             h = (h ^ h >> np.uint64(33)) * np.uint64(factor)
-        found.append((h ^ h >> np.uint64(33)).view(np.uint8).reshape(-1, 8))
+        found.append(h ^ h >> np.uint64(33))
     return np.concatenate(found)
 
 
-# The bits of a byte, each in a byte of its own, so that one addition counts eight bits.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+# The lowest bit of each byte, so that one addition counts eight bits.
+_LOWEST = np.uint64(0x0101010101010101)
 
 
 def simhashes(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -53,8 +63,13 @@ def simhashes(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
     parts = -(-sizes // 255)  # a byte counts so far
     first = np.cumsum(parts) - parts
     starts = np.repeat(np.cumsum(sizes) - sizes, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
-    ones = np.concatenate([np.add.reduceat(_SPREAD[hashes[:, byte]], starts).view(np.uint8).reshape(-1, 8)
-                           for byte in range(8)], axis=1)
+    whole = np.ascontiguousarray(hashes).view(np.uint64).ravel()
+    ones, some = np.empty((len(starts), 8, 8), np.uint8), np.empty_like(whole)
+    for bit in range(8):
+        np.right_shift(whole, np.uint64(7 - bit), out=some)
+        np.bitwise_and(some, _LOWEST, out=some)
+        ones[:, :, bit] = np.add.reduceat(some, starts).view(np.uint8).reshape(-1, 8)
+    ones = ones.reshape(-1, 64)
     ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(">i8").ravel().astype(np.int64)
 
@@ -70,18 +85,17 @@ def wide_simhashes(hashes: np.ndarray, sizes: list[int], parts: int) -> np.ndarr
     return np.stack(found, axis=1)
 
 
-def features(words: list[bytes], sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def features(hashes: np.ndarray, length: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and lengths of what tells lines apart, and their number in each line of ``sizes`` words.
 
-    These are all pairs of neighbouring words and the words of over three
+    The words are given by their ``hashes`` and lengths in bytes.  What
+    tells lines apart are all pairs of neighbouring words and the words of over three
     letters; the last word of a line always counts, so no line is without.
     """
-    hashes = word_hashes(words).view(np.uint64).ravel()
-    length = np.fromiter(map(len, words), np.int64, len(words))
     last = np.cumsum(sizes, dtype=np.int64) - 1
     pairs = (hashes * np.uint64(_FACTOR) + np.roll(hashes, -1)) * np.uint64(0xD6E8FEB86659FD93)
     pairs = (pairs ^ pairs >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
-    used = np.stack([length > 3, np.ones(len(words), bool)], axis=1)
+    used = np.stack([length > 3, np.ones(len(length), bool)], axis=1)
     used[last] = True, False
     found = np.stack([hashes, pairs ^ pairs >> np.uint64(33)], axis=1)[used]
     lengths = np.stack([length, length + np.roll(length, -1)], axis=1)[used]
@@ -116,7 +130,8 @@ def similar_pairs(pairs: list[tuple[str, str]], least: float) -> list[bool]:
     found, unsure, letters = [], [], 0
 
     def settle() -> None:
-        for (place, most, _), edits in zip(unsure, edit_distances([pair for _, _, pair in unsure])):
+        limits = [most for _, most, _ in unsure]
+        for (place, most, _), edits in zip(unsure, edit_distances([pair for _, _, pair in unsure], limits=limits)):
             found[place] = edits <= most
         unsure.clear()
 
@@ -173,53 +188,82 @@ def edit_distance(a: str, b: str) -> int:
     return edit_distances([(a, b)])[0]
 
 
-def edit_distances(pairs: list[tuple[str, str]], block: int = 8_000) -> list[int]:
-    """Levenshtein distances of many pairs, about ``block`` bytes of bits at a time."""
+def edit_distances(pairs: list[tuple[str, str]], block: int = 30_000, limits: list[int] | None = None) -> list[int]:
+    """Levenshtein distances of many pairs, about ``block`` cells of their tables at a time.
+
+    With ``limits``, a distance over the limit of its pair comes out as any
+    number over that limit, which takes much less time.
+    """
+    if limits is None:
+        limits = [max(len(a), len(b)) for a, b in pairs]
     found = [0] * len(pairs)
     some, size = [], 0
-    for place in sorted(range(len(pairs)), key=lambda i: len(pairs[i][1])):
+    for place in sorted(range(len(pairs)), key=lambda i: (limits[i], len(pairs[i][0]))):
         some.append(place)
-        size += len(pairs[place][0]) // 8 + 1
-        if size >= block:
-            _fill_distances(pairs, some, found)
+        size = max(size, limits[place] // 2 + 1, max(map(len, pairs[place])) // 10)
+        if len(some) * size >= block:
+            _fill_distances(pairs, limits, some, found)
             some, size = [], 0
     if some:
-        _fill_distances(pairs, some, found)
+        _fill_distances(pairs, limits, some, found)
     return found
 
 
-def _fill_distances(pairs: list[tuple[str, str]], places: list[int], found: list[int]) -> None:
-    """Distances of the pairs at ``places``, which are in order of their second text's length.
+def _letters(texts: list[str], lengths: np.ndarray, width: int) -> np.ndarray:
+    """Code points plus one, a row for each text, filled up to ``width`` with zeros."""
+    rows = np.zeros((len(texts), width), np.uint32)
+    letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+    rows[np.arange(width) < lengths[:, None]] = letters + np.uint32(1)
+    return rows
+
+
+def _fill_distances(pairs: list[tuple[str, str]], limits: list[int], places: list[int], found: list[int]) -> None:
+    """Distances of the pairs at ``places``, all tables side by side.
 
-    A column of a pair's table is held as bits: where it rises and where it
-    falls by one.  The columns of all pairs stand side by side in two whole
-    numbers, each with a free bit above it that takes the carry.
+    A cell (i, j) of a table lies on diagonal i - j.  A path that leaves the
+    diagonals between start and end pays for each step away and back, so only
+    a band as wide as the limit is filled, one antidiagonal after another.  A
+    cell holds by how much its distance is below the first one over the
+    limit, or zero.  ``sides`` has the latest values of every second diagonal
+    and those of the others.  Texts are filled up with equal letters, which do
+    not change their distance.
     """
-    columns, full, first, stops = [], [], [], [0]
-    for a, b in (pairs[place] for place in places):
-        width = len(a) // 8 + 1
-        marks = {c: bytearray(width) for c in set(a)}
-        for i, c in enumerate(a):
-            marks[c][i >> 3] |= 1 << (i & 7)
-        none = bytes(width)
-        columns.append(chain(map({c: bytes(m) for c, m in marks.items()}.get, b, repeat(none)), repeat(none)))
-        full.append(((1 << len(a)) - 1).to_bytes(width, "little"))
-        first.append((1).to_bytes(width, "little"))
-        stops.append(stops[-1] + width)
-    full, first = (int.from_bytes(b"".join(x), "little") for x in (full, first))
-    up, down, done = full, 0, 0
-    steps = zip(*columns)
-    for step in range(len(pairs[places[-1]][1]) + 1):
-        if step:
-            same = int.from_bytes(b"".join(next(steps)), "little")
-            diagonal = (((same & up) + up) ^ up) | same | down
-            rise = (down | full ^ full & (diagonal | up)) << 1 | first
-            up = full & (up & diagonal) << 1 | full ^ full & (diagonal | rise)
-            down = rise & diagonal & full
-        if step == len(pairs[places[done]][1]):
-            rises, falls = (x.to_bytes(stops[-1], "little") for x in (up, down))
-            while done < len(places) and step == len(pairs[places[done]][1]):
-                here = slice(stops[done], stops[done + 1])
-                found[places[done]] = (step + int.from_bytes(rises[here], "little").bit_count()
-                                       - int.from_bytes(falls[here], "little").bit_count())
-                done += 1
+    longer, shorter = zip(*(sorted(pairs[place], key=len, reverse=True) for place in places))
+    m, n = (np.fromiter(map(len, texts), np.int64, len(texts)) for texts in (longer, shorter))
+    place, over, ahead = np.array(places), np.array([limits[p] + 1 for p in places]), m - n
+    slack = np.maximum(over - 1 - ahead, 0) // 2
+    low, high, width = -int(slack.max()), int((ahead + slack).max()), int(m.max()) + 1
+    a, b = _letters(longer, m, width), _letters(shorter, n, width)[:, ::-1]
+    letter, kind = (np.min_scalar_type(int(most) + 1) for most in (max(a.max(), b.max()), over.max()))
+    a, b = (np.ascontiguousarray(rows.T.astype(letter)) for rows in (a, b))
+    diagonals = np.arange(low - 1, high + 2)[:, None]
+    start = np.maximum(over - np.abs(diagonals), 0)
+    start[[0, -1]] = 0  # outside the band
+    sides = [start[side::2].astype(kind) for side in (0, 1)]
+    step = 1
+    while len(place):
+        step += 1
+        first = max(low + (step - low) % 2, 2 - step, step - 2 * width)
+        last = min(high - (step - high) % 2, step - 2, 2 * width - step)
+        if first <= last:
+            side, at = (first - low + 1) % 2, (first - low + 1) // 2
+            count = (last - first) // 2 + 1
+            cells, others = sides[side][at:at + count], sides[1 - side][at + side - 1:at + side + count]
+            i, j = (step + first) // 2, (step - first) // 2
+            cells += (a[i - 1:i - 1 + count] == b[width - j:width - j + count]).view(np.uint8)
+            for values in (others[:-1], others[1:], 1):
+                np.maximum(cells, values, out=cells)
+            cells -= 1
+        if step % 64 == 0 or step >= 2 * width:
+            # Whether a path through the latest cells can still keep the limit.
+            hope = np.logical_or(*((values > np.abs(diagonals[side::2] - ahead)).any(axis=0)
+                                   for side, values in enumerate(sides)))
+            ended = m + n <= step
+            rest = ~ended & hope
+            if rest.mean() < 0.8 or step >= 2 * width:
+                for k in np.flatnonzero(~rest).tolist():
+                    at = int(ahead[k]) - low + 1
+                    left = int(sides[at % 2][at // 2, k]) if ended[k] and at < len(diagonals) else 0
+                    found[place[k]] = int(over[k]) - left
+                place, over, ahead, m, n, a, b, *sides = (
+                    x.compress(rest, axis=-1) for x in (place, over, ahead, m, n, a, b, *sides))

@@ -1,11 +1,12 @@
 import random
+import time
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lodestar.llm import lines, links
-from lodestar.llm.rows import row_key
+from lodestar.llm.rows import row_key, stored
 from lodestar.llm.words import edit_distance, edit_distances, similar, similar_pairs, word_hashes
 
 
@@ -33,6 +34,14 @@ def test_distances_of_many_pairs_at_once(pairs, block):
     assert similar_pairs(different, 0.8) == [similar(a, b, 0.8) for a, b in different]
 
 
+@given(st.lists(st.tuples(st.text("abü漢😀", max_size=90), st.text("abü漢😀", max_size=90), st.integers(0, 300)), max_size=8))
+def test_distances_up_to_a_limit(cases):
+    """Within the limit they are exact; a distance over it is only known to be over."""
+    limits = [limit for _, _, limit in cases]
+    for (a, b, limit), found in zip(cases, edit_distances([(a, b) for a, b, _ in cases], limits=limits)):
+        assert min(found, limit + 1) == min(slow_distance(a, b), limit + 1)
+
+
 @given(st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7),
        st.lists(st.sampled_from(["a", "bc", "def", ""]), min_size=1, max_size=7), st.sampled_from([0.3, 0.5, 0.8]))
 def test_similar_lines_of_words(a, b, least):
@@ -141,3 +150,18 @@ def test_similar_lines_are_found_with_the_usual_settings(spark):
     left = {r.doc_id for r in lines.drop_repeated_lines(docs).collect()}
     assert left >= set(range(0, 600, 2))
     assert len(left) <= 300 + 9  # at most 3 % are missed
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    rows = spark.range(1000).repartition(3, "id")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return disk.getAllFiles().mkString(" ").count("shuffle_")
+
+    before, end = files(), time.monotonic() + 10
+    numbers = stored(rows, "numbers")
+    while files() > before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert files() <= before
+    assert numbers.count() == 1000
