op4_decontaminate: cut texts into words by splitting them

Symptom: Finding benchmark passages took 646 task seconds per GB of documents, nearly all of it JVM CPU.
Evidence: Cutting words with regexp_extract_all and counting them with regexp_count build a match for every word; on a sample of documents, translate and extraction took 16.0 s, and the lower-casing and split used now 4.6 s. Lower-casing with translate looks up every character.
Fix: Texts are split at the characters between words, for the words and for their count. Pure ASCII texts are lower-cased with lower; others still with translate, so only A-Z changes. The windows and fingerprints are as before.
Effect: at 0.6 GB of input CPU 742 -> 453 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5560 -> 2765 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 66 -> 58 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 312 -> 294 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,14 +14,21 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 GRAMS = WINDOW_WORDS - GRAM_WORDS + 1
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters other than digits and letters.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _cut(text: Column) -> Column:
+    """The words of a text as they are written."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), "")
 
 
 def words(text: str = "text") -> Column:
     """Runs of digits, letters and non-ASCII characters, with A-Z lower-cased; null has none."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
+    ascii_only = F.octet_length(text) == F.length(text)
+    # lower() would change letters beyond A-Z too; translate() does not, but looks up every character.
+    return _cut(F.when(ascii_only, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
 
 
 def _places(count: Column, size: int) -> Column:
@@ -119,7 +126,7 @@ def checked_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     each; an item without an id marks words but is not listed.
     """
     found = contaminated_spans(docs, items)
-    count = F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
+    count = F.size(_cut(F.col("text"))).cast("long")
     return docs.select("doc_id", row_key().alias("key"), count.alias("n_words")).join(found, "key", "left").drop("key")
 
 

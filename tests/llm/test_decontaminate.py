@@ -52,6 +52,18 @@ def test_hits_match_brute_force(spark, tmp_path, short_items):
     assert sorted(map(tuple, found.collect()), key=str) == slow(docs, items)
 
 
+def test_words_of_odd_texts(spark):
+    texts = [None, "", " ,;", "a", "--A b-", "Z9z\n[Q]^_`{r}~\x00\x7f", "ÉTÉ É a İI ΣΑΣ \u212a K", "语言 ABC\u00a0D", "\u2028"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", decontaminate.words().alias("words"))
+    assert {r.text: r.words for r in found.collect()} == {t: words(t) for t in texts}
+    # Building a match for every word takes several times as long as splitting the text.
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    checked = decontaminate.checked_documents(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert {r.doc_id: r.n_words for r in checked.collect()} == {i: len(words(t)) for i, t in enumerate(texts)}
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (found, checked)]
+    assert not any("regexp_extract_all" in plan or "regexp_count" in plan for plan in plans)
+
+
 def test_only_clean_documents_stay(spark):
     item = " ".join(f"w{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"So {item}", 7), (2, "clean", 8), (None, None, 9)],
