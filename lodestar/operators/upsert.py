@@ -14,7 +14,8 @@ Reducer = Callable[[DataFrame], DataFrame]
 BUCKETS = 16
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], reduce: Reducer, buckets: int = BUCKETS) -> None:
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], reduce: Reducer, buckets: int = BUCKETS,
+           reduced: bool = False) -> None:
     """Merge rows into the table at ``path``, which is partitioned by a hash of ``keys``.
 
     ``reduce`` turns any rows into one per key.  It must not depend on their
@@ -22,6 +23,8 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], reduce: Reducer,
     batches may come in any order and be merged again after a failure.  Only
     the buckets with changes are read and written.  ``buckets`` stays the
     same for the life of a table; take about its size over 128 MB.
+    ``reduced`` says that ``changes`` hold one row per key already, so that
+    a new table takes them as they are.
     """
     spark = changes.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
@@ -30,8 +33,9 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], reduce: Reducer,
         if buckets > 1:
             touched = changes.select(bucket.alias("bucket")).distinct().collect()  # at most ``buckets``
             stored = stored.where(F.col("bucket").isin([r[0] for r in touched]))
-        changes = stored.drop("bucket").unionByName(changes)
-    (reduce(changes).withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+        changes, reduced = stored.drop("bucket").unionByName(changes), False
+    rows = changes if reduced else reduce(changes)
+    (rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 

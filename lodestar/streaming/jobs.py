@@ -40,7 +40,8 @@ def _counted(counts: DataFrame, keys: list[str], state_dir: str) -> DataFrame:
     """Run a streaming aggregation and keep its latest counts in a table, which is returned.
 
     The stream hands on each count as it rises, so the highest one is the
-    latest, and a batch that is handed on twice changes nothing.
+    latest, and a batch that is handed on twice changes nothing.  A batch
+    has one row per key.
     """
     spark, path = counts.sparkSession, f"{state_dir}/counts"
     measures = [c for c in counts.columns if c not in keys]
@@ -48,7 +49,8 @@ def _counted(counts: DataFrame, keys: list[str], state_dir: str) -> DataFrame:
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.max(c).alias(c) for c in measures))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(rows, path, keys, latest))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda rows, _: upsert(rows, path, keys, latest, reduced=True))
     run_available(writer, f"{state_dir}/checkpoint")
     return current_rows(spark, path)
 

@@ -141,3 +141,16 @@ def test_storage_stays_bounded_and_only_touched_buckets_are_written(spark, scrat
     merge([(0, 1), (None, 7)])
     assert sorted(map(tuple, current_rows(spark, path).where("k < 5").collect())) == [(0, 10), (1, 11), (2, 7), (3, 8), (4, 9)]
     assert current_rows(spark, path).count() == 51
+
+
+def test_a_new_table_takes_reduced_rows_as_they_are(spark, scratch):
+    path, reduced = os.path.join(scratch, "counts"), []
+
+    def highest(rows):
+        reduced.append(rows)
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    for rows in ([(1, 5), (2, 1), (None, 3)], [(1, 4), (2, 2), (None, 4)]):
+        upsert(spark.createDataFrame(rows, "k long, v long"), path, ["k"], highest, reduced=True)
+    assert len(reduced) == 1
+    assert sorted(map(tuple, current_rows(spark, path).collect()), key=str) == [(1, 5), (2, 2), (None, 4)]
