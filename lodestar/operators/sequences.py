@@ -48,6 +48,7 @@ def gaps(rows: DataFrame, key: str, ts: str, chunk: Column | None = None) -> Dat
     """(key, gap): microseconds between consecutive rows of a key, one row fewer than the key has times."""
     chunk = F.to_date(F.col(ts)) if chunk is None else chunk
     timed = rows.where(F.col(ts).isNotNull()).select(key, chunk.alias("_chunk"), _micros(ts).alias("_at"))
+    timed = timed.repartition(key, "_chunk")  # one shuffle serves both the gaps inside chunks and the chunks' ends
     before = F.lag("_at").over(Window.partitionBy(key, "_chunk").orderBy("_at"))
     ends = timed.groupBy(key, "_chunk").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     earlier = F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk"))

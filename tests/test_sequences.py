@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lodestar.operators.sequences import gaps, sessions
+from lodestar.plans.delivery import repeat_intervals_from
 from lodestar.plans.feed import sessions_from
 
 
@@ -63,6 +64,26 @@ def test_gaps_across_chunks(spark):
     assert sorted(map(tuple, gaps(df, "user_id", "ts", F.date_trunc("hour", "ts")).collect())) == expected
 
 
+def test_gaps_shuffle_the_rows_once(spark):
+    at = dt.datetime(2024, 3, 1, 12)
+    rows = [(user, at + dt.timedelta(hours=h)) for user in (1, 2, None) for h in (0, 0, 30)] + [(1, None), (3, at)]
+    found = gaps(spark.createDataFrame(rows, "user_id long, ts timestamp_ntz"), "user_id", "ts")
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    hours = sorted(((r.user_id or 0), r.gap / 3_600_000_000) for r in found.collect())
+    assert hours == [(0, 0), (0, 30), (1, 0), (1, 30), (2, 0), (2, 30)]
+
+
+def test_intervals_of_orders_without_user_city_or_time(spark):
+    at = dt.datetime(2024, 3, 1, 12)
+    rows = [(1, 1, at, "a"), (1, 2, at + dt.timedelta(days=2), "b"), (1, 2, at + dt.timedelta(days=2), "b"),
+            (None, 3, at, "a"), (None, 4, at + dt.timedelta(days=1), "a"), (2, 5, None, "b"), (2, 6, at, None),
+            (3, 7, at, None), (3, 8, at + dt.timedelta(days=4), "a")]
+    orders = spark.createDataFrame(rows, "user_id long, order_id long, created_at timestamp, city string")
+    got = {r.city: tuple(r)[1:] for r in repeat_intervals_from(orders).collect()}
+    assert got == {"a": (2, 2, 1.0, 2, 1.0, 1.0), "b": (1, 1, 1.0, 0, None, None), None: (1, 1, 1.0, 0, None, None)}
+
+
 def test_session_start_is_chunk_independent(spark):
     rows = _events(500, seed=9)
     df = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, event string")
